@@ -12,6 +12,7 @@ from txflow.functions.tags import has_marker, tag_value
 from txflow.functions.text import decode_utf8, field, split_fields
 from txflow.functions.times import format_event_time, parse_event_time
 from txflow.operators import audit
+from txflow.operators.mapping import map_records
 from txflow.operators.parsing import (
     PARSED_COLUMNS,
     encode_transactions,
@@ -176,3 +177,14 @@ def late_arrival_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = distinct_messages(messages(spark, tables_dir).select(*KEY, "value", "timestamp"))
     parsed = parse_transactions(rows.where(F.col("value").isNotNull()), keep=["timestamp"])
     return audit.late_arrival_audit(parsed)
+
+
+def tag_record(record: dict) -> dict:
+    """A user record function: the tagged value of a decoded message."""
+    return {"value": TAG_PREFIX + record["value"]}
+
+
+def map_records_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user function applied to each untagged decoded record, giving a one-field
+    record with the tagged value."""
+    return map_records(filter_untagged(spark, tables_dir), tag_record, "value string")

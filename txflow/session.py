@@ -4,9 +4,12 @@ shared folder where jobs keep checkpoints, stream state and written tables."""
 from __future__ import annotations
 
 import logging
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
@@ -57,3 +60,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder; never reused."""
     return f"{shared_dir(spark)}/txflow/{job}/{uuid.uuid4().hex}"
+
+
+def ship_by_value() -> None:
+    """Serialise this package's functions and classes by value, so Python workers
+    run user code (aggregates, record maps, sinks) without the package installed
+    on every executor."""
+    cloudpickle.register_pickle_by_value(sys.modules["txflow"])
