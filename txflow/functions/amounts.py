@@ -14,13 +14,14 @@ from txflow.config import AVERAGE, AVERAGE_LIMIT, LARGE, LARGE_LIMIT, LOW
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. ASCII digits only.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Not-a-number and infinity, in any case, with an optional sign.
-SPECIAL_NUMBER = r"^[+-]?(?i:nan|infinity)$"
+SPECIAL_NUMBER = r"^[+-]?(?i:nan|infinity)\z"
 # A whole amount: optional sign, ASCII digits, then optionally '.' and digits.
-WHOLE_AMOUNT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+WHOLE_AMOUNT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # White space around an amount (space, tab, CR, LF, vertical tab, form feed).
-SURROUNDING_SPACE = r"^\s+|\s+$"
+# Patterns end in \z, not $, which in Java also matches before a final line break.
+SURROUNDING_SPACE = r"^\s+|\s+\z"
 
 
 def amount_double(amount: Column) -> Column:

@@ -13,7 +13,7 @@ from txflow.config import EVENT_TIME_PATTERN
 
 # Exact layout of an event time: two-digit month, day, hour, minute and second,
 # four-digit year, single separators and nothing else.
-EVENT_TIME_LAYOUT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_LAYOUT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_event_time(text: Column, pattern: str = EVENT_TIME_PATTERN) -> Column:

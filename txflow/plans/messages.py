@@ -188,3 +188,90 @@ def map_records_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user function applied to each untagged decoded record, giving a one-field
     record with the tagged value."""
     return map_records(filter_untagged(spark, tables_dir), tag_record, "value string")
+
+
+# DuckDB SQL stating what the message jobs compute, over a view ``tx_messages``.
+# Shared steps: each message once, value decoded (in an undecodable value each
+# non-ASCII byte becomes U+FFFD, keeping comma positions), split, parsed, with both
+# amount readings.
+PARSED_MESSAGES_SQL = r"""
+msg AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM tx_messages
+), decoded AS (
+  SELECT *, coalesce(try(decode(value)),
+    regexp_replace(CAST(value AS VARCHAR), '\\x[89A-Fa-f][0-9A-Fa-f]', '�', 'g')) AS txt FROM msg
+), split AS (
+  SELECT *, string_split(txt, ',') AS flds FROM decoded
+), parsed AS (
+  SELECT *, flds[1] AS seqid,
+    CASE WHEN regexp_full_match(flds[2], '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(flds[2], '%m/%d/%Y %H:%M:%S') END AS event_time,
+    flds[3] AS account, flds[4] AS amount, flds[5] AS tx_type,
+    regexp_replace(flds[4], '^\s+|\s+$', '', 'g') AS amount_trim
+  FROM split
+), readings AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(amount_trim, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+           OR regexp_full_match(amount_trim, '[+-]?(?i:nan|infinity)')
+         THEN try_cast(amount_trim AS DOUBLE) END AS amount_double,
+    CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+([.][0-9]*)?')
+         THEN try_cast(regexp_extract(amount, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS amount_long
+  FROM parsed
+), tx AS (
+  SELECT *,
+    CASE WHEN amount_double IS NULL OR isnan(amount_double) THEN 'Low'
+         WHEN amount_double > 450 THEN 'Large' WHEN amount_double > 300 THEN 'Average'
+         ELSE 'Low' END AS bucket,
+    coalesce(tx_type, '(unknown)') AS type_key
+  FROM readings
+)"""
+
+PARSE_TRANSACTIONS_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", seqid, event_time, account, amount, tx_type FROM tx"""
+
+AMOUNT_BUCKET_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", amount, amount_double AS amount_value, bucket
+FROM tx WHERE value IS NOT NULL"""
+
+COERCE_AMOUNT_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", amount, amount_double, amount_long
+FROM tx WHERE value IS NOT NULL"""
+
+PARSE_EVENT_TIME_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", flds[2] AS time_text, event_time FROM tx"""
+
+FORMAT_EVENT_TIME_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", strftime(event_time, '%m/%d/%Y %H:%M:%S') AS event_time_text
+FROM tx WHERE event_time IS NOT NULL"""
+
+SPLIT_FIELDS_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", flds AS fields, CAST(len(flds) AS INTEGER) AS field_count FROM tx"""
+
+TOPIC_OFFSET_SUMMARY_SQL = """
+WITH per_offset AS (
+  SELECT topic, "partition", "offset", count(*) AS n, min("timestamp") AS t0, max("timestamp") AS t1,
+         max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS null_value
+  FROM tx_messages GROUP BY ALL
+)
+SELECT topic, "partition", count(*) AS messages, CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       min(t0) AS first_time, max(t1) AS last_time, CAST(sum(null_value) AS BIGINT) AS null_values
+FROM per_offset GROUP BY topic, "partition"
+"""
+
+LATE_ARRIVAL_AUDIT_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+, delays AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 3600000000) AS BIGINT) * 3600000000) AS hour_start,
+         (epoch_us("timestamp") - epoch_us(event_time)) / 1000000.0 AS delay
+  FROM tx WHERE value IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT hour_start, count(*) AS tx_count, count(*) FILTER (WHERE delay > 600) AS late_count,
+       max(delay) AS max_delay_seconds
+FROM delays GROUP BY hour_start
+"""
+
+FILTER_TAGGED_SQL = """
+SELECT coalesce(try(decode(key)), CAST(key AS VARCHAR)) AS key, decode(value) AS value
+FROM tx_messages WHERE starts_with(coalesce(try(decode(value)), CAST(value AS VARCHAR)), 'updatedo')
+"""

@@ -105,3 +105,65 @@ def nested_schema_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
     bound = bind_record(records, NESTED_RECORD).withColumn("_ok", F.col("reason").isNull())
     table, _ = write_split(bound, "_ok", run_dir(spark, "nested_schema_binding"))
     return read_or_empty(spark, table, bound.schema).select(*records.columns)
+
+
+# DuckDB SQL stating what the record jobs compute, over views of the same names.
+PAYROLL_JSON_SCAN_SQL = r"""
+WITH lines AS (
+  SELECT source_file, line_no, line,
+         coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false)
+           AND regexp_full_match(line, '(?s)\s*\{.*\}\s*') AS ok
+  FROM payroll_lines WHERE NOT regexp_full_match(line, '(?s)\s*')
+)
+SELECT source_file, line_no,
+       CASE WHEN ok THEN CASE WHEN json_type(line, '$.name') = 'VARCHAR' THEN json_extract_string(line, '$.name') END
+       END AS name,
+       CASE WHEN ok THEN CASE WHEN json_type(line, '$.salary') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(json_extract_string(line, '$.salary') AS BIGINT) END END AS salary,
+       CASE WHEN NOT ok THEN line END AS corrupt_record
+FROM lines
+"""
+
+PAYROLL_SCHEMA_BINDING_SQL = f"""
+SELECT source_file, line_no, name, salary FROM ({PAYROLL_JSON_SCAN_SQL})
+WHERE corrupt_record IS NULL AND name IS NOT NULL AND salary IS NOT NULL
+"""
+
+SALARY_SUM_COUNT_SQL = f"""
+SELECT name, CAST(sum(salary) AS BIGINT) AS sum, count(*) AS count FROM ({PAYROLL_SCHEMA_BINDING_SQL}) GROUP BY name
+"""
+
+SALARY_GLOBAL_AVERAGE_SQL = f"""
+SELECT CAST(sum(salary) AS BIGINT) AS sum, count(salary) AS count, avg(salary) AS mean
+FROM ({PAYROLL_SCHEMA_BINDING_SQL})
+"""
+
+GROUP_GEOMETRIC_MEAN_SQL = """
+SELECT group_id, count(x) AS x_count,
+       CASE WHEN count(x) = 0 THEN NULL
+            WHEN count(*) FILTER (WHERE isnan(x) OR x < 0) > 0 THEN 'NaN'::DOUBLE
+            WHEN count(*) FILTER (WHERE x = 0) > 0 THEN 0.0
+            ELSE exp(avg(ln(x))) END AS geo_mean,
+       CASE WHEN count(y) = 0 THEN 0.0 ELSE sum(y) END AS y_sum
+FROM measure_pairs GROUP BY group_id
+"""
+
+GROUP_PRODUCT_SUM_SQL = """
+SELECT group_id, count(*) AS row_count,
+       CASE WHEN count(*) FILTER (WHERE isnan(x)) > 0 THEN 'NaN'::DOUBLE
+            WHEN count(*) FILTER (WHERE x = 0) > 0 THEN 0.0
+            WHEN count(x) = 0 THEN 1.0
+            ELSE (CASE WHEN count(*) FILTER (WHERE x < 0) % 2 = 1 THEN -1.0 ELSE 1.0 END)
+                 * exp(sum(ln(abs(x)))) END AS x_product,
+       CASE WHEN count(y) = 0 THEN 0.0 ELSE sum(y) END AS y_sum
+FROM measure_pairs GROUP BY group_id
+"""
+
+FLATTEN_NESTED_RECORDS_SQL = """
+SELECT rec_id, dummy.a AS a, dummy.b AS b, amt, gummy.p AS p, gummy.q AS q FROM nested_records
+"""
+
+NESTED_SCHEMA_BINDING_SQL = """
+SELECT rec_id, dummy, amt, gummy FROM nested_records
+WHERE amt IS NOT NULL AND (dummy IS NULL OR (dummy.a IS NOT NULL AND dummy.b IS NOT NULL))
+"""

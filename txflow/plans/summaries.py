@@ -15,7 +15,7 @@ from txflow.operators.parsing import parse_transactions, type_key, with_amount_r
 from txflow.operators.udaf import run_aggregate
 from txflow.operators.upsert import upsert_summaries
 from txflow.operators.user_aggregates import BucketMap, LongTotal
-from txflow.plans.messages import KEY, distinct_values, messages
+from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, distinct_values, messages
 from txflow.session import run_dir
 from txflow.sources.sinks import read_latest_snapshot, write_snapshot
 from txflow.sources.tables import read_table
@@ -156,3 +156,124 @@ def custom_aggregate_bucket_map(spark: SparkSession, tables_dir: str) -> DataFra
         BucketMap("amount_double", "tx_type"),
         "user_counts",
     )
+
+
+# DuckDB SQL stating what the summary jobs compute (see PARSED_MESSAGES_SQL).
+def _nested_summary_sql(period_micros: int, period_col: str, where: str = "TRUE") -> str:
+    return "WITH " + PARSED_MESSAGES_SQL + f"""
+, cells AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(event_time) / {period_micros}) AS BIGINT) * {period_micros}) AS {period_col},
+         account, type_key, bucket, count(*) AS n, sum(coalesce(amount_long, 0)) AS amt
+  FROM tx WHERE value IS NOT NULL AND event_time IS NOT NULL AND {where}
+  GROUP BY ALL
+), by_type AS (
+  SELECT {period_col}, account, type_key,
+         map_from_entries(list(struct_pack(k := bucket, v := n) ORDER BY bucket)) AS inner_map, sum(amt) AS amt
+  FROM cells GROUP BY {period_col}, account, type_key
+)
+SELECT {period_col}, account,
+       map_from_entries(list(struct_pack(k := type_key, v := inner_map) ORDER BY type_key)) AS bucket_counts,
+       CAST(sum(amt) AS BIGINT) AS total_amount
+FROM by_type GROUP BY {period_col}, account"""
+
+
+WINDOWED_TX_SUMMARY_SQL = _nested_summary_sql(300_000_000, "window_start")
+WINDOWED_TX_SUMMARY_UNTAGGED_SQL = _nested_summary_sql(
+    300_000_000, "window_start", "NOT starts_with(txt, 'updatedo')"
+)
+DAILY_TX_SUMMARY_SQL = _nested_summary_sql(86_400_000_000, "day_start")
+
+WINDOWED_BUCKET_COUNTS_LONG_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 300000000) AS BIGINT) * 300000000) AS window_start,
+       account, type_key AS tx_type, bucket, count(*) AS tx_count
+FROM tx WHERE value IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
+
+ACCOUNT_TYPE_FREQUENCIES_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+, counts AS (SELECT account, type_key, count(*) AS n FROM tx WHERE value IS NOT NULL GROUP BY ALL)
+SELECT account, map_from_entries(list(struct_pack(k := type_key, v := n) ORDER BY type_key)) AS type_counts
+FROM counts GROUP BY account"""
+
+ACCOUNT_BUCKET_FREQUENCIES_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+, counts AS (SELECT account, bucket, count(*) AS n FROM tx WHERE value IS NOT NULL GROUP BY ALL)
+SELECT account, map_from_entries(list(struct_pack(k := bucket, v := n) ORDER BY bucket)) AS bucket_counts
+FROM counts GROUP BY account"""
+
+ACCOUNT_DISTINCT_TYPES_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT account, coalesce(list(DISTINCT tx_type ORDER BY tx_type) FILTER (WHERE tx_type IS NOT NULL), []) AS types
+FROM tx WHERE value IS NOT NULL GROUP BY account"""
+
+ACCOUNT_DAILY_TOTALS_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 86400000000) AS BIGINT) * 86400000000) AS day_start,
+       account, count(*) AS tx_count, CAST(coalesce(sum(amount_long), 0) AS BIGINT) AS total_amount
+FROM tx WHERE value IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
+
+ACCOUNT_ACTIVITY_PROFILE_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT account, count(*) AS tx_count, CAST(coalesce(sum(coalesce(amount_long, 0)), 0) AS BIGINT) AS total_amount,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       count(DISTINCT type_key) AS type_count
+FROM tx WHERE value IS NOT NULL AND event_time IS NOT NULL GROUP BY account"""
+
+MESSAGE_KEY_FREQUENCIES_SQL = """
+WITH msg AS (SELECT DISTINCT topic, "partition", "offset", key FROM tx_messages),
+counts AS (
+  SELECT topic, coalesce(coalesce(try(decode(key)), CAST(key AS VARCHAR)), '(unknown)') AS k, count(*) AS n
+  FROM msg GROUP BY ALL
+)
+SELECT topic, map_from_entries(list(struct_pack(k := k, v := n) ORDER BY k)) AS key_counts,
+       CAST(sum(n) AS BIGINT) AS messages
+FROM counts GROUP BY topic"""
+
+CUSTOM_AGGREGATE_TOTAL_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 300000000) AS BIGINT) * 300000000) AS window_start,
+       account, CAST(sum(coalesce(amount_long, 0)) AS BIGINT) AS user_total
+FROM tx WHERE value IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
+
+# Stored summaries: both map levels exploded (NULL maps add nothing), summed and nested again.
+WINDOW_SUMMARY_ROLLUP_DAILY_SQL = """
+WITH rows AS (
+  SELECT row_number() OVER () AS rid,
+         make_timestamp(CAST(floor(epoch_us(window_start) / 86400000000) AS BIGINT) * 86400000000) AS day_start,
+         account, bucket_counts, total_amount
+  FROM window_summaries
+), per_group AS (
+  SELECT day_start, account, CAST(sum(coalesce(total_amount, 0)) AS BIGINT) AS total_amount,
+         count(*) AS windows
+  FROM rows GROUP BY day_start, account
+), outer_entries AS (
+  SELECT day_start, account, unnest(map_entries(bucket_counts), recursive := true) FROM rows
+  WHERE bucket_counts IS NOT NULL
+), cells AS (
+  SELECT day_start, account, "key" AS tx_type, unnest(map_entries("value"), recursive := true)
+  FROM outer_entries WHERE "value" IS NOT NULL
+), sums AS (
+  SELECT day_start, account, tx_type, "key" AS bucket, sum("value") AS n FROM cells GROUP BY ALL
+), inner_maps AS (
+  SELECT day_start, account, tx_type,
+         map_from_entries(list(struct_pack(k := bucket, v := CAST(n AS BIGINT)) ORDER BY bucket)) AS inner_map
+  FROM sums WHERE n > 0 GROUP BY day_start, account, tx_type
+), outer_maps AS (
+  SELECT day_start, account,
+         map_from_entries(list(struct_pack(k := tx_type, v := inner_map) ORDER BY tx_type)) AS bucket_counts
+  FROM inner_maps GROUP BY day_start, account
+)
+SELECT g.day_start, g.account, coalesce(o.bucket_counts, MAP {}::MAP(VARCHAR, MAP(VARCHAR, BIGINT))) AS bucket_counts,
+       g.total_amount, g.windows
+FROM per_group g LEFT JOIN outer_maps o ON g.day_start = o.day_start AND g.account IS NOT DISTINCT FROM o.account
+"""
+
+SUMMARY_TYPE_FREQUENCIES_SQL = """
+WITH accounts AS (SELECT DISTINCT account FROM window_summaries),
+outer_entries AS (
+  SELECT account, unnest(map_entries(bucket_counts), recursive := true) FROM window_summaries
+  WHERE bucket_counts IS NOT NULL
+), cells AS (
+  SELECT account, "key" AS tx_type, unnest(map_values("value")) AS n FROM outer_entries WHERE "value" IS NOT NULL
+), sums AS (
+  SELECT account, tx_type, sum(n) AS n FROM cells GROUP BY ALL
+), maps AS (
+  SELECT account, map_from_entries(list(struct_pack(k := tx_type, v := CAST(n AS BIGINT)) ORDER BY tx_type)) AS type_counts
+  FROM sums WHERE n > 0 GROUP BY account
+)
+SELECT a.account, coalesce(m.type_counts, MAP {}::MAP(VARCHAR, BIGINT)) AS type_counts
+FROM accounts a LEFT JOIN maps m ON a.account IS NOT DISTINCT FROM m.account
+"""

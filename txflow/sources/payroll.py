@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # JSON integer literals parse to one of these variant types.
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-BLANK_LINE = r"^\s*$"
+BLANK_LINE = r"^\s*\z"
 # Only white space may surround the object.
-OBJECT_LINE = r"(?s)^\s*\{.*\}\s*$"
+OBJECT_LINE = r"(?s)^\s*\{.*\}\s*\z"
 
 
 def json_string_field(variant: Column, name: str) -> Column:
