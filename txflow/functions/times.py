@@ -27,9 +27,29 @@ def parse_event_time(text: Column, pattern: str = EVENT_TIME_PATTERN) -> Column:
     return F.when(text.rlike(EVENT_TIME_LAYOUT), parsed)
 
 
-def format_event_time(ts: Column, pattern: str = EVENT_TIME_PATTERN) -> Column:
-    """Write a timestamp as UTC wall-clock text; the inverse of :func:`parse_event_time`."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+def format_event_time(ts: Column) -> Column:
+    """Write a timestamp as ``MM/dd/yyyy HH:mm:ss`` UTC text, fractions of a second
+    dropped; the inverse of :func:`parse_event_time`.
+
+    The date and the time of day are computed from epoch seconds, so the text does
+    not depend on the session time zone (not even across its daylight-saving gaps).
+    """
+    seconds = F.floor(F.unix_micros(ts) / F.lit(1_000_000))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / F.lit(86400)).cast("int"))
+    of_day = F.pmod(seconds, F.lit(86400))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(day, "MM/dd/yyyy"),
+        F.lit(" "),
+        two(F.floor(of_day / 3600)),
+        F.lit(":"),
+        two(F.floor(F.pmod(of_day, F.lit(3600)) / 60)),
+        F.lit(":"),
+        two(F.pmod(of_day, F.lit(60))),
+    )
 
 
 def period_start(ts: Column, seconds: int) -> Column:
