@@ -121,3 +121,22 @@ def test_upsert_replaces_and_is_idempotent(spark):
     rows = lambda df: sorted((str(r[0]), str(r[1]), json.dumps(r[2], sort_keys=True), r[3]) for r in df.collect())
     assert rows(once) == rows(twice)
     assert len(rows(once)) == 4  # two untouched repeats plus two fresh rows
+
+
+def test_synthetic_traffic_round_trips(spark):
+    from txflow.sources.synthetic import ACCOUNTS, AMOUNTS, TYPES, as_messages, synthetic_transactions
+    from txflow.operators.parsing import parse_transactions
+
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    tx = synthetic_transactions(spark, 5000, start, step_seconds=1.0, seed=7)
+    again = synthetic_transactions(spark, 5000, start, step_seconds=1.0, seed=7, partitions=5)
+    key = lambda df: sorted(tuple(r) for r in df.collect())
+    assert key(tx) == key(again)  # independent of partitioning
+    assert {r.account for r in tx.select("account").distinct().collect()} == set(ACCOUNTS)
+    assert {r.tx_type for r in tx.select("tx_type").distinct().collect()} == set(TYPES)
+    assert {r.amount for r in tx.select("amount").distinct().collect()} <= set(AMOUNTS)
+    parsed = parse_transactions(as_messages(tx, "payments.tx", partitions=3), keep=[])
+    assert key(parsed.select("seqid", "event_time", "account", "amount", "tx_type")) == key(tx)
+    summary = windowed_summary(as_messages(tx, "payments.tx", partitions=3))
+    assert summary.agg(F.sum(F.aggregate(F.map_values("bucket_counts"), F.lit(0).cast("bigint"),
+        lambda acc, m: acc + F.aggregate(F.map_values(m), F.lit(0).cast("bigint"), lambda a, n: a + n)))).first()[0] == 5000

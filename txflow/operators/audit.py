@@ -54,14 +54,17 @@ def delay_seconds(broker_time: str = "timestamp", event_time: str = "event_time"
 def late_arrival_audit(parsed: DataFrame, delay_limit: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Per UTC hour of event time: messages, those later than ``delay_limit`` seconds
     at the broker, and the largest delay. Input: parsed messages with ``timestamp``."""
-    rows = parsed.where(F.col("event_time").isNotNull()).select(
+    rows = parsed.select(
         period_start(F.col("event_time"), HOUR_SECONDS).alias("hour_start"), delay_seconds().alias("_delay")
     )
-    return rows.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("tx_count"),
+    hours = rows.groupBy("hour_start").agg(
+        F.count("_delay").alias("tx_count"),
         F.count_if(F.col("_delay") > F.lit(float(delay_limit))).alias("late_count"),
         F.max("_delay").alias("max_delay_seconds"),
     )
+    # Messages without a readable time form the NULL hour, dropped after
+    # aggregating so the time test is not pushed below the de-duplication.
+    return hours.where(F.col("tx_count") > 0)
 
 
 def account_profile(rows: DataFrame) -> DataFrame:
@@ -71,17 +74,22 @@ def account_profile(rows: DataFrame) -> DataFrame:
 
     Counting distinct types as groups of a first grouping avoids a distinct
     aggregate's row expansion; both groupings pre-aggregate on the map side.
+    Only messages with a readable event time count; rows without one may be in
+    the input and are dropped after aggregating, on aggregate columns, so the
+    optimizer does not push the time test (a full parse) below the shuffle.
     """
+    timed = F.col("event_time").isNotNull()
     per_type = rows.groupBy("account", "tx_type").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.coalesce(F.col("amount_long"), F.lit(0))).alias("_total"),
+        F.count("event_time").alias("_n"),
+        F.sum(F.when(timed, F.coalesce(F.col("amount_long"), F.lit(0)))).alias("_total"),
         F.min("event_time").alias("_first"),
         F.max("event_time").alias("_last"),
     )
-    return per_type.groupBy("account").agg(
+    profile = per_type.groupBy("account").agg(
         F.sum("_n").cast("bigint").alias("tx_count"),
         F.coalesce(F.sum("_total"), F.lit(0)).cast("bigint").alias("total_amount"),
         F.min("_first").alias("first_event_time"),
         F.max("_last").alias("last_event_time"),
-        F.count(F.lit(1)).alias("type_count"),
+        F.count_if(F.col("_n") > 0).alias("type_count"),
     )
+    return profile.where(F.col("tx_count") > 0)

@@ -43,25 +43,47 @@ def collect_map(key: Column, value: Column, keep: Column | None = None) -> Colum
 
 
 def summary_input(messages: DataFrame) -> DataFrame:
-    """Distinct messages with a readable event time, parsed, with both amount
-    readings, the size bucket and the type key. Only needed columns go through the
-    de-duplication shuffle."""
+    """Distinct messages with a value, parsed, with both amount readings, the size
+    bucket and the type key. Only needed columns go through the de-duplication
+    shuffle.
+
+    Messages whose time does not parse are kept here, with a NULL ``event_time``:
+    a filter on the parsed time would be pushed below the de-duplication and parse
+    every line twice. The aggregations drop them instead (see
+    :func:`drop_untimed`)."""
     distinct = distinct_messages(messages.select("topic", "partition", "offset", "value"))
     parsed = parse_transactions(distinct.where(F.col("value").isNotNull()), keep=[])
-    parsed = parsed.where(F.col("event_time").isNotNull())
     parsed = with_amount_readings(parsed)
     return parsed.select(
         "event_time", "account", type_key(F.col("tx_type")).alias("tx_type"), "bucket", "amount_long"
     )
 
 
+LATEST = "_latest_event_time"
+
+
+def latest_event_time() -> Column:
+    """Aggregate marking groups that hold a readable event time."""
+    return F.max("event_time").alias(LATEST)
+
+
+def drop_untimed(grouped: DataFrame) -> DataFrame:
+    """Drop groups made only of messages without a readable time (their period is
+    NULL). The test is on an aggregate column, which the optimizer keeps after the
+    aggregation rather than pushing it down to the scan."""
+    return grouped.where(F.col(LATEST).isNotNull()).drop(LATEST)
+
+
 def bucket_counts_long(rows: DataFrame, period_col: str) -> DataFrame:
     """Flat counts per (period, account, type, bucket), with the amount total of
-    each cell so that one pass yields both parts of the summary."""
-    return rows.groupBy(period_col, "account", "tx_type", "bucket").agg(
+    each cell so that one pass yields both parts of the summary. Messages without a
+    readable time are left out."""
+    counted = rows.groupBy(period_col, "account", "tx_type", "bucket").agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.sum(F.coalesce(F.col("amount_long"), F.lit(0))).alias("amount_total"),
+        latest_event_time(),
     )
+    return drop_untimed(counted)
 
 
 def nest_bucket_counts(flat: DataFrame, keys: list[str]) -> DataFrame:

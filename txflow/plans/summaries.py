@@ -72,12 +72,14 @@ def account_distinct_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and account: transactions with a readable time and their total."""
-    rows = parsed_values(spark, tables_dir).where(F.col("event_time").isNotNull())
+    rows = parsed_values(spark, tables_dir)
     day = period_start(F.col("event_time"), DAY_SECONDS).alias("day_start")
-    return rows.groupBy(day, "account").agg(
-        F.count(F.lit(1)).alias("tx_count"),
+    totals = rows.groupBy(day, "account").agg(
+        F.count("event_time").alias("tx_count"),
         F.coalesce(F.sum("amount_long"), F.lit(0)).cast("bigint").alias("total_amount"),
     )
+    # Messages without a readable time form NULL days, dropped after aggregating.
+    return totals.where(F.col("tx_count") > 0)
 
 
 def account_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,22 +142,26 @@ def custom_aggregate_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = summaries.summary_input(messages(spark, tables_dir)).withColumn(
         "window_start", period_start(F.col("event_time"), SUMMARY_WINDOW_SECONDS)
     )
-    return run_aggregate(rows, ["window_start", "account"], ["amount_long"], LongTotal("amount_long"), "user_total")
+    totals = run_aggregate(rows, ["window_start", "account"], ["amount_long"], LongTotal("amount_long"), "user_total")
+    # Messages without a readable time form NULL windows, dropped after aggregating.
+    return totals.where(F.col("window_start").isNotNull())
 
 
 def custom_aggregate_bucket_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user-supplied aggregate giving the nested type -> bucket -> count map per
     window and account; equals the built-in ``bucket_counts``."""
     values = distinct_values(spark, tables_dir).where(F.col("value").isNotNull())
-    parsed = with_amount_readings(parse_transactions(values, keep=[])).where(F.col("event_time").isNotNull())
+    parsed = with_amount_readings(parse_transactions(values, keep=[]))
     rows = parsed.withColumn("window_start", period_start(F.col("event_time"), SUMMARY_WINDOW_SECONDS))
-    return run_aggregate(
+    counts = run_aggregate(
         rows,
         ["window_start", "account"],
         ["amount_double", "tx_type"],
         BucketMap("amount_double", "tx_type"),
         "user_counts",
     )
+    # Messages without a readable time form NULL windows, dropped after aggregating.
+    return counts.where(F.col("window_start").isNotNull())
 
 
 # DuckDB SQL stating what the summary jobs compute (see PARSED_MESSAGES_SQL).
