@@ -23,6 +23,8 @@ CASES = {
     "custom_aggregate_total": (S.custom_aggregate_total, S.CUSTOM_AGGREGATE_TOTAL_SQL),
     "window_summary_rollup_daily": (S.window_summary_rollup_daily, S.WINDOW_SUMMARY_ROLLUP_DAILY_SQL),
     "summary_type_frequencies": (S.summary_type_frequencies, S.SUMMARY_TYPE_FREQUENCIES_SQL),
+    "window_summary_upsert": (S.window_summary_upsert, S.WINDOW_SUMMARY_UPSERT_SQL),
+    "merged_daily_rollup": (S.merged_daily_rollup, S.MERGED_DAILY_ROLLUP_SQL),
     "parse_transactions": (M.parse_transactions_job, M.PARSE_TRANSACTIONS_SQL),
     "amount_bucket": (M.amount_bucket_job, M.AMOUNT_BUCKET_SQL),
     "coerce_amount": (M.coerce_amount_job, M.COERCE_AMOUNT_SQL),

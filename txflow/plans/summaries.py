@@ -235,12 +235,12 @@ SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 300000000) AS BIGINT) *
 FROM tx WHERE value IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
 
 # Stored summaries: both map levels exploded (NULL maps add nothing), summed and nested again.
-WINDOW_SUMMARY_ROLLUP_DAILY_SQL = """
+def _daily_rollup_sql(source: str) -> str:
+    return f"""
 WITH rows AS (
-  SELECT row_number() OVER () AS rid,
-         make_timestamp(CAST(floor(epoch_us(window_start) / 86400000000) AS BIGINT) * 86400000000) AS day_start,
+  SELECT make_timestamp(CAST(floor(epoch_us(window_start) / 86400000000) AS BIGINT) * 86400000000) AS day_start,
          account, bucket_counts, total_amount
-  FROM window_summaries
+  FROM ({source})
 ), per_group AS (
   SELECT day_start, account, CAST(sum(coalesce(total_amount, 0)) AS BIGINT) AS total_amount,
          count(*) AS windows
@@ -262,11 +262,26 @@ WITH rows AS (
          map_from_entries(list(struct_pack(k := tx_type, v := inner_map) ORDER BY tx_type)) AS bucket_counts
   FROM inner_maps GROUP BY day_start, account
 )
-SELECT g.day_start, g.account, coalesce(o.bucket_counts, MAP {}::MAP(VARCHAR, MAP(VARCHAR, BIGINT))) AS bucket_counts,
+SELECT g.day_start, g.account, coalesce(o.bucket_counts, MAP {{}}::MAP(VARCHAR, MAP(VARCHAR, BIGINT))) AS bucket_counts,
        g.total_amount, g.windows
 FROM per_group g LEFT JOIN outer_maps o ON g.day_start = o.day_start AND g.account IS NOT DISTINCT FROM o.account
 """
 
+
+WINDOW_SUMMARY_ROLLUP_DAILY_SQL = _daily_rollup_sql("SELECT * FROM window_summaries")
+
+# Stored rows whose (window, account) the fresh summary does not hold, plus the fresh rows.
+WINDOW_SUMMARY_UPSERT_SQL = f"""
+WITH fresh AS ({WINDOWED_TX_SUMMARY_SQL})
+SELECT * FROM window_summaries s
+WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f WHERE f.window_start = s.window_start AND f.account IS NOT DISTINCT FROM s.account
+)
+UNION ALL SELECT * FROM fresh
+"""
+
+MERGED_DAILY_ROLLUP_SQL = _daily_rollup_sql(WINDOW_SUMMARY_UPSERT_SQL)
+
 SUMMARY_TYPE_FREQUENCIES_SQL = """
 WITH accounts AS (SELECT DISTINCT account FROM window_summaries),
 outer_entries AS (
