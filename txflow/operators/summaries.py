@@ -18,28 +18,31 @@ from txflow.operators.parsing import parse_transactions, type_key, with_amount_r
 from txflow.sources.topics import distinct_messages
 
 
-def sorted_entries_map(entries: Column) -> Column:
-    """A map from an array of (key, value) structs, keys in ascending code-point order.
+def collect_entries(key: Column, value: Column, keep: Column | None = None) -> Column:
+    """Aggregate: the group's (key, value) pairs as an array of structs sorted by key
+    (ascending code points), leaving out rows where ``keep`` is false.
 
-    ``array_sort`` with a comparator is used because entries may hold maps, which
-    ``sort_array`` cannot order.
+    ``sort_array`` orders structs field by field in generated code; values may be
+    arrays of entries themselves (a nested map in the making), which stay orderable
+    where maps would not.
     """
-    ordered = F.array_sort(
-        entries,
-        lambda l, r: F.when(l.getField("k") < r.getField("k"), -1)
-        .when(l.getField("k") > r.getField("k"), 1)
-        .otherwise(0),
-    )
-    return F.map_from_entries(ordered)
+    entry = F.struct(key.alias("k"), value.alias("v"))
+    if keep is not None:
+        entry = F.when(keep, entry)
+    return F.sort_array(F.collect_list(entry))
 
 
 def collect_map(key: Column, value: Column, keep: Column | None = None) -> Column:
     """Aggregate: a map of ``key -> value`` over the group's rows (keys unique in the
-    group), leaving out rows where ``keep`` is false. Empty when nothing is kept."""
-    entry = F.struct(key.alias("k"), value.alias("v"))
-    if keep is not None:
-        entry = F.when(keep, entry)
-    return sorted_entries_map(F.collect_list(entry))
+    group), keys sorted, leaving out rows where ``keep`` is false; empty when none."""
+    return F.map_from_entries(collect_entries(key, value, keep))
+
+
+def nested_map(entries: Column) -> Column:
+    """Sorted outer entries whose values are sorted inner entries, as a nested map."""
+    return F.map_from_entries(
+        F.transform(entries, lambda e: F.struct(e.getField("k").alias("k"), F.map_from_entries(e.getField("v")).alias("v")))
+    )
 
 
 def summary_input(messages: DataFrame) -> DataFrame:
@@ -96,11 +99,11 @@ def nest_bucket_counts(flat: DataFrame, keys: list[str]) -> DataFrame:
     """
     clustered = flat.repartition(*keys)
     by_type = clustered.groupBy(*keys, "tx_type").agg(
-        collect_map(F.col("bucket"), F.col("tx_count")).alias("inner"),
+        collect_entries(F.col("bucket"), F.col("tx_count")).alias("inner"),
         F.sum("amount_total").alias("amount_total"),
     )
     return by_type.groupBy(*keys).agg(
-        collect_map(F.col("tx_type"), F.col("inner")).alias("bucket_counts"),
+        nested_map(collect_entries(F.col("tx_type"), F.col("inner"))).alias("bucket_counts"),
         F.coalesce(F.sum("amount_total"), F.lit(0)).cast("bigint").alias("total_amount"),
     )
 
@@ -132,8 +135,9 @@ def windowed_counts_long(messages: DataFrame, seconds: int = SUMMARY_WINDOW_SECO
 
 __all__ = [
     "UNKNOWN_TYPE",
+    "collect_entries",
     "collect_map",
-    "sorted_entries_map",
+    "nested_map",
     "summary_input",
     "bucket_counts_long",
     "nest_bucket_counts",

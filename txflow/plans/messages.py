@@ -275,3 +275,58 @@ FILTER_TAGGED_SQL = """
 SELECT coalesce(try(decode(key)), CAST(key AS VARCHAR)) AS key, decode(value) AS value
 FROM tx_messages WHERE starts_with(coalesce(try(decode(value)), CAST(value AS VARCHAR)), 'updatedo')
 """
+
+# Text of a byte column: UTF-8, and where that fails, each non-ASCII byte as U+FFFD.
+def _decoded_sql(column: str) -> str:
+    return (
+        f"coalesce(try(decode({column})), "
+        f"regexp_replace(CAST({column} AS VARCHAR), '\\\\x[89A-Fa-f][0-9A-Fa-f]', '�', 'g'))"
+    )
+
+
+DECODE_MESSAGES_SQL = f"""
+SELECT {_decoded_sql('key')} AS key, {_decoded_sql('value')} AS value FROM tx_messages
+"""
+
+FILTER_UNTAGGED_SQL = f"""
+SELECT key, value FROM ({DECODE_MESSAGES_SQL}) WHERE value IS NOT NULL AND NOT starts_with(value, 'updatedo')
+"""
+
+TAG_MESSAGES_SQL = f"""
+SELECT 'updatedo: ' || value AS value FROM ({DECODE_MESSAGES_SQL}) WHERE value IS NOT NULL
+"""
+
+MAP_RECORDS_TAGGING_SQL = f"""
+SELECT 'updatedo: ' || value AS value FROM ({FILTER_UNTAGGED_SQL})
+"""
+
+TOPIC_TAIL_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp", timestampType,
+       {_decoded_sql('key')} AS key_text, {_decoded_sql('value')} AS value_text
+FROM (SELECT DISTINCT * FROM tx_messages)
+"""
+
+TRANSACTION_LINE_VALIDATION_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+, checked AS (
+  SELECT topic, "partition", "offset",
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN len(flds) < 4 THEN 'too_few_fields'
+         WHEN event_time IS NULL THEN 'bad_time'
+         WHEN NOT regexp_full_match(amount, '[+-]?[0-9]+([.][0-9]*)?') THEN 'bad_amount'
+         WHEN len(flds) > 5 THEN 'too_many_fields' END AS reason
+  FROM tx
+)
+SELECT topic, "partition", "offset", reason IS NULL AS valid, reason FROM checked"""
+
+ENCODE_TRANSACTIONS_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset",
+  concat_ws(',', coalesce(seqid, ''), coalesce(strftime(event_time, '%m/%d/%Y %H:%M:%S'), ''),
+            coalesce(account, ''), coalesce(amount, ''))
+  || CASE WHEN tx_type IS NULL THEN '' ELSE ',' || tx_type END AS line
+FROM tx WHERE value IS NOT NULL"""
+
+PUBLISH_TRANSACTIONS_KEYED_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT 'payments.tx.keyed' AS topic, account AS key,
+  concat_ws(',', coalesce(seqid, ''), strftime(event_time, '%m/%d/%Y %H:%M:%S'), account, coalesce(amount, ''))
+  || CASE WHEN tx_type IS NULL THEN '' ELSE ',' || tx_type END AS value
+FROM tx WHERE event_time IS NOT NULL AND account IS NOT NULL"""

@@ -167,3 +167,8 @@ NESTED_SCHEMA_BINDING_SQL = """
 SELECT rec_id, dummy, amt, gummy FROM nested_records
 WHERE amt IS NOT NULL AND (dummy IS NULL OR (dummy.a IS NOT NULL AND dummy.b IS NOT NULL))
 """
+
+SALARY_TYPED_AGGREGATE_SQL = f"""
+SELECT name, struct_pack(sum := CAST(sum(salary) AS BIGINT), count := count(*)) AS average_salary
+FROM ({PAYROLL_SCHEMA_BINDING_SQL}) GROUP BY name
+"""

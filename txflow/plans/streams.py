@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txflow.plans.messages import PARSE_TRANSACTIONS_SQL, TRANSACTION_LINE_VALIDATION_SQL
 from txflow.session import run_dir
 from txflow.sources.sinks import read_latest_snapshot
 from txflow.sources.topics import TOPIC_SCHEMA, distinct_messages, read_message_stream
@@ -165,3 +166,33 @@ def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return republish.tagged_messages(batch).select(
         "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
+
+
+# DuckDB SQL stating what the stream jobs leave behind once all input is processed.
+ARCHIVE_TOPIC_STREAM_SQL = "SELECT DISTINCT * FROM tx_messages"
+
+TRANSACTION_INGEST_STREAM_SQL = f"""
+SELECT p.topic, p."partition", p."offset", p.seqid, p.event_time, p.account, p.amount, p.tx_type
+FROM ({PARSE_TRANSACTIONS_SQL}) p
+JOIN ({TRANSACTION_LINE_VALIDATION_SQL}) v USING (topic, "partition", "offset")
+WHERE v.valid
+"""
+
+# Copies of each distinct message whose value does not begin with the marker bytes.
+TAG_AND_REPUBLISH_SQL = """
+SELECT topic, CAST(NULL AS BLOB) AS key, CAST('updatedo: ' AS BLOB) || value AS value
+FROM (SELECT DISTINCT topic, "partition", "offset", value FROM tx_messages)
+WHERE value IS NOT NULL AND NOT starts_with(CAST(value AS VARCHAR), 'updatedo')
+"""
+
+TAGGED_MESSAGE_WATCH_SQL = f"""
+SELECT topic, key, value FROM (SELECT DISTINCT * FROM tx_messages)
+WHERE value IS NOT NULL AND starts_with(CAST(value AS VARCHAR), 'updatedo')
+UNION ALL {TAG_AND_REPUBLISH_SQL}
+"""
+
+FOREACH_WRITER_DELIVERY_SQL = f"""
+SELECT coalesce(try(decode(value)),
+                regexp_replace(CAST(value AS VARCHAR), '\\\\x[89A-Fa-f][0-9A-Fa-f]', '�', 'g')) AS value
+FROM ({TAG_AND_REPUBLISH_SQL})
+"""

@@ -298,3 +298,7 @@ outer_entries AS (
 SELECT a.account, coalesce(m.type_counts, MAP {}::MAP(VARCHAR, BIGINT)) AS type_counts
 FROM accounts a LEFT JOIN maps m ON a.account IS NOT DISTINCT FROM m.account
 """
+
+CUSTOM_AGGREGATE_BUCKET_MAP_SQL = f"""
+SELECT window_start, account, bucket_counts AS user_counts FROM ({WINDOWED_TX_SUMMARY_SQL})
+"""
