@@ -42,6 +42,16 @@ CASES = {
     "group_product_sum": (R.group_product_sum, R.GROUP_PRODUCT_SUM_SQL),
     "flatten_nested_records": (R.flatten_nested_records, R.FLATTEN_NESTED_RECORDS_SQL),
     "nested_schema_binding": (R.nested_schema_binding, R.NESTED_SCHEMA_BINDING_SQL),
+    "salary_typed_aggregate": (R.salary_typed_aggregate, R.SALARY_TYPED_AGGREGATE_SQL),
+    "custom_aggregate_bucket_map": (S.custom_aggregate_bucket_map, S.CUSTOM_AGGREGATE_BUCKET_MAP_SQL),
+    "decode_messages": (M.decode_messages_job, M.DECODE_MESSAGES_SQL),
+    "filter_untagged": (M.filter_untagged, M.FILTER_UNTAGGED_SQL),
+    "tag_messages": (M.tag_messages, M.TAG_MESSAGES_SQL),
+    "map_records_tagging": (M.map_records_tagging, M.MAP_RECORDS_TAGGING_SQL),
+    "topic_tail": (M.topic_tail, M.TOPIC_TAIL_SQL),
+    "transaction_line_validation": (M.transaction_line_validation, M.TRANSACTION_LINE_VALIDATION_SQL),
+    "encode_transactions": (M.encode_transactions_job, M.ENCODE_TRANSACTIONS_SQL),
+    "publish_transactions_keyed": (M.publish_transactions_keyed, M.PUBLISH_TRANSACTIONS_KEYED_SQL),
 }
 # Products are compared to 7 significant digits: the SQL statement multiplies in
 # log space, the query keeps the plain product where it is exact enough.

@@ -1,0 +1,30 @@
+"""Stream jobs, run over the whole table, against DuckDB statements of what they
+leave behind."""
+
+import os
+
+import pytest
+
+from compare import assert_same, duck
+from txflow.plans import messages as M
+from txflow.plans import streams as T
+from txflow.plans import summaries as S
+
+CASES = {
+    "windowed_tx_summary_stream": (T.windowed_tx_summary_stream, S.WINDOWED_TX_SUMMARY_SQL),
+    "account_type_frequencies_stream": (T.account_type_frequencies_stream, S.ACCOUNT_TYPE_FREQUENCIES_SQL),
+    "archive_topic_stream": (T.archive_topic_stream, T.ARCHIVE_TOPIC_STREAM_SQL),
+    "transaction_ingest_stream": (T.transaction_ingest_stream, T.TRANSACTION_INGEST_STREAM_SQL),
+    "untagged_message_stream": (T.untagged_message_stream, M.FILTER_UNTAGGED_SQL),
+    "tag_and_republish": (T.tag_and_republish, T.TAG_AND_REPUBLISH_SQL),
+    "republish_with_checkpoint": (T.republish_with_checkpoint, T.TAG_AND_REPUBLISH_SQL),
+    "tagged_message_watch": (T.tagged_message_watch, T.TAGGED_MESSAGE_WATCH_SQL),
+    "foreach_writer_delivery": (T.foreach_writer_delivery, T.FOREACH_WRITER_DELIVERY_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_stream_matches_sql(spark, data_root, name):
+    tables = os.path.join(data_root, "odd")
+    query, sql = CASES[name]
+    assert_same(query(spark, tables), duck(tables), sql)
