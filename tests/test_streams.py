@@ -174,3 +174,37 @@ def test_foreach_sink_receives_rows_and_skips_declined(spark):
     q = republish.start_foreach(rows, declining, f"{folder}/c2", ONCE)
     await_all([q])
     assert not os.path.exists(f"{folder}/none")
+
+
+def test_cell_updates_keep_latest_and_drop_late_rows(spark):
+    folder, work = late_files(spark), tempfile.mkdtemp(prefix="txflow-out-")
+    q = summaries.start_cell_update_stream(stream(spark, folder), f"{work}/u", f"{work}/c", ONCE)
+    await_all([q])
+    got = {
+        (r.window_start.strftime("%H:%M"), r.bucket): (r.tx_count, r.amount_total)
+        for r in summaries.latest_cells(spark, f"{work}/u").collect()
+    }
+    # The 10:02 row arrives after the watermark passed 10:05 and is dropped.
+    assert got == {
+        ("10:00", "Low"): (1, 200),
+        ("10:30", "Average"): (1, 400),
+        ("10:30", "Low"): (1, 300),
+        ("10:20", "Average"): (1, 301),
+    }
+
+
+def test_cell_updates_equal_batch_cells_without_late_rows(spark, sf0001):
+    from txflow.plans import summaries as plans
+
+    work = tempfile.mkdtemp(prefix="txflow-out-")
+    ordered = tempfile.mkdtemp(prefix="txflow-ordered-")
+    # One batch: the watermark only moves between batches, so nothing is late.
+    spark.read.parquet(f"{sf0001}/tx_messages.parquet").write.parquet(f"{ordered}/all")
+    q = summaries.start_cell_update_stream(stream(spark, f"{ordered}/all", per_trigger=100), f"{work}/u", f"{work}/c", ONCE)
+    await_all([q])
+    got = {(r.window_start, r.account, r.tx_type, r.bucket): r.tx_count for r in summaries.latest_cells(spark, f"{work}/u").collect()}
+    want = {
+        (r.window_start, r.account, r.tx_type, r.bucket): r.tx_count
+        for r in plans.windowed_bucket_counts_long(spark, sf0001).collect()
+    }
+    assert got == want

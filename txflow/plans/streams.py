@@ -196,3 +196,13 @@ SELECT coalesce(try(decode(value)),
                 regexp_replace(CAST(value AS VARCHAR), '\\\\x[89A-Fa-f][0-9A-Fa-f]', '�', 'g')) AS value
 FROM ({TAG_AND_REPUBLISH_SQL})
 """
+
+
+def windowed_summary_cells_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary's flat cells as an update-mode stream with the 10-minute
+    watermark: late rows are dropped, each trigger emits the changed cells, and the
+    latest emitted row per cell is returned."""
+    work = run_dir(spark, "windowed_summary_cells_update")
+    q = summaries.start_cell_update_stream(message_stream(spark, tables_dir), f"{work}/cells", f"{work}/checkpoint", AVAILABLE_NOW)
+    await_all([q])
+    return summaries.latest_cells(spark, f"{work}/cells")

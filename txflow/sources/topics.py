@@ -8,7 +8,6 @@ reader serves a live broker (``format="kafka"``) and folders of exported files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
