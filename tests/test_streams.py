@@ -208,3 +208,28 @@ def test_cell_updates_equal_batch_cells_without_late_rows(spark, sf0001):
         for r in plans.windowed_bucket_counts_long(spark, sf0001).collect()
     }
     assert got == want
+
+
+def test_user_aggregate_on_stream_equals_builtin_total(spark, sf0001, parts):
+    from pyspark.sql import functions as F
+
+    from txflow.functions.times import period_start
+    from txflow.operators.udaf import run_aggregate_stream
+    from txflow.operators.user_aggregates import LongTotal
+    from txflow.sources.sinks import latest_per_key
+    from txflow.streaming.summaries import parsed_stream
+
+    work = tempfile.mkdtemp(prefix="txflow-out-")
+    for trigger in ({"once": True}, ONCE):
+        rows = parsed_stream(stream(spark, parts)).withColumn("window_start", period_start(F.col("event_time"), 300))
+        totals = run_aggregate_stream(rows, ["window_start", "account"], ["amount_long"], LongTotal("amount_long"), "user_total")
+
+        def write(batch, epoch):
+            batch.withColumn("batch_id", F.lit(epoch)).write.mode("append").parquet(f"{work}/out/batch={epoch}")
+
+        q = totals.writeStream.outputMode("update").option("checkpointLocation", f"{work}/c").foreachBatch(write).trigger(**trigger).start()
+        await_all([q])
+    updates = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/out")
+    got = {(r.window_start, r.account): r.user_total for r in latest_per_key(updates, ["window_start", "account"], "batch_id").collect()}
+    want = {(r.window_start, r.account): r.total_amount for r in S.windowed_tx_summary(spark, sf0001).collect()}
+    assert got == want

@@ -24,6 +24,7 @@ from txflow.session import run_dir
 from txflow.sources.sinks import read_file_topic, read_or_empty, write_split, write_topic
 from txflow.sources.tables import table_path
 from txflow.sources.topics import decode_messages, distinct_messages, read_messages
+from txflow.plans import job
 
 KEY = ["topic", "partition", "offset"]
 
@@ -42,11 +43,13 @@ def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(messages(spark, tables_dir))
 
 
+@job
 def decode_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and value bytes as text, row for row."""
     return decoded(spark, tables_dir)
 
 
+@job
 def topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message once with its metadata and decoded key and value."""
     distinct = distinct_messages(messages(spark, tables_dir))
@@ -59,6 +62,7 @@ def topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def split_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's value split at every comma, with the field count."""
     fields = split_fields(decode_utf8("value"))
@@ -69,11 +73,13 @@ def split_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def parse_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's line as seqid, event time, account, amount text and type."""
     return parse_transactions(distinct_values(spark, tables_dir), keep=KEY)
 
 
+@job
 def parse_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field 1 of each line and its reading as a UTC event time."""
     text = field(split_fields(decode_utf8("value")), 1)
@@ -84,6 +90,7 @@ def parse_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def format_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed event times written back as month-first, 24-hour text."""
     parsed = parse_event_time_job(spark, tables_dir).where(F.col("event_time").isNotNull())
@@ -95,12 +102,14 @@ def amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return values.select(*KEY, field(split_fields(decode_utf8("value")), 3).alias("amount"))
 
 
+@job
 def amount_bucket_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each amount read as a double and labelled Low, Average or Large."""
     rows = amounts(spark, tables_dir).withColumn("amount_value", amount_double(F.col("amount")))
     return rows.withColumn("bucket", amount_bucket(F.col("amount_value")))
 
 
+@job
 def coerce_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each amount read both as a double (for buckets) and a whole number (for totals)."""
     return amounts(spark, tables_dir).withColumns(
@@ -108,30 +117,35 @@ def coerce_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def encode_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed transactions back to comma-separated lines (four fields when untyped)."""
     values = distinct_values(spark, tables_dir).where(F.col("value").isNotNull())
     return encode_transactions(parse_transactions(values, keep=KEY), keep=KEY)
 
 
+@job
 def filter_untagged(spark: SparkSession, tables_dir: str, marker: str = TAG_MARKER) -> DataFrame:
     """Decoded messages whose value does not begin with the marker (NULLs dropped)."""
     rows = decoded(spark, tables_dir)
     return rows.where(F.col("value").isNotNull() & ~has_marker(F.col("value"), marker))
 
 
+@job
 def filter_tagged(spark: SparkSession, tables_dir: str, marker: str = TAG_MARKER) -> DataFrame:
     """Decoded messages whose value begins with the marker (NULLs dropped)."""
     rows = decoded(spark, tables_dir)
     return rows.where(has_marker(F.col("value"), marker))
 
 
+@job
 def tag_messages(spark: SparkSession, tables_dir: str, prefix: str = TAG_PREFIX) -> DataFrame:
     """Every non-NULL decoded value with the tag in front; the key is dropped."""
     rows = decoded(spark, tables_dir).where(F.col("value").isNotNull())
     return rows.select(tag_value(F.col("value"), prefix).alias("value"))
 
 
+@job
 def transaction_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sort messages into valid lines and rejects with one reason each.
 
@@ -147,6 +161,7 @@ def transaction_line_validation(spark: SparkSession, tables_dir: str) -> DataFra
     return written.select(*KEY, F.col("reason").isNull().alias("valid"), "reason")
 
 
+@job
 def publish_transactions_keyed(
     spark: SparkSession, tables_dir: str, topic: str = KEYED_TX_TOPIC, fmt: str = "parquet", options=None
 ) -> DataFrame:
@@ -166,12 +181,14 @@ def publish_transactions_keyed(
     return published.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+@job
 def topic_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: messages, repeats, offset range and gaps, broker times."""
     rows = messages(spark, tables_dir).select(*KEY, "timestamp", "value")
     return audit.topic_offset_summary(rows)
 
 
+@job
 def late_arrival_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event-time hour: messages, those beyond the watermark delay, largest delay."""
     rows = distinct_messages(messages(spark, tables_dir).select(*KEY, "value", "timestamp"))
@@ -184,6 +201,7 @@ def tag_record(record: dict) -> dict:
     return {"value": TAG_PREFIX + record["value"]}
 
 
+@job
 def map_records_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user function applied to each untagged decoded record, giving a one-field
     record with the tagged value."""

@@ -14,6 +14,7 @@ from txflow.session import run_dir
 from txflow.sources.payroll import scan_json_lines
 from txflow.sources.sinks import read_or_empty, write_split
 from txflow.sources.tables import read_table
+from txflow.plans import job
 
 # The employee record salary files bind to: a name and a 64-bit salary, both required.
 EMPLOYEE = StructType([StructField("name", StringType(), False), StructField("salary", LongType(), False)])
@@ -38,6 +39,7 @@ NESTED_RECORD = StructType(
 )
 
 
+@job
 def payroll_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON-lines salary files to name and salary, corrupt lines kept apart."""
     lines = read_table(spark, tables_dir, "payroll_lines")
@@ -55,6 +57,7 @@ def bound_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bound.where(F.col("reason").isNull()).select("source_file", "line_no", "name", "salary")
 
 
+@job
 def payroll_schema_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bind scanned salary rows to the employee record; failing rows go to a
     quarantine with their reason, written in the same pass as the bound rows."""
@@ -63,16 +66,19 @@ def payroll_schema_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_or_empty(spark, table, bound.schema).select("source_file", "line_no", "name", "salary")
 
 
+@job
 def salary_sum_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exact name: salary sum and count, without dividing."""
     return aggregates.sum_count(bound_payroll(spark, tables_dir), ["name"], "salary")
 
 
+@job
 def salary_global_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Over all bound salary records: sum, count and mean."""
     return aggregates.global_average(bound_payroll(spark, tables_dir), "salary")
 
 
+@job
 def salary_typed_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user-supplied typed aggregator over whole salary records per name, giving a
     struct of sum and count under the user's column name."""
@@ -83,21 +89,25 @@ def measure_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "measure_pairs")
 
 
+@job
 def group_product_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group: row count, order-independent product of x, sum of y."""
     return aggregates.product_sum(measure_pairs(spark, tables_dir), ["group_id"], "x", "y")
 
 
+@job
 def group_geometric_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group: non-NULL x count, geometric mean of x without overflow, sum of y."""
     return aggregates.geometric_mean(measure_pairs(spark, tables_dir), ["group_id"], "x", "y")
 
 
+@job
 def flatten_nested_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Struct fields of each record lifted beside the other columns."""
     return flatten_structs(read_table(spark, tables_dir, "nested_records"))
 
 
+@job
 def nested_schema_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested records checked against the typed record: valid rows pass unchanged,
     the rest go to a quarantine with 'missing_amt' or 'missing_dummy_field'."""

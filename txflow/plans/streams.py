@@ -18,6 +18,7 @@ from txflow.sources.topics import TOPIC_SCHEMA, distinct_messages, read_message_
 from txflow.streaming import ingest, republish, summaries
 from txflow.streaming.runner import await_all
 from txflow.streaming.sinks import JsonLinesSink
+from txflow.plans import job
 
 AVAILABLE_NOW = {"availableNow": True}
 TX_FILE = "tx_messages.parquet"
@@ -27,6 +28,7 @@ def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_message_stream(spark, tables_dir, TX_FILE)
 
 
+@job
 def windowed_tx_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The windowed summary as a complete-mode stream; returns the last snapshot."""
     work = run_dir(spark, "windowed_tx_summary_stream")
@@ -35,6 +37,7 @@ def windowed_tx_summary_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return read_latest_snapshot(spark, f"{work}/summary")
 
 
+@job
 def windowed_tx_summary_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The windowed summary in append mode: closed windows only, late rows dropped."""
     work = run_dir(spark, "windowed_tx_summary_watermarked")
@@ -43,6 +46,7 @@ def windowed_tx_summary_watermarked(spark: SparkSession, tables_dir: str) -> Dat
     return spark.read.parquet(f"{work}/summary")
 
 
+@job
 def account_type_frequencies_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-account type frequency maps as a complete-mode stream; the last snapshot."""
     work = run_dir(spark, "account_type_frequencies_stream")
@@ -51,6 +55,7 @@ def account_type_frequencies_stream(spark: SparkSession, tables_dir: str) -> Dat
     return read_latest_snapshot(spark, f"{work}/maps")
 
 
+@job
 def archive_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message landed once in a folder, metadata and bytes unchanged."""
     work = run_dir(spark, "archive_topic_stream")
@@ -68,12 +73,14 @@ def ingest_outputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     return spark.read.parquet(f"{work}/table"), spark.read.parquet(f"{work}/quarantine")
 
 
+@job
 def transaction_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid transaction lines parsed into a table (rejects go to a quarantine)."""
     table, _ = ingest_outputs(spark, tables_dir)
     return table
 
 
+@job
 def untagged_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New untagged messages passed on, decoded, in append mode."""
     work = run_dir(spark, "untagged_message_stream")
@@ -109,6 +116,7 @@ def published_copies(spark: SparkSession, folder: str) -> DataFrame:
     return copies.select("topic", "key", "value")
 
 
+@job
 def tag_and_republish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag every untagged message and publish the copy, keyless, to its own topic.
 
@@ -121,6 +129,7 @@ def tag_and_republish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_copies(spark, folder)
 
 
+@job
 def tagged_message_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged messages on the topics once the loop is at rest: tagged originals plus
     the copies just published, as listed by the watch query."""
@@ -130,6 +139,7 @@ def tagged_message_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/watch").select("topic", "key", "value")
 
 
+@job
 def republish_with_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The republish query stopped and restarted from its checkpoint: the restart
     resumes after the last committed batch, so copies are not published again."""
@@ -143,6 +153,7 @@ def republish_with_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame
     return published_copies(spark, folder)
 
 
+@job
 def foreach_writer_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row the republish job would publish, handed to a user sink opened per
     partition and batch; returns the rows the sink received."""
@@ -153,6 +164,7 @@ def foreach_writer_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("value string").json(f"{work}/received")
 
 
+@job
 def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print each micro-batch of the tagged-message stream in full; returns the rows
     printed."""
@@ -198,6 +210,7 @@ FROM ({TAG_AND_REPUBLISH_SQL})
 """
 
 
+@job
 def windowed_summary_cells_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary's flat cells as an update-mode stream with the 10-minute
     watermark: late rows are dropped, each trigger emits the changed cells, and the

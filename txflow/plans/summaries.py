@@ -20,14 +20,17 @@ from txflow.session import run_dir
 from txflow.sources.sinks import read_latest_snapshot, write_snapshot
 from txflow.sources.tables import read_table
 from txflow.sources.topics import distinct_messages
+from txflow.plans import job
 
 
+@job
 def windowed_tx_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and 5-minute UTC window: whole-unit total and the nested count
     map type -> size bucket -> transactions. Tagged copies and retries count."""
     return summaries.windowed_summary(messages(spark, tables_dir))
 
 
+@job
 def windowed_tx_summary_untagged(spark: SparkSession, tables_dir: str, marker: str = TAG_MARKER) -> DataFrame:
     """The windowed summary over original messages only: values that begin with the
     tag marker (byte-exact, case-sensitive) are left out before parsing."""
@@ -35,11 +38,13 @@ def windowed_tx_summary_untagged(spark: SparkSession, tables_dir: str, marker: s
     return summaries.windowed_summary(rows.where(~has_marker(F.col("value"), marker, binary=True)))
 
 
+@job
 def daily_tx_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary per account and UTC calendar day."""
     return summaries.daily_summary(messages(spark, tables_dir))
 
 
+@job
 def windowed_bucket_counts_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary's counts as flat rows (window, account, type, bucket, count)."""
     return summaries.windowed_counts_long(messages(spark, tables_dir))
@@ -51,18 +56,21 @@ def parsed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_amount_readings(parse_transactions(values, keep=[]))
 
 
+@job
 def account_type_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: each type as written (missing as the unknown key) to its count."""
     rows = parsed_values(spark, tables_dir)
     return countmaps.frequency_map(rows, ["account"], type_key(F.col("tx_type")), "type_counts")
 
 
+@job
 def account_bucket_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: each size bucket to its number of messages."""
     rows = parsed_values(spark, tables_dir)
     return countmaps.frequency_map(rows, ["account"], F.col("bucket"), "bucket_counts")
 
 
+@job
 def account_distinct_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: the sorted distinct types it used (missing types left out)."""
     values = distinct_values(spark, tables_dir).where(F.col("value").isNotNull())
@@ -70,6 +78,7 @@ def account_distinct_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return countmaps.distinct_values(rows, ["account"], F.col("tx_type"), "types")
 
 
+@job
 def account_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and account: transactions with a readable time and their total."""
     rows = parsed_values(spark, tables_dir)
@@ -82,12 +91,14 @@ def account_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.where(F.col("tx_count") > 0)
 
 
+@job
 def account_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account over the whole history: count, total, first and last event time,
     and distinct types."""
     return audit.account_profile(summaries.summary_input(messages(spark, tables_dir)))
 
 
+@job
 def message_key_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: each decoded key (NULL as the unknown key) to its message count."""
     rows = distinct_messages_with_key(spark, tables_dir)
@@ -105,11 +116,13 @@ def stored_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "window_summaries")
 
 
+@job
 def window_summary_rollup_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored 5-minute summaries rolled up per account and UTC day, maps added key by key."""
     return countmaps.rollup_summaries(stored_summaries(spark, tables_dir), DAY_SECONDS)
 
 
+@job
 def summary_type_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From stored summaries: per account, each type's count over all windows and buckets."""
     return countmaps.type_totals(stored_summaries(spark, tables_dir), ["account"])
@@ -120,6 +133,7 @@ def upserted_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_summaries(stored_summaries(spark, tables_dir), fresh)
 
 
+@job
 def window_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge fresh 5-minute summaries of the topics into the stored summaries,
     replacing stored rows of the same window and account.
@@ -132,11 +146,13 @@ def window_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_latest_snapshot(spark, folder)
 
 
+@job
 def merged_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily per-account rollup of the stored summaries after the fresh ones replace them."""
     return countmaps.rollup_summaries(upserted_summaries(spark, tables_dir), DAY_SECONDS)
 
 
+@job
 def custom_aggregate_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user-supplied sum aggregate per window and account; equals the built-in total."""
     rows = summaries.summary_input(messages(spark, tables_dir)).withColumn(
@@ -147,6 +163,7 @@ def custom_aggregate_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.where(F.col("window_start").isNotNull())
 
 
+@job
 def custom_aggregate_bucket_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user-supplied aggregate giving the nested type -> bucket -> count map per
     window and account; equals the built-in ``bucket_counts``."""
