@@ -78,14 +78,13 @@ def test_archive_and_ingest_exactly_once(spark, sf0001, parts):
     work = tempfile.mkdtemp(prefix="txflow-out-")
     for trigger in ({"once": True}, ONCE):
         q = ingest.start_archive(stream(spark, parts), f"{work}/a", f"{work}/ca", trigger)
-        qs = ingest.start_ingest(stream(spark, parts), f"{work}/t", f"{work}/q", f"{work}/ci", trigger)
-        await_all([q] + qs)
+        qi = ingest.start_ingest(stream(spark, parts), f"{work}/landed", f"{work}/ci", trigger)
+        await_all([q, qi])
     archived = spark.read.schema(TOPIC_SCHEMA).parquet(f"{work}/a")
     source = spark.read.schema(TOPIC_SCHEMA).parquet(f"{sf0001}/tx_messages.parquet")
     assert archived.count() == source.distinct().count()
     assert archived.exceptAll(source.distinct()).count() == 0
-    table = spark.read.parquet(f"{work}/t")
-    quarantine = spark.read.parquet(f"{work}/q")
+    table, quarantine = ingest.read_ingested(spark, f"{work}/landed")
     key = ["topic", "partition", "offset"]
     assert table.select(*key).distinct().count() == table.count()
     assert quarantine.select(*key).distinct().count() == quarantine.count()

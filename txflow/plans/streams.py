@@ -66,11 +66,9 @@ def archive_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_outputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     work = run_dir(spark, "transaction_ingest_stream")
-    qs = ingest.start_ingest(
-        message_stream(spark, tables_dir), f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint", AVAILABLE_NOW
-    )
-    await_all(qs)
-    return spark.read.parquet(f"{work}/table"), spark.read.parquet(f"{work}/quarantine")
+    q = ingest.start_ingest(message_stream(spark, tables_dir), f"{work}/landed", f"{work}/checkpoint", AVAILABLE_NOW)
+    await_all([q])
+    return ingest.read_ingested(spark, f"{work}/landed")
 
 
 @job
