@@ -5,12 +5,17 @@ import re
 
 import pytest
 
+from txflow.operators.summaries import windowed_summary
 from txflow.plans import messages as M
 from txflow.plans import records as R
 from txflow.plans import summaries as S
 
+def windowed_summary_transform(spark, tables):
+    return windowed_summary(M.messages(spark, tables))
+
+
 CORE = [
-    S.windowed_tx_summary,
+    windowed_summary_transform,
     S.windowed_tx_summary_untagged,
     S.daily_tx_summary,
     S.windowed_bucket_counts_long,
@@ -50,7 +55,7 @@ def test_core_jobs_run_no_python(spark, sf0001, job):
 
 
 def test_summary_reads_four_columns_and_shuffles_three_times(spark, sf0001):
-    plan = executed_plan(S.windowed_tx_summary(spark, sf0001))
+    plan = executed_plan(windowed_summary_transform(spark, sf0001))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:binary>" in plan
     assert plan.count("Exchange") == 3
 

@@ -140,3 +140,18 @@ def test_synthetic_traffic_round_trips(spark):
     summary = windowed_summary(as_messages(tx, "payments.tx", partitions=3))
     assert summary.agg(F.sum(F.aggregate(F.map_values("bucket_counts"), F.lit(0).cast("bigint"),
         lambda acc, m: acc + F.aggregate(F.map_values(m), F.lit(0).cast("bigint"), lambda a, n: a + n)))).first()[0] == 5000
+
+
+def test_upsert_table_rerun_leaves_content(spark, sf0001, tmp_path):
+    from txflow.operators.summaries import windowed_summary as fresh_summary
+    from txflow.sources.sinks import latest_snapshot_epoch
+
+    table = str(tmp_path / "summary_table")
+    fresh = fresh_summary(spark.read.parquet(f"{sf0001}/tx_messages.parquet")).checkpoint()
+    stored = S.stored_summaries(spark, sf0001)
+    first = S.upsert_summary_table(spark, table, fresh, stored)
+    rows = lambda df: sorted((str(r[0]), str(r[1]), json.dumps(r[2], sort_keys=True), r[3]) for r in df.collect())
+    once = rows(first)
+    second = S.upsert_summary_table(spark, table, fresh, stored)
+    assert rows(second) == once
+    assert latest_snapshot_epoch(spark, table) == 1

@@ -11,7 +11,7 @@ from txflow.operators.records import bind_record, flatten_structs
 from txflow.operators.udaf import run_aggregate
 from txflow.operators.user_aggregates import SumCount
 from txflow.session import run_dir
-from txflow.sources.payroll import scan_json_lines
+from txflow.sources.payroll import PAYROLL_SCHEMA, scan_json_lines
 from txflow.sources.sinks import read_or_empty, write_split
 from txflow.sources.tables import read_table
 from txflow.plans import job
@@ -43,7 +43,7 @@ NESTED_RECORD = StructType(
 def payroll_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON-lines salary files to name and salary, corrupt lines kept apart."""
     lines = read_table(spark, tables_dir, "payroll_lines")
-    return scan_json_lines(lines, keep=["source_file", "line_no"])
+    return scan_json_lines(lines, PAYROLL_SCHEMA, keep=["source_file", "line_no"])
 
 
 def bind_payroll(scanned: DataFrame) -> DataFrame:

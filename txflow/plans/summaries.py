@@ -17,7 +17,7 @@ from txflow.operators.upsert import upsert_summaries
 from txflow.operators.user_aggregates import BucketMap, LongTotal
 from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, distinct_values, messages
 from txflow.session import run_dir
-from txflow.sources.sinks import read_latest_snapshot, write_snapshot
+from txflow.sources.sinks import latest_snapshot_epoch, read_latest_snapshot, write_snapshot
 from txflow.sources.tables import read_table
 from txflow.sources.topics import distinct_messages
 from txflow.plans import job
@@ -26,8 +26,13 @@ from txflow.plans import job
 @job
 def windowed_tx_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and 5-minute UTC window: whole-unit total and the nested count
-    map type -> size bucket -> transactions. Tagged copies and retries count."""
-    return summaries.windowed_summary(messages(spark, tables_dir))
+    map type -> size bucket -> transactions. Tagged copies and retries count.
+
+    The summary table is written (as a snapshot in a new run folder) and the
+    result is read back from it."""
+    table_dir = f"{run_dir(spark, 'windowed_tx_summary')}/summary_table"
+    write_snapshot(summaries.windowed_summary(messages(spark, tables_dir)), table_dir, 0)
+    return read_latest_snapshot(spark, table_dir)
 
 
 @job
@@ -133,17 +138,34 @@ def upserted_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_summaries(stored_summaries(spark, tables_dir), fresh)
 
 
+def upsert_summary_table(spark: SparkSession, table_dir: str, fresh: DataFrame, initial: DataFrame) -> DataFrame:
+    """Merge ``fresh`` summaries into the summary table kept under ``table_dir`` and
+    return the table as it now stands.
+
+    The table is a series of snapshot folders; its newest snapshot is the table
+    (``initial`` stands in while the folder holds none). The merged table is written
+    as the next snapshot, which takes the place of the one it was merged from;
+    nothing is deleted. Merging the same fresh rows again leaves its content as it
+    is.
+    """
+    epoch = latest_snapshot_epoch(spark, table_dir)
+    current = initial if epoch is None else read_latest_snapshot(spark, table_dir)
+    merged = upsert_summaries(current.select(*initial.columns), fresh)
+    write_snapshot(merged, table_dir, 0 if epoch is None else epoch + 1)
+    return read_latest_snapshot(spark, table_dir)
+
+
 @job
 def window_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge fresh 5-minute summaries of the topics into the stored summaries,
     replacing stored rows of the same window and account.
 
-    The merged table is written as a new snapshot of the summary table (the stored
-    input is never overwritten in place), and the result is read back from it.
+    The summary table lives in a run folder that starts out as the stored table;
+    the merged table is written there as its next snapshot and read back.
     """
-    folder = run_dir(spark, "window_summary_upsert")
-    write_snapshot(upserted_summaries(spark, tables_dir), folder, 0)
-    return read_latest_snapshot(spark, folder)
+    table_dir = f"{run_dir(spark, 'window_summary_upsert')}/summary_table"
+    fresh = summaries.windowed_summary(messages(spark, tables_dir))
+    return upsert_summary_table(spark, table_dir, fresh, stored_summaries(spark, tables_dir))
 
 
 @job

@@ -1,36 +1,70 @@
-"""JSON-lines salary files: scanning lines into typed columns, keeping corrupt lines.
+"""JSON-lines files: scanning lines into the columns of a declared schema, keeping
+corrupt lines apart.
 
-Each line is parsed once into a semi-structured value; a field is taken only when
-its JSON type matches (a string name, an integer salary within 64 bits), so a
-salary written as ``"4500"``, ``4500.0`` or ``1e3`` is NULL rather than coerced.
-A line that is not one complete JSON object is kept whole in ``corrupt_record``.
+Each line is parsed once into a semi-structured value, and each declared field is
+taken only when its JSON type matches the declared type: a string field needs a
+JSON string, an integer field a JSON integer literal that fits, a floating field
+any JSON number. So a salary written as ``"4500"``, ``4500.0`` or ``1e3`` is NULL
+in a ``bigint`` column rather than coerced. (Spark's JSON reader would instead mark
+the whole record corrupt on a type mismatch.) A line that is not one complete JSON
+object is kept whole in the corrupt-record column; blank lines give no row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-# JSON integer literals parse to one of these variant types.
+# The record of a salary file line.
+PAYROLL_SCHEMA = StructType([StructField("name", StringType()), StructField("salary", LongType())])
+
+# JSON integer literals parse to one of these variant types; other numbers to these.
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 BLANK_LINE = r"^\s*\z"
 # Only white space may surround the object.
 OBJECT_LINE = r"(?s)^\s*\{.*\}\s*\z"
 
 
-def json_string_field(variant: Column, name: str) -> Column:
-    value = F.variant_get(variant, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(variant, f"$.{name}", "string"))
-
+def typed_json_field(variant: Column, field: StructField) -> Column:
+    """The field of a parsed JSON object when its JSON type fits the declared type."""
+    path = f"$.{field.name}"
+    json_type = F.schema_of_variant(F.variant_get(variant, path, "variant"))
+    dtype: DataType = field.dataType
+    if isinstance(dtype, StringType):
+        fits = json_type == "STRING"
+    elif isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)):
+        fits = json_type.isin(INTEGER_TYPES)
+    elif isinstance(dtype, (FloatType, DoubleType)):
+        fits = json_type.isin(INTEGER_TYPES) | json_type.startswith("DECIMAL") | (json_type == "DOUBLE")
+    elif isinstance(dtype, BooleanType):
+        fits = json_type == "BOOLEAN"
+    else:
+        raise ValueError(f"unsupported declared type {dtype.simpleString()} for {field.name}")
+    return F.when(fits, F.try_variant_get(variant, path, dtype.simpleString()))
 
-def json_integer_field(variant: Column, name: str) -> Column:
-    value = F.variant_get(variant, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value).isin(INTEGER_TYPES), F.try_variant_get(variant, f"$.{name}", "bigint"))
 
-
-def scan_json_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """Blank lines give no row; every other line gives ``name``, ``salary`` and
-    ``corrupt_record`` (the line as written when it is not one JSON object)."""
+def scan_json_lines(
+    lines: DataFrame,
+    schema: StructType = PAYROLL_SCHEMA,
+    line_col: str = "line",
+    keep: list[str] | None = None,
+    corrupt_col: str = "corrupt_record",
+) -> DataFrame:
+    """One row per non-blank line: ``keep`` columns, the declared fields, and
+    ``corrupt_col`` (the line as written when it is not one JSON object)."""
     keep = [c for c in lines.columns if c != line_col] if keep is None else keep
     line = F.col(line_col)
     parsed = lines.where(~line.rlike(BLANK_LINE)).select(*keep, line, F.try_parse_json(line).alias("_v"))
@@ -39,9 +73,5 @@ def scan_json_lines(lines: DataFrame, line_col: str = "line", keep: list[str] |
         & F.schema_of_variant(F.col("_v")).startswith("OBJECT")
         & line.rlike(OBJECT_LINE)
     )
-    return parsed.select(
-        *keep,
-        F.when(is_object, json_string_field(F.col("_v"), "name")).alias("name"),
-        F.when(is_object, json_integer_field(F.col("_v"), "salary")).alias("salary"),
-        F.when(~is_object, line).alias("corrupt_record"),
-    )
+    fields = [F.when(is_object, typed_json_field(F.col("_v"), f)).alias(f.name) for f in schema.fields]
+    return parsed.select(*keep, *fields, F.when(~is_object, line).alias(corrupt_col))

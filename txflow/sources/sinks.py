@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -64,17 +64,34 @@ def write_snapshot(df: DataFrame, folder: str, epoch: int, fmt: str = "parquet")
     return path
 
 
+def _snapshot_ids(spark: SparkSession, folder: str, fmt: str) -> tuple[DataFrame, Row | None]:
+    try:
+        all_rows = spark.read.format(fmt).load(folder)
+    except Exception as err:  # No snapshot has been written yet.
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None, None
+        raise
+    latest = all_rows.select("epoch", "run").distinct().agg(F.max(F.struct("epoch", "run")).alias("m")).first()
+    return all_rows, (latest["m"] if latest is not None else None)
+
+
+def latest_snapshot_epoch(spark: SparkSession, folder: str, fmt: str = "parquet") -> int | None:
+    """The epoch of the newest snapshot under ``folder``, or None when there is none."""
+    _, latest = _snapshot_ids(spark, folder, fmt)
+    return None if latest is None else int(latest["epoch"])
+
+
 def read_latest_snapshot(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """The newest complete snapshot written by :func:`write_snapshot`.
 
     Snapshots of one epoch written by different runs (a replay after a restart)
     are identical, so the last run folder of the last epoch is taken.
     """
-    all_rows = spark.read.format(fmt).load(folder)
-    latest = all_rows.select("epoch", "run").distinct().agg(F.max(F.struct("epoch", "run")).alias("m")).first()
-    if latest is None or latest["m"] is None:
+    all_rows, m = _snapshot_ids(spark, folder, fmt)
+    if all_rows is None:
+        raise FileNotFoundError(f"no snapshot under {folder}")
+    if m is None:
         return all_rows.drop("epoch", "run").limit(0)
-    m = latest["m"]
     return all_rows.where((F.col("epoch") == m["epoch"]) & (F.col("run") == m["run"])).drop("epoch", "run")
 
 
