@@ -56,6 +56,7 @@ def test_binding_splits_rows_exactly(spark, sf001):
 
 
 def test_flatten_and_nested_binding(spark):
+    # Made-up records: NULL structs, NULL fields inside them and NULL amounts.
     rows = [
         (1, (1.0, 2.0), 3.0, (4, 5)),
         (2, None, 3.0, None),

@@ -101,6 +101,8 @@ def test_untagged_counts_at_most_all(spark, sf0001):
 
 
 def test_upsert_replaces_and_is_idempotent(spark):
+    # Made-up stored and fresh summaries: a replaced key held twice, untouched
+    # repeats with NULL maps, and a fresh NULL account.
     stored = spark.createDataFrame(
         [
             (dt.datetime(2026, 3, 2, 10, 0), "A", {"x": {"Low": 1}}, 5),

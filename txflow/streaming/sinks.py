@@ -1,6 +1,6 @@
 """A user sink that lands the rows it receives as JSON-lines files.
 
-It shows the ``foreach`` contract: one file per partition and micro-batch, opened
+It follows the ``foreach`` sink protocol: one file per partition and micro-batch, opened
 in :meth:`open`, written in :meth:`process`, committed in :meth:`close`. Files go
 through ``pyarrow.fs``, so the folder may be local or on a cluster file system.
 A partition whose ``open`` returns False is skipped.
