@@ -13,6 +13,7 @@ CASES = {
     "windowed_tx_summary": (S.windowed_tx_summary, S.WINDOWED_TX_SUMMARY_SQL),
     "windowed_tx_summary_untagged": (S.windowed_tx_summary_untagged, S.WINDOWED_TX_SUMMARY_UNTAGGED_SQL),
     "daily_tx_summary": (S.daily_tx_summary, S.DAILY_TX_SUMMARY_SQL),
+    "hourly_tx_summary": (S.hourly_tx_summary, S.HOURLY_TX_SUMMARY_SQL),
     "windowed_bucket_counts_long": (S.windowed_bucket_counts_long, S.WINDOWED_BUCKET_COUNTS_LONG_SQL),
     "account_type_frequencies": (S.account_type_frequencies, S.ACCOUNT_TYPE_FREQUENCIES_SQL),
     "account_bucket_frequencies": (S.account_bucket_frequencies, S.ACCOUNT_BUCKET_FREQUENCIES_SQL),

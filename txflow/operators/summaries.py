@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txflow.config import DAY_SECONDS, SUMMARY_WINDOW_SECONDS, UNKNOWN_TYPE
+from txflow.config import DAY_SECONDS, SUMMARY_WINDOW_SECONDS
 from txflow.functions.times import period_start
 from txflow.operators.parsing import parse_transactions, type_key, with_amount_readings
 from txflow.sources.topics import distinct_messages
@@ -134,7 +134,6 @@ def windowed_counts_long(messages: DataFrame, seconds: int = SUMMARY_WINDOW_SECO
 
 
 __all__ = [
-    "UNKNOWN_TYPE",
     "collect_entries",
     "collect_map",
     "nested_map",

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txflow.config import DAY_SECONDS, SUMMARY_WINDOW_SECONDS, TAG_MARKER, UNKNOWN_TYPE
+from txflow.config import DAY_SECONDS, HOUR_SECONDS, SUMMARY_WINDOW_SECONDS, TAG_MARKER, UNKNOWN_TYPE
 from txflow.functions.tags import has_marker
 from txflow.functions.text import decode_utf8
 from txflow.functions.times import period_start
@@ -49,6 +49,13 @@ def daily_tx_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.daily_summary(messages(spark, tables_dir))
 
 
+@job
+def hourly_tx_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary per account and UTC hour: a middle grain between the 5-minute
+    windows and the day, for hourly dashboards and for checking rollups."""
+    return summaries.period_summary(messages(spark, tables_dir), HOUR_SECONDS, "hour_start")
+
+
 @job
 def windowed_bucket_counts_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary's counts as flat rows (window, account, type, bucket, count)."""
@@ -227,6 +234,7 @@ WINDOWED_TX_SUMMARY_UNTAGGED_SQL = _nested_summary_sql(
     300_000_000, "window_start", "NOT starts_with(txt, 'updatedo')"
 )
 DAILY_TX_SUMMARY_SQL = _nested_summary_sql(86_400_000_000, "day_start")
+HOURLY_TX_SUMMARY_SQL = _nested_summary_sql(3_600_000_000, "hour_start")
 
 WINDOWED_BUCKET_COUNTS_LONG_SQL = "WITH " + PARSED_MESSAGES_SQL + """
 SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 300000000) AS BIGINT) * 300000000) AS window_start,
