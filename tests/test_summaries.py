@@ -157,3 +157,29 @@ def test_upsert_table_rerun_leaves_content(spark, sf0001, tmp_path):
     second = S.upsert_summary_table(spark, table, fresh, stored)
     assert rows(second) == once
     assert latest_snapshot_epoch(spark, table) == 1
+
+
+def test_hot_account_summary_equals_brute_force(spark):
+    """One account carries half of all rows; the summary still equals a direct count."""
+    from collections import defaultdict
+
+    from txflow.sources.synthetic import as_messages, synthetic_transactions
+
+    accounts = ["HOT"] * 4 + ["A1", "A2", "A3", "A4"]
+    amounts = ["250", "300.5", "451", "1e3", "abc", "-7"]
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    tx = synthetic_transactions(spark, 6000, start, step_seconds=0.5, accounts=accounts, amounts=amounts, seed=3)
+    got = summary_dict(windowed_summary(as_messages(tx, "payments.tx", partitions=4).repartition(7)))
+    want_maps = defaultdict(lambda: defaultdict(lambda: defaultdict(int)))
+    want_totals = defaultdict(int)
+    for r in tx.collect():
+        key = (r.event_time.replace(minute=r.event_time.minute // 5 * 5, second=0, microsecond=0).strftime("%H:%M"), r.account)
+        value = float(r.amount) if r.amount not in ("abc",) else None
+        bucket = "Low" if value is None or value <= 300 else ("Average" if value <= 450 else "Large")
+        want_maps[key][r.tx_type][bucket] += 1
+        whole = r.amount.split(".")[0]
+        want_totals[key] += int(whole) if whole.lstrip("-").isdigit() else 0
+    want = {k: ({t: dict(b) for t, b in m.items()}, want_totals[k]) for k, m in want_maps.items()}
+    assert got == want
+    hot_rows = sum(sum(n for b in m.values() for n in b.values()) for (w, a), (m, _) in got.items() if a == "HOT")
+    assert hot_rows > 2000
