@@ -183,3 +183,16 @@ def test_hot_account_summary_equals_brute_force(spark):
     assert got == want
     hot_rows = sum(sum(n for b in m.values() for n in b.values()) for (w, a), (m, _) in got.items() if a == "HOT")
     assert hot_rows > 2000
+
+
+def test_upsert_broadcasts_only_under_the_bound(spark):
+    from txflow.operators.upsert import upsert_summaries
+
+    schema = "window_start timestamp, account string, bucket_counts map<string,map<string,bigint>>, total_amount bigint"
+    # Made-up summaries of two accounts in one window.
+    stored = spark.createDataFrame([(dt.datetime(2026, 3, 2, 10, 0), "A", None, 1)], schema)
+    fresh = spark.createDataFrame([(dt.datetime(2026, 3, 2, 10, 0), "B", {}, 2)], schema)
+    small = upsert_summaries(stored, fresh)._jdf.queryExecution().executedPlan().toString()
+    large = upsert_summaries(stored, fresh, broadcast_limit=0)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in small
+    assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
