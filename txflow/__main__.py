@@ -33,7 +33,7 @@ def main() -> None:
     parser.add_argument("--tables", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--out", help="folder to write the result to (a new folder)")
     parser.add_argument("--format", default="parquet")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", default=None, help="e.g. local[8]; by default spark-submit's master")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args()
     jobs = find_jobs()

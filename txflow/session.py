@@ -17,11 +17,14 @@ log = logging.getLogger(__name__)
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "txflow", **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, ANSI arithmetic."""
+def build_session(master: str | None = None, app_name: str = "txflow", **conf: str) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, ANSI arithmetic.
+
+    Without ``master`` the one given to ``spark-submit`` (or Spark's default) is used.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
