@@ -57,42 +57,50 @@ def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet")
         raise
 
 
+SNAPSHOT_LOG = "_snapshots"
+
+
 def write_snapshot(df: DataFrame, folder: str, epoch: int, fmt: str = "parquet") -> str:
-    """Write a full table for ``epoch`` into a new folder ``epoch=<n>/run=<id>``."""
-    path = f"{folder}/epoch={epoch:012d}/run={uuid.uuid4().hex}"
+    """Write a full table for ``epoch`` into a new folder ``epoch=<n>/run=<id>``, then
+    record it in the folder's snapshot log (``_snapshots``, one row per snapshot).
+
+    The log row is written only after the data is committed, so a write that fails
+    part-way never becomes the current table.
+    """
+    run = uuid.uuid4().hex
+    path = f"{folder}/epoch={epoch:012d}/run={run}"
     df.write.format(fmt).save(path)
+    spark = df.sparkSession
+    entry = spark.createDataFrame([(int(epoch), run, path)], "epoch bigint, run string, path string")
+    entry.coalesce(1).write.mode("append").parquet(f"{folder}/{SNAPSHOT_LOG}")
     return path
 
 
-def _snapshot_ids(spark: SparkSession, folder: str, fmt: str) -> tuple[DataFrame, Row | None]:
+def _latest_entry(spark: SparkSession, folder: str) -> Row | None:
     try:
-        all_rows = spark.read.format(fmt).load(folder)
+        log = spark.read.parquet(f"{folder}/{SNAPSHOT_LOG}")
     except Exception as err:  # No snapshot has been written yet.
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None, None
+            return None
         raise
-    latest = all_rows.select("epoch", "run").distinct().agg(F.max(F.struct("epoch", "run")).alias("m")).first()
-    return all_rows, (latest["m"] if latest is not None else None)
+    return log.agg(F.max(F.struct("epoch", "run", "path")).alias("m")).first()["m"]
 
 
-def latest_snapshot_epoch(spark: SparkSession, folder: str, fmt: str = "parquet") -> int | None:
+def latest_snapshot_epoch(spark: SparkSession, folder: str) -> int | None:
     """The epoch of the newest snapshot under ``folder``, or None when there is none."""
-    _, latest = _snapshot_ids(spark, folder, fmt)
-    return None if latest is None else int(latest["epoch"])
+    entry = _latest_entry(spark, folder)
+    return None if entry is None else int(entry["epoch"])
 
 
 def read_latest_snapshot(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    """The newest complete snapshot written by :func:`write_snapshot`.
-
-    Snapshots of one epoch written by different runs (a replay after a restart)
-    are identical, so the last run folder of the last epoch is taken.
-    """
-    all_rows, m = _snapshot_ids(spark, folder, fmt)
-    if all_rows is None:
+    """The newest snapshot written by :func:`write_snapshot`, found through the
+    snapshot log (one small table), so reading stays cheap however many snapshots
+    the folder holds. Snapshots of one epoch written by different runs (a replay
+    after a restart) are identical; the last run's is taken."""
+    entry = _latest_entry(spark, folder)
+    if entry is None:
         raise FileNotFoundError(f"no snapshot under {folder}")
-    if m is None:
-        return all_rows.drop("epoch", "run").limit(0)
-    return all_rows.where((F.col("epoch") == m["epoch"]) & (F.col("run") == m["run"])).drop("epoch", "run")
+    return spark.read.format(fmt).load(entry["path"])
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
