@@ -48,15 +48,19 @@ def shared_dir(spark: SparkSession) -> str:
     When the session names none, as in a local run, a fresh folder is made and set
     as the checkpoint folder, so that ``checkpoint()`` and the jobs agree.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # A remote (Spark Connect) session has no context here.
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if not current:
         current = spark.conf.get(CHECKPOINT_DIR_CONF, None)
         if not current:
             current = tempfile.mkdtemp(prefix="txflow-")
             log.warning("%s is unset; using local folder %s", CHECKPOINT_DIR_CONF, current)
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
+        if sc is not None:
+            sc.setCheckpointDir(current)
+            current = sc.getCheckpointDir() or current
     return current.rstrip("/")
 
 
