@@ -23,6 +23,7 @@ CASES = {
     "message_key_frequencies": (S.message_key_frequencies, S.MESSAGE_KEY_FREQUENCIES_SQL),
     "custom_aggregate_total": (S.custom_aggregate_total, S.CUSTOM_AGGREGATE_TOTAL_SQL),
     "window_summary_rollup_daily": (S.window_summary_rollup_daily, S.WINDOW_SUMMARY_ROLLUP_DAILY_SQL),
+    "window_summary_rollup_monthly": (S.window_summary_rollup_monthly, S.WINDOW_SUMMARY_ROLLUP_MONTHLY_SQL),
     "summary_type_frequencies": (S.summary_type_frequencies, S.SUMMARY_TYPE_FREQUENCIES_SQL),
     "window_summary_upsert": (S.window_summary_upsert, S.WINDOW_SUMMARY_UPSERT_SQL),
     "merged_daily_rollup": (S.merged_daily_rollup, S.MERGED_DAILY_ROLLUP_SQL),

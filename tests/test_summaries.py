@@ -196,3 +196,35 @@ def test_upsert_broadcasts_only_under_the_bound(spark):
     large = upsert_summaries(stored, fresh, broadcast_limit=0)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in small
     assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
+
+
+def test_monthly_rollup_equals_rolling_days_up(spark, sf001):
+    """Merging is associative: days rolled up to months equal windows rolled up to months."""
+    from txflow.functions.times import month_start
+    from txflow.operators.countmaps import rollup_by
+
+    direct = S.window_summary_rollup_monthly(spark, sf001)
+    days = S.window_summary_rollup_daily(spark, sf001)
+    via_days = rollup_by(days, month_start(F.col("day_start")), "month_start")
+    norm = lambda df: sorted(
+        (str(r.month_start), str(r.account), json.dumps(r.bucket_counts, sort_keys=True), r.total_amount, r.windows)
+        for r in df.collect()
+    )
+    assert norm(direct) == norm(via_days)
+
+
+def test_month_start_is_calendar_and_zone_free(spark):
+    from txflow.functions.times import month_start
+
+    # Made-up instants at month edges.
+    df = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 1, 0, 0, tzinfo=dt.timezone.utc),), (dt.datetime(2026, 2, 28, 23, 59, 59, tzinfo=dt.timezone.utc),)],
+        "t timestamp",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [r.m for r in df.select(F.unix_seconds(month_start(F.col("t"))).alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [1772323200, 1769904000]  # 2026-03-01 and 2026-02-01, 00:00 UTC

@@ -61,3 +61,15 @@ def period_start(ts: Column, seconds: int) -> Column:
     micros = F.unix_micros(ts)
     step = F.lit(seconds * 1_000_000)
     return F.timestamp_micros(micros - F.pmod(micros, step))
+
+
+def month_start(ts: Column) -> Column:
+    """Midnight UTC of the first day of the calendar month that holds ``ts``.
+
+    The UTC date is computed from epoch seconds, truncated to its month as a date
+    (dates carry no zone) and turned back into a timestamp from epoch days, so the
+    result does not depend on the session time zone.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    first = F.trunc(day, "month")
+    return F.timestamp_seconds(F.unix_date(first).cast("bigint") * F.lit(86400))

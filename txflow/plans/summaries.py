@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from txflow.config import DAY_SECONDS, HOUR_SECONDS, SUMMARY_WINDOW_SECONDS, TAG_MARKER, UNKNOWN_TYPE
 from txflow.functions.tags import has_marker
 from txflow.functions.text import decode_utf8
-from txflow.functions.times import period_start
+from txflow.functions.times import month_start, period_start
 from txflow.operators import audit, countmaps, summaries
 from txflow.operators.parsing import parse_transactions, type_key, with_amount_readings
 from txflow.operators.udaf import run_aggregate
 from txflow.operators.upsert import upsert_summaries
 from txflow.operators.user_aggregates import BucketMap, LongTotal
-from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, distinct_values, messages
 from txflow.plans import job
+from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, distinct_values, messages
 from txflow.session import run_dir
 from txflow.sources.sinks import latest_snapshot_epoch, read_latest_snapshot, write_snapshot
 from txflow.sources.tables import read_table
@@ -134,6 +134,14 @@ def window_summary_rollup_daily(spark: SparkSession, tables_dir: str) -> DataFra
     return countmaps.rollup_summaries(stored_summaries(spark, tables_dir), DAY_SECONDS)
 
 
+@job
+def window_summary_rollup_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored 5-minute summaries rolled up per account and UTC calendar month, maps
+    added key by key; the same as rolling the daily rollups up by month."""
+    stored = stored_summaries(spark, tables_dir)
+    return countmaps.rollup_by(stored, month_start(F.col("window_start")), "month_start")
+
+
 @job
 def summary_type_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From stored summaries: per account, each type's count over all windows and buckets."""
@@ -282,10 +290,14 @@ SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 300000000) AS BIGINT) *
 FROM tx WHERE value IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
 
 # Stored summaries: both map levels exploded (NULL maps add nothing), summed and nested again.
-def _daily_rollup_sql(source: str) -> str:
+DAY_OF_WINDOW_SQL = "make_timestamp(CAST(floor(epoch_us(window_start) / 86400000000) AS BIGINT) * 86400000000)"
+MONTH_OF_WINDOW_SQL = "date_trunc('month', make_timestamp(epoch_us(window_start)))"
+
+
+def _daily_rollup_sql(source: str, period: str = DAY_OF_WINDOW_SQL, period_col: str = "day_start") -> str:
     return f"""
 WITH rows AS (
-  SELECT make_timestamp(CAST(floor(epoch_us(window_start) / 86400000000) AS BIGINT) * 86400000000) AS day_start,
+  SELECT {period} AS day_start,
          account, bucket_counts, total_amount
   FROM ({source})
 ), per_group AS (
@@ -309,13 +321,17 @@ WITH rows AS (
          map_from_entries(list(struct_pack(k := tx_type, v := inner_map) ORDER BY tx_type)) AS bucket_counts
   FROM inner_maps GROUP BY day_start, account
 )
-SELECT g.day_start, g.account, coalesce(o.bucket_counts, MAP {{}}::MAP(VARCHAR, MAP(VARCHAR, BIGINT))) AS bucket_counts,
+SELECT g.day_start AS {period_col}, g.account,
+       coalesce(o.bucket_counts, MAP {{}}::MAP(VARCHAR, MAP(VARCHAR, BIGINT))) AS bucket_counts,
        g.total_amount, g.windows
 FROM per_group g LEFT JOIN outer_maps o ON g.day_start = o.day_start AND g.account IS NOT DISTINCT FROM o.account
 """
 
 
 WINDOW_SUMMARY_ROLLUP_DAILY_SQL = _daily_rollup_sql("SELECT * FROM window_summaries")
+WINDOW_SUMMARY_ROLLUP_MONTHLY_SQL = _daily_rollup_sql(
+    "SELECT * FROM window_summaries", MONTH_OF_WINDOW_SQL, "month_start"
+)
 
 # Stored rows whose (window, account) the fresh summary does not hold, plus the fresh rows.
 WINDOW_SUMMARY_UPSERT_SQL = f"""
