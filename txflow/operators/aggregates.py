@@ -57,19 +57,14 @@ def product_parts(x: Column) -> list[Column]:
     ]
 
 
-def finish_product() -> Column:
-    """The product of the non-NULL values rounded to a double, independent of order.
-
-    NaN if a factor is NaN; 0 if a factor is 0; otherwise sign times
-    ``exp(sum of logs)``, which gives infinity beyond the double range and 0 on
-    underflow without overflowing part-way. Where the plain product is finite,
-    non-zero and agrees, it is used for its last-bit accuracy. 1.0 when empty.
-    """
+def _plain_product_ok() -> Column:
+    """True where the plain product stayed in range and agrees with the log-space
+    estimate, so it can be used for its last-bit accuracy."""
     sign = F.when(F.pmod(F.col("_negatives"), F.lit(2)) == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
     log_sum = F.col("_log_sum")
     estimate = sign * F.exp(log_sum)
     plain = F.col("_plain")
-    plain_ok = (
+    return (
         (F.abs(log_sum) < F.lit(LOG_MAX_DOUBLE - 1.0))
         & plain.isNotNull()
         & (plain != 0)
@@ -77,6 +72,20 @@ def finish_product() -> Column:
         & (F.abs(plain) != F.lit(float("inf")))
         & (F.abs(plain - estimate) <= F.abs(estimate) * F.lit(1e-9))
     )
+
+
+def finish_product() -> Column:
+    """The product of the non-NULL values rounded to a double, independent of order.
+
+    NaN if a factor is NaN; 0 if a factor is 0; otherwise sign times
+    ``exp(sum of logs)``, which gives infinity beyond the double range and 0 on
+    underflow without overflowing part-way. Where the plain product is finite,
+    non-zero and agrees, it is used for its last-bit accuracy. 1.0 when empty.
+    """
+    sign = F.when(F.pmod(F.col("_negatives"), F.lit(2)) == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
+    estimate = sign * F.exp(F.col("_log_sum"))
+    plain = F.col("_plain")
+    plain_ok = _plain_product_ok()
     return (
         F.when(F.col("_nans") > 0, F.lit(float("nan")))
         .when(F.col("_zeros") > 0, F.lit(0.0))
@@ -87,12 +96,16 @@ def finish_product() -> Column:
 
 
 def finish_geometric_mean() -> Column:
-    """n-th root of the product via the mean of logs, finite even when the product
-    overflows. NULL with no values; NaN if one is NaN or negative; 0.0 if one is 0."""
+    """n-th root of the product. Where the plain product stays in range it is the
+    root of that product (exact for a single value); otherwise the exponent of the
+    mean log, which stays finite when the product overflows. NULL with no values;
+    NaN if one is NaN or negative; 0.0 if one is 0."""
+    root = F.pow(F.col("_plain"), F.lit(1.0) / F.col("_n"))
     return (
         F.when(F.col("_n") == 0, F.lit(None).cast("double"))
         .when((F.col("_nans") > 0) | (F.col("_negatives") > 0), F.lit(float("nan")))
         .when(F.col("_zeros") > 0, F.lit(0.0))
+        .when(_plain_product_ok(), root)
         .otherwise(F.exp(F.col("_log_sum") / F.col("_n")))
     )
 

@@ -148,25 +148,55 @@ SELECT CAST(sum(salary) AS BIGINT) AS sum, count(salary) AS count, avg(salary) A
 FROM ({PAYROLL_SCHEMA_BINDING_SQL})
 """
 
+# The geometric mean: the n-th root of the plain product where it stays in range
+# and agrees with exp(sum of logs), else exp(mean of logs).
 GROUP_GEOMETRIC_MEAN_SQL = """
-SELECT group_id, count(x) AS x_count,
-       CASE WHEN count(x) = 0 THEN NULL
-            WHEN count(*) FILTER (WHERE isnan(x) OR x < 0) > 0 THEN 'NaN'::DOUBLE
-            WHEN count(*) FILTER (WHERE x = 0) > 0 THEN 0.0
-            ELSE exp(avg(ln(x))) END AS geo_mean,
-       CASE WHEN count(y) = 0 THEN 0.0 ELSE sum(y) END AS y_sum
-FROM measure_pairs GROUP BY group_id
+WITH parts AS (
+  SELECT group_id, count(x) AS n,
+         count(*) FILTER (WHERE isnan(x)) AS nans,
+         count(*) FILTER (WHERE x < 0) AS negatives,
+         count(*) FILTER (WHERE x = 0) AS zeros,
+         sum(ln(abs(x))) FILTER (WHERE x <> 0 AND NOT isnan(x)) AS log_sum,
+         product(x) FILTER (WHERE x <> 0 AND NOT isnan(x)) AS plain,
+         CASE WHEN count(*) FILTER (WHERE x < 0) % 2 = 1 THEN -1.0 ELSE 1.0 END AS sign,
+         CASE WHEN count(y) = 0 THEN 0.0 ELSE sum(y) END AS y_sum
+  FROM measure_pairs GROUP BY group_id
+)
+SELECT group_id, n AS x_count,
+       CASE WHEN n = 0 THEN NULL
+            WHEN nans > 0 OR negatives > 0 THEN 'NaN'::DOUBLE
+            WHEN zeros > 0 THEN 0.0
+            WHEN abs(log_sum) < 708.782712893384 AND plain IS NOT NULL AND plain <> 0 AND isfinite(plain)
+                 AND abs(plain - sign * exp(log_sum)) <= abs(sign * exp(log_sum)) * 1e-9
+                 THEN pow(plain, 1.0 / n)
+            ELSE exp(log_sum / n) END AS geo_mean,
+       y_sum
+FROM parts
 """
 
+# The product: NaN, then 0, then 1.0 for no values; otherwise the plain product
+# where it stays in range and agrees with sign * exp(sum of logs), else the latter.
 GROUP_PRODUCT_SUM_SQL = """
-SELECT group_id, count(*) AS row_count,
-       CASE WHEN count(*) FILTER (WHERE isnan(x)) > 0 THEN 'NaN'::DOUBLE
-            WHEN count(*) FILTER (WHERE x = 0) > 0 THEN 0.0
-            WHEN count(x) = 0 THEN 1.0
-            ELSE (CASE WHEN count(*) FILTER (WHERE x < 0) % 2 = 1 THEN -1.0 ELSE 1.0 END)
-                 * exp(sum(ln(abs(x)))) END AS x_product,
-       CASE WHEN count(y) = 0 THEN 0.0 ELSE sum(y) END AS y_sum
-FROM measure_pairs GROUP BY group_id
+WITH parts AS (
+  SELECT group_id, count(*) AS row_count,
+         count(*) FILTER (WHERE isnan(x)) AS nans,
+         count(*) FILTER (WHERE x = 0) AS zeros,
+         count(x) AS n,
+         CASE WHEN count(*) FILTER (WHERE x < 0) % 2 = 1 THEN -1.0 ELSE 1.0 END AS sign,
+         sum(ln(abs(x))) FILTER (WHERE x <> 0 AND NOT isnan(x)) AS log_sum,
+         product(x) FILTER (WHERE x <> 0 AND NOT isnan(x)) AS plain,
+         CASE WHEN count(y) = 0 THEN 0.0 ELSE sum(y) END AS y_sum
+  FROM measure_pairs GROUP BY group_id
+)
+SELECT group_id, row_count,
+       CASE WHEN nans > 0 THEN 'NaN'::DOUBLE
+            WHEN zeros > 0 THEN 0.0
+            WHEN n = 0 THEN 1.0
+            WHEN abs(log_sum) < 708.782712893384 AND plain IS NOT NULL AND plain <> 0 AND isfinite(plain)
+                 AND abs(plain - sign * exp(log_sum)) <= abs(sign * exp(log_sum)) * 1e-9 THEN plain
+            ELSE sign * exp(log_sum) END AS x_product,
+       y_sum
+FROM parts
 """
 
 FLATTEN_NESTED_RECORDS_SQL = """
