@@ -1,6 +1,5 @@
 """Salary scanning and binding, struct flattening, record binding, record maps."""
 
-import json
 
 from pyspark.sql import functions as F
 

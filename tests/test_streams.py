@@ -1,7 +1,6 @@
 """Streams: results equal the batch jobs, survive stop and restart, honour the
 watermark where asked, and the republish loop comes to rest."""
 
-import datetime as dt
 import json
 import os
 import tempfile
