@@ -20,6 +20,7 @@ CASES = {
     "republish_with_checkpoint": (T.republish_with_checkpoint, T.TAG_AND_REPUBLISH_SQL),
     "tagged_message_watch": (T.tagged_message_watch, T.TAGGED_MESSAGE_WATCH_SQL),
     "foreach_writer_delivery": (T.foreach_writer_delivery, T.FOREACH_WRITER_DELIVERY_SQL),
+    "console_sink": (T.console_sink, T.CONSOLE_SINK_SQL),
 }
 
 

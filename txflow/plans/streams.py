@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txflow.functions.text import decode_utf8
 from txflow.plans import job
 from txflow.plans.messages import PARSE_TRANSACTIONS_SQL, TRANSACTION_LINE_VALIDATION_SQL
 from txflow.session import run_dir
@@ -167,15 +168,14 @@ def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print each micro-batch of the tagged-message stream in full; returns the rows
     printed."""
     work = run_dir(spark, "console_sink")
-    tagged = republish.tagged_messages(message_stream(spark, tables_dir)).select(
-        "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
-    )
-    q = republish.start_console(tagged, f"{work}/checkpoint", AVAILABLE_NOW)
+
+    def as_text(messages: DataFrame) -> DataFrame:
+        tagged = republish.tagged_messages(messages)
+        return tagged.select("topic", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
+
+    q = republish.start_console(as_text(message_stream(spark, tables_dir)), f"{work}/checkpoint", AVAILABLE_NOW)
     await_all([q])
-    batch = spark.read.schema(TOPIC_SCHEMA).parquet(f"{tables_dir}/{TX_FILE}")
-    return republish.tagged_messages(batch).select(
-        "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
-    )
+    return as_text(spark.read.schema(TOPIC_SCHEMA).parquet(f"{tables_dir}/{TX_FILE}"))
 
 
 # DuckDB SQL stating what the stream jobs leave behind once all input is processed.
@@ -217,3 +217,10 @@ def windowed_summary_cells_update(spark: SparkSession, tables_dir: str) -> DataF
     q = summaries.start_cell_update_stream(message_stream(spark, tables_dir), f"{work}/cells", f"{work}/checkpoint", AVAILABLE_NOW)
     await_all([q])
     return summaries.latest_cells(spark, f"{work}/cells")
+
+CONSOLE_SINK_SQL = """
+SELECT topic,
+       coalesce(try(decode(key)), regexp_replace(CAST(key AS VARCHAR), '\\\\x[89A-Fa-f][0-9A-Fa-f]', '�', 'g')) AS key,
+       decode(value) AS value
+FROM tx_messages WHERE value IS NOT NULL AND starts_with(CAST(value AS VARCHAR), 'updatedo')
+"""
