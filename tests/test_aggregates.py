@@ -132,3 +132,14 @@ def test_typed_aggregate_equals_sum_count(spark, sf001):
     typed = {r.name: (r.average_salary["sum"], r.average_salary["count"]) for r in R.salary_typed_aggregate(spark, sf001).collect()}
     plain = {r.name: (r["sum"], r["count"]) for r in R.salary_sum_count(spark, sf001).collect()}
     assert typed == plain
+
+
+def test_small_groups_from_a_range(spark):
+    # Made-up range: x = id, y = id + 1 for id in 1..19, grouped by id % 3.
+    df = spark.range(1, 20).selectExpr("id % 3 AS group_id", "CAST(id AS DOUBLE) AS x", "CAST(id + 1 AS DOUBLE) AS y")
+    got = {r.group_id: r for r in geometric_mean(df, ["group_id"], "x", "y").collect()}
+    counts = {r.group_id: r.row_count for r in product_sum(df, ["group_id"], "x", "y").collect()}
+    assert counts == {0: 6, 1: 7, 2: 6}
+    assert got[0].geo_mean == pytest.approx(8.981385, rel=1e-6) and got[0].y_sum == 69
+    assert got[1].geo_mean == pytest.approx(7.301717, rel=1e-6) and got[1].y_sum == 77
+    assert got[2].geo_mean == pytest.approx(7.706253, rel=1e-6) and got[2].y_sum == 63
