@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import message_rows
+from txflow.plans import messages as M
 from txflow.plans import summaries as S
 from txflow.sources.sinks import read_latest_snapshot
 from txflow.sources.topics import TOPIC_SCHEMA, read_message_stream
@@ -231,3 +232,20 @@ def test_user_aggregate_on_stream_equals_builtin_total(spark, sf0001, parts):
     got = {(r.window_start, r.account): r.user_total for r in latest_per_key(updates, ["window_start", "account"], "batch_id").collect()}
     want = {(r.window_start, r.account): r.total_amount for r in S.windowed_tx_summary(spark, sf0001).collect()}
     assert got == want
+
+
+def test_append_mode_emits_exactly_the_closed_windows(spark, sf0001):
+    """In one batch nothing is late; the windows emitted are those that end by the
+    final watermark (latest event time minus 10 minutes), with batch contents."""
+    from pyspark.sql import functions as F
+
+    from txflow.plans import streams as plans
+
+    got = summary_set(plans.windowed_tx_summary_watermarked(spark, sf0001))
+    parsed = M.parse_transactions_job(spark, sf0001)
+    latest = parsed.agg(F.max("event_time")).first()[0]
+    closed = S.windowed_tx_summary(spark, sf0001).where(
+        (F.unix_seconds("window_start") + 300) <= F.lit(int(latest.timestamp()) - 600)
+    )
+    assert got == summary_set(closed)
+    assert len(got) > 0

@@ -21,6 +21,7 @@ CASES = {
     "tagged_message_watch": (T.tagged_message_watch, T.TAGGED_MESSAGE_WATCH_SQL),
     "foreach_writer_delivery": (T.foreach_writer_delivery, T.FOREACH_WRITER_DELIVERY_SQL),
     "console_sink": (T.console_sink, T.CONSOLE_SINK_SQL),
+    "windowed_tx_summary_watermarked": (T.windowed_tx_summary_watermarked, T.WINDOWED_TX_SUMMARY_WATERMARKED_SQL),
 }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txflow.functions.text import decode_utf8
 from txflow.plans import job
 from txflow.plans.messages import PARSE_TRANSACTIONS_SQL, TRANSACTION_LINE_VALIDATION_SQL
+from txflow.plans.summaries import WINDOWED_TX_SUMMARY_SQL
 from txflow.session import run_dir
 from txflow.sources.sinks import read_latest_snapshot
 from txflow.sources.topics import TOPIC_SCHEMA, distinct_messages, read_message_stream
@@ -224,3 +225,14 @@ SELECT topic,
        decode(value) AS value
 FROM tx_messages WHERE value IS NOT NULL AND starts_with(CAST(value AS VARCHAR), 'updatedo')
 """
+
+# Read as one batch, nothing is late; append mode emits the windows that end by
+# the final watermark (latest event time minus 10 minutes).
+WINDOWED_TX_SUMMARY_WATERMARKED_SQL = f"""
+WITH summary AS ({WINDOWED_TX_SUMMARY_SQL}),
+latest AS (
+  SELECT max(event_time) AS t FROM ({PARSE_TRANSACTIONS_SQL}) WHERE event_time IS NOT NULL
+)
+SELECT s.* FROM summary s, latest
+WHERE epoch_us(s.window_start) + 300000000 <= epoch_us(latest.t) - 600000000
+"""
