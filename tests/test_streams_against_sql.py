@@ -22,6 +22,7 @@ CASES = {
     "foreach_writer_delivery": (T.foreach_writer_delivery, T.FOREACH_WRITER_DELIVERY_SQL),
     "console_sink": (T.console_sink, T.CONSOLE_SINK_SQL),
     "windowed_tx_summary_watermarked": (T.windowed_tx_summary_watermarked, T.WINDOWED_TX_SUMMARY_WATERMARKED_SQL),
+    "windowed_summary_cells_update": (T.windowed_summary_cells_update, T.WINDOWED_SUMMARY_CELLS_UPDATE_SQL),
 }
 
 

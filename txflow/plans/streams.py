@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txflow.functions.text import decode_utf8
 from txflow.plans import job
-from txflow.plans.messages import PARSE_TRANSACTIONS_SQL, TRANSACTION_LINE_VALIDATION_SQL
+from txflow.plans.messages import PARSE_TRANSACTIONS_SQL, PARSED_MESSAGES_SQL, TRANSACTION_LINE_VALIDATION_SQL
 from txflow.plans.summaries import WINDOWED_TX_SUMMARY_SQL
 from txflow.session import run_dir
 from txflow.sources.sinks import read_latest_snapshot
@@ -236,3 +236,9 @@ latest AS (
 SELECT s.* FROM summary s, latest
 WHERE epoch_us(s.window_start) + 300000000 <= epoch_us(latest.t) - 600000000
 """
+
+# Read as one batch, update mode emits every cell once with its full count.
+WINDOWED_SUMMARY_CELLS_UPDATE_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 300000000) AS BIGINT) * 300000000) AS window_start,
+       account, type_key AS tx_type, bucket, count(*) AS tx_count, CAST(sum(coalesce(amount_long, 0)) AS BIGINT) AS amount_total
+FROM tx WHERE value IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
