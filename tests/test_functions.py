@@ -39,11 +39,10 @@ def test_event_time_accepts_only_exact_layout(spark):
         "01-05-2019 10:00:00",
         None,
     ]
+    # The session runs in UTC, so collected times show the UTC wall clock.
     got = [r.t for r in one_column(spark, texts).select(parse_event_time(F.col("s")).alias("t")).collect()]
-    utc = dt.timezone.utc
     want = [dt.datetime(2019, 1, 5, 10), None, None, None, dt.datetime(2024, 2, 29, 23, 59, 59)] + [None] * 7
     assert [g.replace(tzinfo=None) if g else None for g in got] == want
-    assert utc  # times are read as UTC wall clock
 
 
 def test_event_time_round_trip_ignores_session_zone(spark):
