@@ -40,11 +40,12 @@ def read_file_topic(spark: SparkSession, folder: str, topic: str, fmt: str = "pa
 
 
 def write_split(df: DataFrame, flag: str, folder: str, fmt: str = "parquet") -> tuple[str, str]:
-    """Write rows where ``flag`` is true to ``<folder>/table`` and the others to
-    ``<folder>/quarantine`` in one pass (a partitioned write), and return both paths."""
+    """Write rows where ``flag`` is true to ``<folder>/status=table`` and the others
+    to ``<folder>/status=quarantine`` in one pass (a write partitioned by a
+    ``status`` column), and return both paths."""
     status = F.when(F.col(flag), F.lit("table")).otherwise(F.lit("quarantine"))
-    df.withColumn("_status", status).write.format(fmt).partitionBy("_status").mode("append").save(folder)
-    return f"{folder}/_status=table", f"{folder}/_status=quarantine"
+    df.withColumn("status", status).write.format(fmt).partitionBy("status").mode("append").save(folder)
+    return f"{folder}/status=table", f"{folder}/status=quarantine"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
