@@ -17,6 +17,8 @@ document would lie on every boundary. Single shingles serve as pivots instead.
    its centre, against all that are not yet connected to them. Pairs whose distances to the
    centre differ by more than ``1 - s`` fall to the triangle inequality.
 
+Pairs that met by a chance shingle fall out by their profiles, 64 counters each, before any set is moved.
+
 Every pair at or above the threshold is either compared or already connected, so
 components are exact. All comparisons are exact set intersections.
 """
@@ -39,6 +41,8 @@ from txflow.session import shared_dir, ship_by_value
 COUNT_SLOTS = 1 << 18
 FILTER_BITS = 1 << 24
 CHUNK = 1 << 14
+# Counters of a set's profile: how many of its shingles hash to each.
+PROFILE = 64
 
 
 @dataclass(frozen=True)
@@ -94,14 +98,14 @@ def set_id(grams: np.ndarray) -> int:
 
 def document_sets(docs: DataFrame, doc_id: str, text: str, sim: Similarity, levels) -> DataFrame:
     """Per document: ``doc_id``, the id of its shingle set (``node``, NULL when empty), its
-    size ``n``, and the pivots whose regions it lies in. Copies of a set already
-    seen by the task carry no pivots again."""
+    size ``n``, its ``profile``, and the pivots whose regions it lies in. Copies of a set already
+    seen by the task carry neither again."""
 
     def place(batches):
         level = levels.value
         seen: set[int] = set()
         for batch in batches:
-            ids, nodes, sizes, pivots = batch.column(0), [], [], []
+            ids, nodes, sizes, pivots, profiles = batch.column(0), [], [], [], []
             for _, grams in shingle_sets(batch.column(1), sim.words):
                 n = len(grams)
                 node = set_id(grams) if n else None
@@ -109,21 +113,23 @@ def document_sets(docs: DataFrame, doc_id: str, text: str, sim: Similarity, leve
                 sizes.append(n)
                 if not n or node in seen:
                     pivots.append(np.zeros(0, np.int64))
+                    profiles.append(None)
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(node)
                 keys = (level[(grams % np.uint64(COUNT_SLOTS)).astype(np.int64)] << np.uint64(56)) | (grams >> np.uint64(8))
+                profiles.append(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=PROFILE))
                 p = sim.window(n)
                 pivots.append(np.sort(np.partition(keys, p - 1)[:p]).astype(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in pivots])]).astype(np.int32)
             flat = np.concatenate([*pivots, np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays(
-                [ids.cast(pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, pa.int64()))],
-                names=["doc_id", "node", "n", "pivots"],
+                [ids.cast(pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(profiles, pa.list_(pa.int32())), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, pa.int64()))],
+                names=["doc_id", "node", "n", "profile", "pivots"],
             )
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(place, "doc_id long, node long, n long, pivots array<long>")
+    return rows.mapInArrow(place, "doc_id long, node long, n long, profile array<int>, pivots array<long>")
 
 
 def region_members(sets: DataFrame) -> DataFrame:
@@ -167,31 +173,41 @@ def may_link(a: str, b: str, sim: Similarity) -> F.Column:
     return F.least(*left) * (sim.num + sim.den) >= (n[0] + n[1]) * sim.num
 
 
-def compare(docs: DataFrame, text: str, pairs: DataFrame, sim: Similarity) -> DataFrame:
+def alike(pairs: DataFrame, nodes: DataFrame, sim: Similarity) -> DataFrame:
+    """The pairs ``a``, ``b`` whose profiles allow the threshold, with one document of each set (``a_doc``,
+    ``b_doc``). The smaller counters of two profiles add up to no less than the intersection, so
+    no link is lost, while sets that share a pivot by chance fall out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.coalesce("low", F.lit(0)).alias(f"{side}_doc"), F.col("profile").alias(f"{side}_profile")), side)
+    add = lambda x: F.aggregate(x, F.lit(0), lambda s, c: s + c)
+    both = add(F.zip_with("a_profile", "b_profile", lambda x, y: F.least(x, y)))
+    total = add(F.col("a_profile")) + add(F.col("b_profile"))
+    return pairs.where(both.cast("long") * (sim.num + sim.den) >= total.cast("long") * sim.num).select("a", "b", "a_doc", "b_doc").checkpoint()
+
+
+def compare(docs: DataFrame, doc_id: str, text: str, pairs: DataFrame, sim: Similarity) -> DataFrame:
     """Exact ``inter`` and ``total`` (sum of the sizes) of the sets ``a`` and ``b`` of each pair.
 
-    Only sets that occur in a pair leave their task: they are picked by a filter of
-    fixed size, whose false positives the join removes.
+    Only sets that occur in a pair leave their task, each from one of its documents: they are picked by a
+    filter of fixed size, whose false positives the join removes.
     """
     spark = docs.sparkSession
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    slot = F.pmod("node", F.lit(FILTER_BITS))
-    words = nodes.select(F.shiftright(slot, 6).alias("w"), F.expr(f"shiftleft(1L, CAST(pmod(node, {FILTER_BITS}) & 63 AS INT))").alias("bit"))
+    used = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("a_doc").alias("doc")), F.struct(F.col("b").alias("node"), F.col("b_doc").alias("doc")))).alias("s"))
+    slot = F.pmod(F.col("s.node").bitwiseXOR(F.col("s.doc")), F.lit(FILTER_BITS)).cast("int")
+    words = used.select(F.shiftright(slot, 6).alias("w"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63)).alias("bit"))
     bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     for row in words.groupBy("w").agg(F.bit_or("bit").alias("bits")).toLocalIterator():
         bits[row["w"]] = row["bits"]
-    wanted = spark.sparkContext.broadcast(np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool))
+    wanted = spark.sparkContext.broadcast(bits)
 
     def pick(batches):
-        seen: set[int] = set()
+        chosen = np.unpackbits(wanted.value.view(np.uint8), bitorder="little").astype(bool)
         for batch in batches:
-            nodes, sets, held = [], [], 0
-            for _, grams in shingle_sets(batch.column(0), sim.words):
+            ids, nodes, sets, held = batch.column(0).to_pylist(), [], [], 0
+            for i, grams in shingle_sets(batch.column(1), sim.words):
                 node = set_id(grams) if len(grams) else None
-                if node is None or node in seen or not wanted.value[node % FILTER_BITS]:
+                if node is None or not chosen[(node ^ (ids[i] or 0)) % FILTER_BITS]:
                     continue
-                if len(seen) < 1_000_000:
-                    seen.add(node)
                 nodes.append(node)
                 sets.append(grams.astype(np.int64))
                 held += len(grams)
@@ -200,12 +216,11 @@ def compare(docs: DataFrame, text: str, pairs: DataFrame, sim: Similarity) -> Da
                     nodes, sets, held = [], [], 0
             yield _set_batch(nodes, sets)
 
-    sets = docs.select(text).mapInArrow(pick, "node long, grams array<long>")
-    used = nodes.distinct()
-    sets = stored(sets.join(used, "node", "left_semi"), "compared_sets").dropDuplicates(["node"])
-    left = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
+    sets = stored(docs.select(F.col(doc_id).cast("long"), text).mapInArrow(pick, "node long, grams array<long>"), "compared_sets")
+    left = pairs.select("a", "b").join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
     both = left.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
-    return both.select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("inter"), (F.size("x") + F.size("y")).cast("long").alias("total"))
+    sizes = both.select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("inter"), (F.size("x") + F.size("y")).cast("long").alias("total"))
+    return sizes.distinct()  # A row that the table repeats sends its set again.
 
 
 def _set_batch(nodes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -228,11 +243,13 @@ def jaccard_components(docs: DataFrame, sim: Similarity = Similarity(), doc_id:
     shared_dir(spark)
     levels = spark.sparkContext.broadcast(order_levels(shingle_counts(docs, text, sim.words)))
     sets = stored(document_sets(docs, doc_id, text, sim, levels), "shingle_sets")
+    nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("low"), F.max_by("profile", F.size("profile")).alias("profile"))
+    nodes = stored(nodes, "shingle_set_nodes")
     members = stored(region_members(sets), "shingle_regions")
 
     near = lambda df: df.where(F.col("inter") * (sim.num + sim.den) >= F.col("total") * sim.num)
-    star = members.where(may_link("place", "centre_place", sim)).select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
-    star = compare(docs, text, star, sim).checkpoint()
+    star = members.where(may_link("place", "centre_place", sim)).select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    star = compare(docs, doc_id, text, alike(star, nodes, sim), sim).checkpoint()
     first = connected_components(near(star).select("a", "b"))
 
     group = lambda df, node, name: df.join(first.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left").withColumn(name, F.coalesce(name, node))
@@ -249,13 +266,11 @@ def jaccard_components(docs: DataFrame, sim: Similarity = Similarity(), doc_id:
         .where(F.coalesce(F.abs(F.col("away") - F.col("b_away")) <= reach, F.lit(True)))
         .select(F.col("node").alias("a"), "b")
         .distinct()
-        .checkpoint()
     )
-    links = near(star).select("a", "b").unionByName(near(compare(docs, text, again, sim)).select("a", "b"))
+    links = near(star).select("a", "b").unionByName(near(compare(docs, doc_id, text, alike(again, nodes, sim), sim)).select("a", "b"))
     groups = connected_components(links)
 
-    nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("low"))
-    nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    nodes = nodes.select("node", "low").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = nodes.groupBy("component").agg(F.min("low").alias("component_id"))
     named = nodes.join(lowest, "component").select("node", "component_id")
     out = sets.select("doc_id", "node", F.col("n").alias("n_shingles")).join(named, "node", "left")
