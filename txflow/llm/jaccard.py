@@ -132,9 +132,10 @@ def document_sets(docs: DataFrame, doc_id: str, text: str, sim: Similarity, leve
     return rows.mapInArrow(place, "doc_id long, node long, n long, profile array<int>, pivots array<long>")
 
 
-def region_members(sets: DataFrame) -> DataFrame:
+def region_members(sets: DataFrame, sim: Similarity) -> DataFrame:
     """Every region with two or more different sets: one row for each set but the centre,
-    with the centre beside it. Regions are read as a sorted stream, so none is held.
+    with the centre beside it. Regions are read as a sorted stream, so none is held. Most regions hold a
+    ``single`` pair that met by chance; such a pair is dropped here if its places rule out a link.
 
     ``place`` packs a set's size and the pivot's position among its own.
     """
@@ -142,7 +143,8 @@ def region_members(sets: DataFrame) -> DataFrame:
     rows = rows.select("pivot", "node", (F.shiftleft("n", 32) + F.col("pos")).alias("place"))
 
     def stream(batches):
-        last = None  # pivot, node, centre and the centre's place at the end of the last batch
+        last = None  # Pivot, node, centre and the centre's place at the end of the last batch.
+        held = np.zeros((0, 5), dtype=np.int64)  # The last region's only row so far; more may follow.
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -158,11 +160,41 @@ def region_members(sets: DataFrame) -> DataFrame:
             centre, centre_place = node[at], place[at]
             if at[0] < 0:
                 centre[at < 0], centre_place[at < 0] = last[2], last[3]
-            last = (pivot[-1], node[-1], centre[-1], centre_place[-1])
+            more = last is not None and last[4] == pivot[0]  # The first region has had rows before.
             keep = ~again & (node != centre)
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep], pa.int64()) for x in (pivot, node, place, centre, centre_place)], names=["pivot", "node", "place", "centre", "centre_place"])
-
-    return rows.repartition("pivot").sortWithinPartitions("pivot", "node").mapInArrow(stream, "pivot long, node long, place long, centre long, centre_place long")
+            rows = np.concatenate([held, np.column_stack([pivot, node, place, centre, centre_place])[keep]])
+            last = (pivot[-1], node[-1], centre[-1], centre_place[-1], rows[-1, 0] if len(rows) else last and last[4])
+            single = np.ones(len(rows), dtype=bool)
+            single[1:] &= rows[1:, 0] != rows[:-1, 0]
+            single[:-1] &= rows[1:, 0] != rows[:-1, 0]
+            if more and not len(held) and len(rows) and rows[0, 0] == pivot[0]:
+                single[0] = False
+            wait = len(rows) > 0 and single[-1]
+            held = rows[-1:] if wait else rows[:0]
+            yield packed(rows[:-1] if wait else rows, single[:-1] if wait else single)
+        yield packed(held, np.ones(len(held), dtype=bool))
+
+    def packed(rows, single):
+        n, pos = rows[:, [2, 4]] >> 32, rows[:, [2, 4]] & 0xFFFFFFFF
+        fits = (n - pos).min(axis=1) * (sim.num + sim.den) >= n.sum(axis=1) * sim.num
+        keep = ~single | fits
+        return pa.RecordBatch.from_arrays([*[pa.array(rows[keep, i]) for i in range(5)], pa.array(single[keep])], names=["pivot", "node", "place", "centre", "centre_place", "single"])
+
+    wanted = "pivot long, node long, place long, centre long, centre_place long, single boolean"
+    return rows.repartition("pivot").sortWithinPartitions("pivot", "node").mapInArrow(stream, wanted)
+
+
+def central(members: DataFrame) -> DataFrame:
+    """Give every region the centre that shares most pivots with most others: the copy with
+    the fewest changes, to which the other copies of a group are closest."""
+    own = members.select("pivot", F.col("centre").alias("node"), F.col("centre_place").alias("place")).distinct()
+    rows = members.select("pivot", "node", "place").unionByName(own)
+    sizes = rows.groupBy("pivot").agg(F.count("*").alias("size"))
+    sized = rows.join(sizes, "pivot")
+    shared = sized.groupBy("node").agg(F.sum("size").alias("shared"))
+    best = sized.join(shared, "node").groupBy("pivot").agg(F.max(F.struct("shared", "node", "place")).alias("best"))
+    placed = rows.join(best, "pivot").select("pivot", "node", "place", F.col("best.node").alias("centre"), F.col("best.place").alias("centre_place"))
+    return placed.where("node <> centre")
 
 
 def may_link(a: str, b: str, sim: Similarity) -> F.Column:
@@ -245,16 +277,19 @@ def jaccard_components(docs: DataFrame, sim: Similarity = Similarity(), doc_id:
     sets = stored(document_sets(docs, doc_id, text, sim, levels), "shingle_sets")
     nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("low"), F.max_by("profile", F.size("profile")).alias("profile"))
     nodes = stored(nodes, "shingle_set_nodes")
-    members = stored(region_members(sets), "shingle_regions")
+    regions = stored(region_members(sets, sim), "shingle_regions")
+    members = stored(central(regions.where("NOT single")), "centred_regions")
 
     near = lambda df: df.where(F.col("inter") * (sim.num + sim.den) >= F.col("total") * sim.num)
-    star = members.where(may_link("place", "centre_place", sim)).select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    star = members.where(may_link("place", "centre_place", sim)).select("node", "centre").unionByName(regions.where("single").select("node", "centre"))
+    star = star.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
     star = compare(docs, doc_id, text, alike(star, nodes, sim), sim).checkpoint()
     first = connected_components(near(star).select("a", "b"))
 
     group = lambda df, node, name: df.join(first.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left").withColumn(name, F.coalesce(name, node))
     away = F.lit(1.0) - F.col("inter") / (F.col("total") - F.col("inter"))
     known = star.select(F.col("a").alias("node"), F.col("b").alias("centre"), away.alias("away"))
+    known = known.unionByName(known.select(F.col("centre").alias("node"), F.col("node").alias("centre"), "away"))
     placed = group(group(members, "node", "own"), "centre", "main").join(known, ["node", "centre"], "left")
     rest = placed.where("own <> main").select("pivot", F.col("node").alias("b"), F.col("place").alias("b_place"), F.col("own").alias("b_own"), F.col("away").alias("b_away"))
     reach = 1.0 - sim.num / sim.den + 1e-9
