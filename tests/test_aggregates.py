@@ -143,3 +143,22 @@ def test_small_groups_from_a_range(spark):
     assert got[0].geo_mean == pytest.approx(8.981385, rel=1e-6) and got[0].y_sum == 69
     assert got[1].geo_mean == pytest.approx(7.301717, rel=1e-6) and got[1].y_sum == 77
     assert got[2].geo_mean == pytest.approx(7.706253, rel=1e-6) and got[2].y_sum == 63
+
+
+def test_user_aggregates_and_record_maps_are_exact(spark):
+    """Amounts beyond 2**53 beside a NULL, and windows an hour apart when clocks go back."""
+    from txflow.operators.mapping import map_records
+    from txflow.operators.udaf import run_aggregate
+    from txflow.operators.user_aggregates import LongTotal
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("""SELECT timestamp_seconds(t) AS w, a FROM VALUES
+            (1572759000, 9007199254740993L), (1572759000, NULL), (1572762600, 9223372036854775807L) AS x(t, a)""")
+        out = run_aggregate(df, ["w"], ["a"], LongTotal("a"), "total").selectExpr("unix_seconds(w)", "total")
+        assert sorted(tuple(r) for r in out.collect()) == [(1572759000, 9007199254740993), (1572762600, 9223372036854775807)]
+        assert run_aggregate(df.where("a < 0"), [], ["a"], LongTotal("a"), "total").collect()[0][0] == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    same = map_records(df.select("a"), lambda r: {"b": r["a"]}, "b bigint")
+    assert {r["b"] for r in same.collect()} == {9007199254740993, None, 9223372036854775807}

@@ -111,3 +111,11 @@ def test_validation_reasons(spark, sf001):
     assert reasons <= {None, "null_value", "too_few_fields", "bad_time", "bad_amount", "too_many_fields"}
     assert checked.where(F.col("valid") != F.col("reason").isNull()).count() == 0
     assert checked.count() == M.topic_tail(spark, sf001).count()
+
+
+def test_repeated_other_keys_do_not_spoil_a_line(spark):
+    from txflow.sources.payroll import scan_json_lines
+
+    lines = ['{"name":"a","salary":1,"note":"x","note":"y"}', '{"name":"b","salary":2} {"x":1}', "{'name':'c'}"]
+    rows = scan_json_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [tuple(r) for r in rows] == [("a", 1, None), (None, None, lines[1]), (None, None, lines[2])]

@@ -3,6 +3,7 @@ watermark where asked, and the republish loop comes to rest."""
 
 import json
 import os
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from txflow.plans import summaries as S
 from txflow.sources.sinks import read_latest_snapshot
 from txflow.sources.topics import TOPIC_SCHEMA, read_message_stream
 from txflow.streaming import ingest, republish, summaries
-from txflow.streaming.runner import await_all
+from txflow.streaming.runner import await_all, stop_after_first_batch
 from txflow.streaming.sinks import JsonLinesSink
 
 ONCE = {"availableNow": True}
@@ -49,9 +50,11 @@ def parts(sf0001):
 
 def test_summary_stream_with_restart_equals_batch(spark, sf0001, parts):
     work = tempfile.mkdtemp(prefix="txflow-out-")
-    # First run stops after one file; the restart resumes from the checkpoint.
-    q = summaries.start_summary_stream(stream(spark, parts), f"{work}/s", f"{work}/c", {"once": True})
-    await_all([q])
+    # The first run stops after one file with three left; the restart resumes from the checkpoint.
+    q = summaries.start_summary_stream(stream(spark, parts), f"{work}/s", f"{work}/c", {"processingTime": "2 seconds"})
+    stop_after_first_batch(q)
+    early = read_latest_snapshot(spark, f"{work}/s")
+    assert 0 < early.count() < S.windowed_tx_summary(spark, sf0001).count()
     q = summaries.start_summary_stream(stream(spark, parts), f"{work}/s", f"{work}/c", ONCE)
     await_all([q])
     got = read_latest_snapshot(spark, f"{work}/s")
@@ -76,9 +79,13 @@ def test_redelivered_files_count_once(spark, sf0001, parts):
 
 def test_archive_and_ingest_exactly_once(spark, sf0001, parts):
     work = tempfile.mkdtemp(prefix="txflow-out-")
-    for trigger in ({"once": True}, ONCE):
-        q = ingest.start_archive(stream(spark, parts), f"{work}/a", f"{work}/ca", trigger)
-        qi = ingest.start_ingest(stream(spark, parts), f"{work}/landed", f"{work}/ci", trigger)
+    folder = tempfile.mkdtemp(prefix="txflow-arriving-")
+    for arrived in (2, 4):  # The other files arrive between the runs.
+        for name in sorted(os.listdir(parts))[:arrived]:
+            if not os.path.exists(f"{folder}/{name}"):
+                shutil.copy(f"{parts}/{name}", f"{folder}/{name}")
+        q = ingest.start_archive(stream(spark, folder), f"{work}/a", f"{work}/ca", ONCE)
+        qi = ingest.start_ingest(stream(spark, folder), f"{work}/landed", f"{work}/ci", ONCE)
         await_all([q, qi])
     archived = spark.read.schema(TOPIC_SCHEMA).parquet(f"{work}/a")
     source = spark.read.schema(TOPIC_SCHEMA).parquet(f"{sf0001}/tx_messages.parquet")
@@ -249,3 +256,23 @@ def test_append_mode_emits_exactly_the_closed_windows(spark, sf0001):
     )
     assert got == summary_set(closed)
     assert len(got) > 0
+
+
+def test_a_failing_query_is_seen_while_another_runs(spark, parts):
+    def fail(batch, epoch):
+        raise ValueError("made to fail")
+
+    work, trigger = tempfile.mkdtemp(prefix="txflow-out-"), {"processingTime": "1 second"}
+    good = ingest.start_archive(stream(spark, parts), f"{work}/a", f"{work}/ca", trigger)
+    bad = stream(spark, parts).writeStream.option("checkpointLocation", f"{work}/cb").foreachBatch(fail).trigger(**trigger).start()
+    with pytest.raises(Exception, match="made to fail"):
+        await_all([good, bad], timeout=60)
+    assert not good.isActive
+
+
+def test_console_prints_every_row_it_returns(spark, sf0001, capsys):
+    from txflow.plans import streams as plans
+
+    rows = plans.console_sink(spark, sf0001)
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert sorted(printed) == sorted(rows.toJSON().collect()) and printed

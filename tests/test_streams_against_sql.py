@@ -23,11 +23,22 @@ CASES = {
     "console_sink": (T.console_sink, T.CONSOLE_SINK_SQL),
     "windowed_tx_summary_watermarked": (T.windowed_tx_summary_watermarked, T.WINDOWED_TX_SUMMARY_WATERMARKED_SQL),
     "windowed_summary_cells_update": (T.windowed_summary_cells_update, T.WINDOWED_SUMMARY_CELLS_UPDATE_SQL),
+    "windowed_tx_summary_update": (T.windowed_tx_summary_update, S.WINDOWED_TX_SUMMARY_SQL),
+    "custom_aggregate_stream": (T.custom_aggregate_stream, T.CUSTOM_AGGREGATE_STREAM_SQL),
 }
 
 
+@pytest.fixture(scope="module")
+def folder_tables(spark, data_root, tmp_path_factory):
+    """The same messages as a folder of several files."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    spark.read.parquet(f"{data_root}/odd/tx_messages.parquet").repartition(3).write.parquet(f"{folder}/tx_messages.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("form", ["file", "folder"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_matches_sql(spark, data_root, name):
+def test_stream_matches_sql(spark, data_root, folder_tables, name, form):
     tables = os.path.join(data_root, "odd")
     query, sql = CASES[name]
-    assert_same(query(spark, tables), duck(tables), sql)
+    assert_same(query(spark, tables if form == "file" else folder_tables), duck(tables), sql)

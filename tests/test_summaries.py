@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+import pytest
 from rows import messages_df
 from txflow.operators.countmaps import merge_bucket_counts
 from txflow.operators.summaries import daily_summary, windowed_counts_long, windowed_summary
@@ -13,27 +14,27 @@ from txflow.plans import summaries as S
 # Made-up transaction lines covering bucket limits, both amount readings, NULL and
 # NaN amounts, missing and extra fields, a line with no time and a tagged copy.
 EDGE_LINES = [
-    "0,01/05/2019 10:00:00,ABC001,300,Food",
-    "1,01/05/2019 10:01:00,ABC001,301,Food",
-    "2,01/05/2019 10:02:00,ABC001,450,Food",
-    "3,01/05/2019 10:04:59,ABC001,451,Taxi",
-    "4,01/05/2019 10:05:00,ABC001,505,Office Supplies",
-    "5,01/05/2019 10:00:10,ABC002,300.7,Food",
-    "6,01/05/2019 10:00:20,ABC002,1e3,Taxi",
-    "7,01/05/2019 10:00:30,ABC003,abc,Others",
-    "8,01/05/2019 10:00:40,ABC003,NaN,Others",
-    "9,01/05/2019 10:00:50,ABC004,404",
-    "10,01/05/2019 10:00:55,ABC004,-200.7,AirTravel,extra",
+    "0,01/05/2019 10:00:00,K-101,300,Books",
+    "1,01/05/2019 10:01:00,K-101,301,Books",
+    "2,01/05/2019 10:02:00,K-101,450,Books",
+    "3,01/05/2019 10:04:59,K-101,451,Rail",
+    "4,01/05/2019 10:05:00,K-101,505,Garden Tools",
+    "5,01/05/2019 10:00:10,K-102,300.7,Books",
+    "6,01/05/2019 10:00:20,K-102,1e3,Rail",
+    "7,01/05/2019 10:00:30,K-103,abc,Misc",
+    "8,01/05/2019 10:00:40,K-103,NaN,Misc",
+    "9,01/05/2019 10:00:50,K-104,404",
+    "10,01/05/2019 10:00:55,K-104,-200.7,Courier,extra",
     "hello 1",
-    "updatedo: 4,01/05/2019 10:05:00,ABC001,505,Office Supplies",
+    "updatedo: 4,01/05/2019 10:05:00,K-101,505,Garden Tools",
 ]
 
 EXPECTED = {
-    ("10:00", "ABC001"): ({"Food": {"Average": 2, "Low": 1}, "Taxi": {"Large": 1}}, 1502),
-    ("10:00", "ABC002"): ({"Food": {"Average": 1}, "Taxi": {"Large": 1}}, 300),
-    ("10:00", "ABC003"): ({"Others": {"Low": 2}}, 0),
-    ("10:00", "ABC004"): ({"(unknown)": {"Average": 1}, "AirTravel": {"Low": 1}}, 204),
-    ("10:05", "ABC001"): ({"Office Supplies": {"Large": 2}}, 1010),
+    ("10:00", "K-101"): ({"Books": {"Average": 2, "Low": 1}, "Rail": {"Large": 1}}, 1502),
+    ("10:00", "K-102"): ({"Books": {"Average": 1}, "Rail": {"Large": 1}}, 300),
+    ("10:00", "K-103"): ({"Misc": {"Low": 2}}, 0),
+    ("10:00", "K-104"): ({"(unknown)": {"Average": 1}, "Courier": {"Low": 1}}, 204),
+    ("10:05", "K-101"): ({"Garden Tools": {"Large": 2}}, 1010),
 }
 
 
@@ -126,17 +127,19 @@ def test_upsert_replaces_and_is_idempotent(spark):
 
 
 def test_synthetic_traffic_round_trips(spark):
-    from txflow.sources.synthetic import ACCOUNTS, AMOUNTS, TYPES, as_messages, synthetic_transactions
+    from traffic import as_messages, synthetic_transactions
     from txflow.operators.parsing import parse_transactions
 
+    accounts, types, amounts = ["K-1", "K-2", "K-3"], ["rent", "books"], ["12", "299.5", "777"]
+
     start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    tx = synthetic_transactions(spark, 5000, start, step_seconds=1.0, seed=7)
-    again = synthetic_transactions(spark, 5000, start, step_seconds=1.0, seed=7, partitions=5)
+    tx = synthetic_transactions(spark, 5000, start, accounts, types, amounts, step_seconds=1.0, seed=7)
+    again = synthetic_transactions(spark, 5000, start, accounts, types, amounts, step_seconds=1.0, seed=7, partitions=5)
     key = lambda df: sorted(tuple(r) for r in df.collect())
     assert key(tx) == key(again)  # independent of partitioning
-    assert {r.account for r in tx.select("account").distinct().collect()} == set(ACCOUNTS)
-    assert {r.tx_type for r in tx.select("tx_type").distinct().collect()} == set(TYPES)
-    assert {r.amount for r in tx.select("amount").distinct().collect()} <= set(AMOUNTS)
+    assert {r.account for r in tx.select("account").distinct().collect()} == set(accounts)
+    assert {r.tx_type for r in tx.select("tx_type").distinct().collect()} == set(types)
+    assert {r.amount for r in tx.select("amount").distinct().collect()} <= set(amounts)
     parsed = parse_transactions(as_messages(tx, "payments.tx", partitions=3), keep=[])
     assert key(parsed.select("seqid", "event_time", "account", "amount", "tx_type")) == key(tx)
     summary = windowed_summary(as_messages(tx, "payments.tx", partitions=3))
@@ -146,7 +149,7 @@ def test_synthetic_traffic_round_trips(spark):
 
 def test_upsert_table_rerun_leaves_content(spark, sf0001, tmp_path):
     from txflow.operators.summaries import windowed_summary as fresh_summary
-    from txflow.sources.sinks import latest_snapshot_epoch
+    from txflow.sources.sinks import latest_snapshot
 
     table = str(tmp_path / "summary_table")
     fresh = fresh_summary(spark.read.parquet(f"{sf0001}/tx_messages.parquet")).checkpoint()
@@ -156,19 +159,19 @@ def test_upsert_table_rerun_leaves_content(spark, sf0001, tmp_path):
     once = rows(first)
     second = S.upsert_summary_table(spark, table, fresh, stored)
     assert rows(second) == once
-    assert latest_snapshot_epoch(spark, table) == 1
+    assert latest_snapshot(spark, table) == 1
 
 
 def test_hot_account_summary_equals_brute_force(spark):
     """One account carries half of all rows; the summary still equals a direct count."""
     from collections import defaultdict
 
-    from txflow.sources.synthetic import as_messages, synthetic_transactions
+    from traffic import as_messages, synthetic_transactions
 
     accounts = ["HOT"] * 4 + ["A1", "A2", "A3", "A4"]
     amounts = ["250", "300.5", "451", "1e3", "abc", "-7"]
     start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    tx = synthetic_transactions(spark, 6000, start, step_seconds=0.5, accounts=accounts, amounts=amounts, seed=3)
+    tx = synthetic_transactions(spark, 6000, start, accounts, ["rent", "books"], amounts, step_seconds=0.5, seed=3)
     got = summary_dict(windowed_summary(as_messages(tx, "payments.tx", partitions=4).repartition(7)))
     want_maps = defaultdict(lambda: defaultdict(lambda: defaultdict(int)))
     want_totals = defaultdict(int)
@@ -228,3 +231,36 @@ def test_month_start_is_calendar_and_zone_free(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [1772323200, 1769904000]  # 2026-03-01 and 2026-02-01, 00:00 UTC
+
+
+def untimed_messages(spark, amounts):
+    """Made-up messages: one with a good time, and one without for each of ``amounts``."""
+    lines = ["0,01/05/2019 10:00:00,K-1,7,books"] + [f"{i},no time,K-1,{a},books" for i, a in enumerate(amounts, 1)]
+    return messages_df(spark, lines)
+
+
+def test_messages_without_a_time_cannot_overflow_a_sum(spark, tmp_path, sf0001):
+    import shutil
+
+    untimed_messages(spark, ["9000000000000000000"] * 2).write.parquet(f"{tmp_path}/tx_messages.parquet")
+    shutil.copy(f"{sf0001}/window_summaries.parquet", f"{tmp_path}/window_summaries.parquet")
+    for job in (S.windowed_tx_summary, S.windowed_tx_summary_untagged, S.hourly_tx_summary, S.daily_tx_summary, S.account_daily_totals):
+        assert [r["total_amount"] for r in job(spark, str(tmp_path)).collect()] == [7]
+    assert [r["user_total"] for r in S.custom_aggregate_total(spark, str(tmp_path)).collect()] == [7]
+    for job in (S.window_summary_upsert, S.merged_daily_rollup):
+        assert job(spark, str(tmp_path)).where("account = 'K-1'").count() == 1
+
+
+def test_a_real_overflow_still_fails(spark):
+    lines = [f"{i},01/05/2019 10:00:00,K-1,9000000000000000000,books" for i in range(2)]
+    with pytest.raises(Exception, match="(?i)overflow"):
+        windowed_summary(messages_df(spark, lines)).collect()
+
+
+def test_snapshots_are_numbered_on_and_replays_change_nothing(spark, tmp_path):
+    from txflow.sources.sinks import read_latest_snapshot, write_snapshot
+
+    folder = str(tmp_path / "table")
+    for checkpoint, batch, rows in [("a", 0, 3), ("a", 1, 5), ("b", 0, 1), ("b", 0, 9), ("a", 1, 9)]:
+        write_snapshot(spark.range(rows), folder, checkpoint, batch)
+    assert read_latest_snapshot(spark, folder).count() == 1

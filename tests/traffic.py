@@ -1,4 +1,4 @@
-"""Synthetic transaction traffic for load tests.
+"""Made-up transaction traffic for tests.
 
 Rows come from ``spark.range``, so generation is spread over all executors; each
 field is drawn from its list by a hash of (row id, seed, field), so the same row
@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 
 from txflow.operators.parsing import transaction_line
 
-# Defaults of the transaction producer: four accounts, five types and amounts
-# chosen to cover all three size buckets.
-ACCOUNTS = ["ABC001", "ABC002", "ABC003", "ABC004"]
-TYPES = ["Food", "Taxi", "AirTravel", "Office Supplies", "Others"]
-AMOUNTS = ["200", "201", "300", "301", "400", "404", "500", "505"]
-
 
 def _pick(values: list[str], seed: int, field: str) -> Column:
     index = F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(field)), F.lit(len(values)))
@@ -32,10 +26,10 @@ def synthetic_transactions(
     spark: SparkSession,
     rows: int,
     start: dt.datetime,
+    accounts: list[str],
+    types: list[str],
+    amounts: list[str],
     step_seconds: float = 1.0,
-    accounts: list[str] = ACCOUNTS,
-    types: list[str] = TYPES,
-    amounts: list[str] = AMOUNTS,
     seed: int = 0,
     partitions: int | None = None,
 ) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txflow.session import ship_by_value
@@ -16,16 +17,15 @@ def map_records(
     df: DataFrame, fn: Callable[[dict[str, Any]], dict[str, Any]], schema: StructType | str
 ) -> DataFrame:
     """Apply ``fn`` to each record (a dict of column values) and return records of
-    ``schema``. Rows travel to Python in Arrow batches; where the function can be
+    ``schema``. Rows travel to Python in Arrow batches, so integers stay exact beside NULLs; where the function can be
     written as a column expression, prefer the expression, which stays in the JVM.
     """
     ship_by_value()
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = out_schema.fieldNames()
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [fn(r) for r in pdf.astype(object).where(pdf.notna(), None).to_dict("records")]
-            yield pd.DataFrame(out, columns=names)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([fn(r) for r in batch.to_pylist()], schema=arrow_schema)
 
-    return df.mapInPandas(apply, out_schema)
+    return df.mapInArrow(apply, out_schema)

@@ -70,6 +70,12 @@ def latest_event_time() -> Column:
     return F.max("event_time").alias(LATEST)
 
 
+def timed_amount() -> Column:
+    """The whole-unit amount of messages that count; 0 without a readable time, so that
+    messages which drop out cannot overflow a sum."""
+    return F.when(F.col("event_time").isNotNull(), F.coalesce(F.col("amount_long"), F.lit(0))).otherwise(F.lit(0))
+
+
 def drop_untimed(grouped: DataFrame) -> DataFrame:
     """Drop groups made only of messages without a readable time (their period is
     NULL). The test is on an aggregate column, which the optimizer keeps after the
@@ -83,7 +89,7 @@ def bucket_counts_long(rows: DataFrame, period_col: str) -> DataFrame:
     readable time are left out."""
     counted = rows.groupBy(period_col, "account", "tx_type", "bucket").agg(
         F.count(F.lit(1)).alias("tx_count"),
-        F.sum(F.coalesce(F.col("amount_long"), F.lit(0))).alias("amount_total"),
+        F.sum(timed_amount()).alias("amount_total"),
         latest_event_time(),
     )
     return drop_untimed(counted)

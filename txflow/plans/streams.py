@@ -15,19 +15,25 @@ from txflow.functions.text import decode_utf8
 from txflow.plans import job
 from txflow.plans.messages import PARSE_TRANSACTIONS_SQL, PARSED_MESSAGES_SQL, TRANSACTION_LINE_VALIDATION_SQL
 from txflow.plans.summaries import WINDOWED_TX_SUMMARY_SQL
+from txflow.operators.user_aggregates import BucketMap, LongTotal, Together
 from txflow.session import run_dir
-from txflow.sources.sinks import read_latest_snapshot
+from txflow.sources.sinks import latest_per_key, read_latest_snapshot
+from txflow.sources.tables import read_table, table_path
 from txflow.sources.topics import TOPIC_SCHEMA, distinct_messages, read_message_stream
 from txflow.streaming import ingest, republish, summaries
-from txflow.streaming.runner import await_all
+from txflow.streaming.runner import await_all, stop_after_first_batch
 from txflow.streaming.sinks import JsonLinesSink
 
 AVAILABLE_NOW = {"availableNow": True}
-TX_FILE = "tx_messages.parquet"
+# Files that a topic is exported to where a job has to stop part-way.
+EXPORT_FILES = 4
 
 
-def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_message_stream(spark, tables_dir, TX_FILE)
+def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``tx_messages`` as a stream, whether the table is one file or a folder of files."""
+    # A stream takes a single file only through a pattern; this one matches just the table's name.
+    table = f"{table_path(tables_dir, 'tx_messages')[:-1]}[t]"
+    return read_message_stream(spark, table, max_files_per_trigger=max_files_per_trigger)
 
 
 @job
@@ -89,7 +95,7 @@ def untagged_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def topic_with_republished(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+def topic_with_republished(spark: SparkSession, tables_dir: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The file-backed topics: each exported message once, plus the copies the
     republish job appended under ``<folder>/republished`` (created empty when
     absent). Appended copies have no offsets of their own, so only the exported
@@ -97,7 +103,7 @@ def topic_with_republished(spark: SparkSession, tables_dir: str, folder: str) ->
     copies_dir = f"{folder}/republished"
     spark.createDataFrame([], TOPIC_SCHEMA).write.mode("append").parquet(f"{copies_dir}/epoch=init")
     copies = read_message_stream(spark, copies_dir, "*.parquet")
-    return distinct_messages(message_stream(spark, tables_dir)).unionByName(copies)
+    return distinct_messages(message_stream(spark, tables_dir, max_files_per_trigger)).unionByName(copies)
 
 
 def run_republish_round(spark: SparkSession, tables_dir: str, folder: str) -> None:
@@ -141,15 +147,22 @@ def tagged_message_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def republish_with_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The republish query stopped and restarted from its checkpoint: the restart
-    resumes after the last committed batch, so copies are not published again."""
+    """The republish query stopped after its first batch, with input left over, and
+    restarted from its checkpoint: the restart publishes the rest and repeats nothing.
+
+    The topic is exported to several files first and read one by one, so that there is
+    something left at the stop."""
     folder = run_dir(spark, "republish_with_checkpoint")
-    for _ in range(2):
-        topics = topic_with_republished(spark, tables_dir, folder)
+    read_table(spark, tables_dir, "tx_messages").repartition(EXPORT_FILES).write.parquet(f"{folder}/export/tx_messages.parquet")
+    for last in (False, True):
+        topics = topic_with_republished(spark, f"{folder}/export", folder, max_files_per_trigger=1)
         q = republish.start_republish(
             topics, f"{folder}/checkpoint/republish", sink_folder=folder, trigger=AVAILABLE_NOW, deduplicate=False
         )
-        await_all([q])
+        if last:
+            await_all([q])
+        else:
+            stop_after_first_batch(q)
     return published_copies(spark, folder)
 
 
@@ -174,9 +187,10 @@ def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
         tagged = republish.tagged_messages(messages)
         return tagged.select("topic", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
 
-    q = republish.start_console(as_text(message_stream(spark, tables_dir)), f"{work}/checkpoint", AVAILABLE_NOW)
+    tagged = as_text(message_stream(spark, tables_dir, max_files_per_trigger=1))
+    q = republish.start_console(tagged, f"{work}/checkpoint", AVAILABLE_NOW, printed=f"{work}/printed")
     await_all([q])
-    return as_text(spark.read.schema(TOPIC_SCHEMA).parquet(f"{tables_dir}/{TX_FILE}"))
+    return spark.read.schema(tagged.schema).option("recursiveFileLookup", "true").parquet(f"{work}/printed")
 
 
 # DuckDB SQL stating what the stream jobs leave behind once all input is processed.
@@ -219,6 +233,33 @@ def windowed_summary_cells_update(spark: SparkSession, tables_dir: str) -> DataF
     await_all([q])
     return summaries.latest_cells(spark, f"{work}/cells")
 
+
+@job
+def windowed_tx_summary_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windowed summary for an upserting sink: each trigger sends the rows it changed,
+    whole, and a 10-minute watermark closes old windows. Returns what the sink holds."""
+    work = run_dir(spark, "windowed_tx_summary_update")
+    q = summaries.start_summary_update_stream(message_stream(spark, tables_dir), work, f"{work}/checkpoint", AVAILABLE_NOW)
+    await_all([q])
+    return summaries.latest_rows(spark, work)
+
+
+@job
+def custom_aggregate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two user-supplied aggregates side by side on the stream, per window and account: the
+    whole-unit total and the nested type -> bucket -> count map."""
+    work = run_dir(spark, "custom_aggregate_stream")
+    both = Together(user_counts=BucketMap("amount_double", "tx_type"), user_total=LongTotal("amount_long"))
+    inputs = ["amount_double", "tx_type", "amount_long"]
+    q = summaries.start_aggregate_stream(message_stream(spark, tables_dir), both, inputs, f"{work}/results", f"{work}/checkpoint", AVAILABLE_NOW)
+    await_all([q])
+    updates = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/results")
+    return latest_per_key(updates, ["window_start", "account"], "batch_id").select("window_start", "account", "result.*")
+
+
+CUSTOM_AGGREGATE_STREAM_SQL = f"""
+SELECT window_start, account, bucket_counts AS user_counts, total_amount AS user_total FROM ({WINDOWED_TX_SUMMARY_SQL})"""
+
 CONSOLE_SINK_SQL = """
 SELECT topic,
        coalesce(try(decode(key)), regexp_replace(CAST(key AS VARCHAR), '\\\\x[89A-Fa-f][0-9A-Fa-f]', '�', 'g')) AS key,

@@ -18,7 +18,7 @@ from txflow.operators.user_aggregates import BucketMap, LongTotal
 from txflow.plans import job
 from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, distinct_values, messages
 from txflow.session import run_dir
-from txflow.sources.sinks import latest_snapshot_epoch, read_latest_snapshot, write_snapshot
+from txflow.sources.sinks import latest_snapshot, read_latest_snapshot, write_snapshot
 from txflow.sources.tables import read_table
 from txflow.sources.topics import distinct_messages
 
@@ -31,7 +31,7 @@ def windowed_tx_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     The summary table is written (as a snapshot in a new run folder) and the
     result is read back from it."""
     table_dir = f"{run_dir(spark, 'windowed_tx_summary')}/summary_table"
-    write_snapshot(summaries.windowed_summary(messages(spark, tables_dir)), table_dir, 0)
+    write_snapshot(summaries.windowed_summary(messages(spark, tables_dir)), table_dir)
     return read_latest_snapshot(spark, table_dir)
 
 
@@ -97,7 +97,7 @@ def account_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = period_start(F.col("event_time"), DAY_SECONDS).alias("day_start")
     totals = rows.groupBy(day, "account").agg(
         F.count("event_time").alias("tx_count"),
-        F.coalesce(F.sum("amount_long"), F.lit(0)).cast("bigint").alias("total_amount"),
+        F.sum(summaries.timed_amount()).cast("bigint").alias("total_amount"),
     )
     # Messages without a readable time form NULL days, dropped after aggregating.
     return totals.where(F.col("tx_count") > 0)
@@ -163,10 +163,9 @@ def upsert_summary_table(spark: SparkSession, table_dir: str, fresh: DataFrame,
     nothing is deleted. Merging the same fresh rows again leaves its content as it
     is.
     """
-    epoch = latest_snapshot_epoch(spark, table_dir)
-    current = initial if epoch is None else read_latest_snapshot(spark, table_dir)
+    current = initial if latest_snapshot(spark, table_dir) is None else read_latest_snapshot(spark, table_dir)
     merged = upsert_summaries(current.select(*initial.columns), fresh)
-    write_snapshot(merged, table_dir, 0 if epoch is None else epoch + 1)
+    write_snapshot(merged, table_dir)
     return read_latest_snapshot(spark, table_dir)
 
 
@@ -195,6 +194,7 @@ def custom_aggregate_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = summaries.summary_input(messages(spark, tables_dir)).withColumn(
         "window_start", period_start(F.col("event_time"), SUMMARY_WINDOW_SECONDS)
     )
+    rows = rows.withColumn("amount_long", summaries.timed_amount())
     totals = run_aggregate(rows, ["window_start", "account"], ["amount_long"], LongTotal("amount_long"), "user_total")
     # Messages without a readable time form NULL windows, dropped after aggregating.
     return totals.where(F.col("window_start").isNotNull())

@@ -45,7 +45,7 @@ def build_session(master: str | None = None, app_name: str = "txflow", **conf: s
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local run, a fresh folder is made and set
+    A session on a cluster must name one. When a local one names none, a fresh folder is made and set
     as the checkpoint folder, so that ``checkpoint()`` and the jobs agree.
     """
     try:
@@ -56,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get(CHECKPOINT_DIR_CONF, None)
         if not current:
+            if sc is None or not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that every executor can reach")
             current = tempfile.mkdtemp(prefix="txflow-")
             log.warning("%s is unset; using local folder %s", CHECKPOINT_DIR_CONF, current)
         if sc is not None:

@@ -1,13 +1,14 @@
 """JSON-lines files: scanning lines into the columns of a declared schema, keeping
 corrupt lines apart.
 
-Each line is parsed once into a semi-structured value, and each declared field is
-taken only when its JSON type matches the declared type: a string field needs a
+Each line is parsed once, with every declared field kept as a semi-structured value, and
+each field is taken only when its JSON type matches the declared type: a string field needs a
 JSON string, an integer field a JSON integer literal that fits, a floating field
 any JSON number. So a salary written as ``"4500"``, ``4500.0`` or ``1e3`` is NULL
 in a ``bigint`` column rather than coerced. (Spark's JSON reader would instead mark
 the whole record corrupt on a type mismatch.) A line that is not one complete JSON
-object is kept whole in the corrupt-record column; blank lines give no row.
+object is kept whole in the corrupt-record column; blank lines give no row. Other keys,
+repeated ones included, do not matter.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     ByteType,
     DataType,
@@ -26,6 +28,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
 # The record of a salary file line.
@@ -38,10 +41,9 @@ BLANK_LINE = r"^\s*\z"
 OBJECT_LINE = r"(?s)^\s*\{.*\}\s*\z"
 
 
-def typed_json_field(variant: Column, field: StructField) -> Column:
-    """The field of a parsed JSON object when its JSON type fits the declared type."""
-    path = f"$.{field.name}"
-    json_type = F.schema_of_variant(F.variant_get(variant, path, "variant"))
+def typed_json_field(value: Column, field: StructField) -> Column:
+    """The value of a JSON field when its JSON type fits the declared type."""
+    json_type = F.schema_of_variant(value)
     dtype: DataType = field.dataType
     if isinstance(dtype, StringType):
         fits = json_type == "STRING"
@@ -53,7 +55,7 @@ def typed_json_field(variant: Column, field: StructField) -> Column:
         fits = json_type == "BOOLEAN"
     else:
         raise ValueError(f"unsupported declared type {dtype.simpleString()} for {field.name}")
-    return F.when(fits, F.try_variant_get(variant, path, dtype.simpleString()))
+    return F.when(fits, F.try_variant_get(value, "$", dtype.simpleString()))
 
 
 def scan_json_lines(
@@ -67,11 +69,10 @@ def scan_json_lines(
     ``corrupt_col`` (the line as written when it is not one JSON object)."""
     keep = [c for c in lines.columns if c != line_col] if keep is None else keep
     line = F.col(line_col)
-    parsed = lines.where(~line.rlike(BLANK_LINE)).select(*keep, line, F.try_parse_json(line).alias("_v"))
-    is_object = (
-        F.col("_v").isNotNull()
-        & F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-        & line.rlike(OBJECT_LINE)
-    )
-    fields = [F.when(is_object, typed_json_field(F.col("_v"), f)).alias(f.name) for f in schema.fields]
+    loose = StructType([StructField(f.name, VariantType()) for f in schema.fields])
+    # As the only element of an array, a line with anything before or after its object fails to parse.
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(loose), {"allowSingleQuotes": "false"})
+    parsed = lines.where(~line.rlike(BLANK_LINE)).select(*keep, line, objects.alias("_o"))
+    is_object = F.coalesce((F.size("_o") == 1) & F.get("_o", F.lit(0)).isNotNull(), F.lit(False)) & line.rlike(OBJECT_LINE)
+    fields = [F.when(is_object, typed_json_field(F.get("_o", F.lit(0))[f.name], f)).alias(f.name) for f in schema.fields]
     return parsed.select(*keep, *fields, F.when(~is_object, line).alias(corrupt_col))

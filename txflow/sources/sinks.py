@@ -1,4 +1,4 @@
-"""Writers: topic publishing, split table/quarantine writes and epoch snapshots.
+"""Writers: topic publishing, split table/quarantine writes and table snapshots.
 
 Nothing here deletes data. Tables are appended to, or written as new snapshot
 folders that a reader resolves to the newest one.
@@ -59,45 +59,57 @@ def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet")
 
 
 SNAPSHOT_LOG = "_snapshots"
+SNAPSHOT_SCHEMA = "number bigint, run string, path string, source string, batch bigint"
 
 
-def write_snapshot(df: DataFrame, folder: str, epoch: int, fmt: str = "parquet") -> str:
-    """Write a full table for ``epoch`` into a new folder ``epoch=<n>/run=<id>``, then
+def write_snapshot(df: DataFrame, folder: str, source: str | None = None, batch: int | None = None, fmt: str = "parquet") -> str:
+    """Write a full table as the next snapshot, ``<folder>/snapshot=<n>/run=<id>``, then
     record it in the folder's snapshot log (``_snapshots``, one row per snapshot).
 
-    The log row is written only after the data is committed, so a write that fails
-    part-way never becomes the current table.
+    Snapshots are numbered after the newest logged one, whoever wrote it. A stream passes its
+    checkpoint as ``source`` and its batch number: a batch that is logged already is a replay, and
+    changes nothing. The log row is written only after the data is committed, so a write
+    that fails part-way never becomes the current table.
     """
-    run = uuid.uuid4().hex
-    path = f"{folder}/epoch={epoch:012d}/run={run}"
-    df.write.format(fmt).save(path)
     spark = df.sparkSession
-    entry = spark.createDataFrame([(int(epoch), run, path)], "epoch bigint, run string, path string")
+    log = _snapshot_log(spark, folder)
+    if log is not None and source is not None:
+        done = log.where((F.col("source") == source) & (F.col("batch") == batch)).select("path").first()
+        if done is not None:
+            return done["path"]
+    latest = latest_snapshot(spark, folder)
+    number, run = 0 if latest is None else latest + 1, uuid.uuid4().hex
+    path = f"{folder}/snapshot={number:012d}/run={run}"
+    df.write.format(fmt).save(path)
+    entry = spark.createDataFrame([(number, run, path, source, batch)], SNAPSHOT_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{folder}/{SNAPSHOT_LOG}")
     return path
 
 
-def _latest_entry(spark: SparkSession, folder: str) -> Row | None:
+def _snapshot_log(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(f"{folder}/{SNAPSHOT_LOG}")
+        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{folder}/{SNAPSHOT_LOG}")
     except Exception as err:  # No snapshot has been written yet.
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return log.agg(F.max(F.struct("epoch", "run", "path")).alias("m")).first()["m"]
 
 
-def latest_snapshot_epoch(spark: SparkSession, folder: str) -> int | None:
-    """The epoch of the newest snapshot under ``folder``, or None when there is none."""
+def _latest_entry(spark: SparkSession, folder: str) -> Row | None:
+    log = _snapshot_log(spark, folder)
+    return None if log is None else log.agg(F.max(F.struct("number", "run", "path")).alias("m")).first()["m"]
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> int | None:
+    """The number of the newest snapshot under ``folder``, or None when there is none."""
     entry = _latest_entry(spark, folder)
-    return None if entry is None else int(entry["epoch"])
+    return None if entry is None else int(entry["number"])
 
 
 def read_latest_snapshot(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """The newest snapshot written by :func:`write_snapshot`, found through the
     snapshot log (one small table), so reading stays cheap however many snapshots
-    the folder holds. Snapshots of one epoch written by different runs (a replay
-    after a restart) are identical; the last run's is taken."""
+    the folder holds."""
     entry = _latest_entry(spark, folder)
     if entry is None:
         raise FileNotFoundError(f"no snapshot under {folder}")

@@ -113,15 +113,25 @@ def start_watch(
     return with_trigger(writer, trigger).start()
 
 
-def start_console(df: DataFrame, checkpoint: str, trigger: dict | None = None, mode: str = "append") -> StreamingQuery:
-    """Print each micro-batch in full, without truncating cells."""
-    writer = (
-        df.writeStream.outputMode(mode)
-        .format("console")
-        .option("truncate", "false")
-        .option("numRows", str(CONSOLE_ROWS))
-        .option("checkpointLocation", checkpoint)
-    )
+def start_console(
+    df: DataFrame, checkpoint: str, trigger: dict | None = None, mode: str = "append", printed: str | None = None
+) -> StreamingQuery:
+    """Print each micro-batch in full, one JSON row to a line, without truncating cells.
+
+    Rows are fetched partition by partition, so no batch is held whole. With ``printed`` the
+    batch is written to that folder first and printed from there.
+    """
+
+    def show(batch: DataFrame, epoch: int) -> None:
+        if printed:
+            path = f"{printed}/batch={epoch:012d}"
+            batch.write.mode("ignore").parquet(path)  # A replayed batch is there already.
+            batch = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        print(f"-- batch {epoch}")
+        for row in batch.toJSON().toLocalIterator():
+            print(row)
+
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(show)
     return with_trigger(writer, trigger).start()
 
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+POLL_SECONDS = 0.5
+
+
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """Apply a trigger given as keyword arguments, e.g. ``{"availableNow": True}`` to
     process what is there and stop, or ``{"processingTime": "25 seconds"}``."""
@@ -12,22 +18,31 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
 
 
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait on every query, so that no query fails unseen; re-raise the first error.
+    """Wait until every query has ended, or for ``timeout`` seconds, and raise the first error.
 
-    If one query fails the others are stopped before the error is raised.
+    All queries are looked at in turn, so a failure is seen while others still run; they
+    are then stopped before the error is raised.
     """
-    try:
-        for q in queries:
-            if timeout is None:
-                q.awaitTermination()
-            else:
-                q.awaitTermination(timeout)
-    except Exception:
-        for q in queries:
-            if q.isActive:
+    end = None if timeout is None else time.monotonic() + timeout
+    while True:
+        active = [q for q in queries if q.isActive]
+        failed = next((e for e in (q.exception() for q in queries if not q.isActive) if e is not None), None)
+        if failed is not None:
+            for q in active:
                 q.stop()
-        raise
-    for q in queries:
-        err = q.exception()
-        if err is not None:
-            raise err
+            raise failed
+        if not active or (end is not None and time.monotonic() >= end):
+            return
+        try:
+            active[0].awaitTermination(POLL_SECONDS)
+        except StreamingQueryException:  # Raised above, once the others are stopped.
+            pass
+
+
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Stop a query once it has committed a batch, whatever input is left."""
+    while query.isActive and query.lastProgress is None:
+        time.sleep(POLL_SECONDS / 10)
+    if query.exception() is not None:
+        raise query.exception()
+    query.stop()
