@@ -33,7 +33,7 @@ LOOKALIKES = {
 REPLACED, REMOVED, STRETCHED = -1.0, -0.5, -1.0  # Log probabilities of the channel's steps.
 LONGEST_WORD = 60  # Longer runs without a space are not words that somebody disguised.
 
-SLOTS = 1 << 22  # Of the table of word weights (float32: 16 MB).
+SLOTS = 1 << 20  # Of the table of word weights (float32: 4 MB).
 DOUBT = 3.0  # Documents' worth of doubt about a word's weight.
 TOP = 6  # Heaviest features that make up a score.
 CALIBRATION_DOCS = 20_000  # Labelled documents that fit the three numbers of the logistic function.
