@@ -18,7 +18,7 @@ BROADCAST_ROWS = 2_000_000
 
 # Text is handed to numpy in slices of about this many bytes; one longer text is a
 # slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -83,7 +83,8 @@ def membership(text: str, table) -> Column:
             tokens[lo:hi] = each[offsets[1:]] - each[offsets[:-1]]
         return pd.DataFrame({"tokens": tokens, "p": list(p)})
 
-    return classify(F.col(text))
+    # Spark copies a deterministic function into every later step that uses its result.
+    return classify.asNondeterministic()(F.col(text))
 
 
 def rate_column(p: str, steps: list[list[float]]) -> Column:
