@@ -21,6 +21,7 @@ CASES = {
     "account_daily_totals": (S.account_daily_totals, S.ACCOUNT_DAILY_TOTALS_SQL),
     "account_activity_profile": (S.account_activity_profile, S.ACCOUNT_ACTIVITY_PROFILE_SQL),
     "message_key_frequencies": (S.message_key_frequencies, S.MESSAGE_KEY_FREQUENCIES_SQL),
+    "topic_key_counts": (S.topic_key_counts, S.TOPIC_KEY_COUNTS_SQL),
     "custom_aggregate_total": (S.custom_aggregate_total, S.CUSTOM_AGGREGATE_TOTAL_SQL),
     "window_summary_rollup_daily": (S.window_summary_rollup_daily, S.WINDOW_SUMMARY_ROLLUP_DAILY_SQL),
     "window_summary_rollup_monthly": (S.window_summary_rollup_monthly, S.WINDOW_SUMMARY_ROLLUP_MONTHLY_SQL),

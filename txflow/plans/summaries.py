@@ -120,6 +120,15 @@ def message_key_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("messages", totals)
 
 
+@job
+def topic_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per topic and decoded key (NULL as the unknown key), one row each: for
+    topics with more keys than one map can hold."""
+    rows = distinct_messages_with_key(spark, tables_dir)
+    key = F.coalesce(decode_utf8("key"), F.lit(UNKNOWN_TYPE)).alias("message_key")
+    return rows.groupBy("topic", key).agg(F.count(F.lit(1)).alias("messages"))
+
+
 def distinct_messages_with_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_messages(messages(spark, tables_dir).select(*KEY, "key"))
 
@@ -284,6 +293,11 @@ SELECT topic, map_from_entries(list(struct_pack(k := k, v := n) ORDER BY k)) AS
        CAST(sum(n) AS BIGINT) AS messages
 FROM counts GROUP BY topic"""
 
+TOPIC_KEY_COUNTS_SQL = """
+WITH msg AS (SELECT DISTINCT topic, "partition", "offset", key FROM tx_messages)
+SELECT topic, coalesce(coalesce(try(decode(key)), CAST(key AS VARCHAR)), '(unknown)') AS message_key, count(*) AS messages
+FROM msg GROUP BY ALL"""
+
 CUSTOM_AGGREGATE_TOTAL_SQL = "WITH " + PARSED_MESSAGES_SQL + """
 SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 300000000) AS BIGINT) * 300000000) AS window_start,
        account, CAST(sum(coalesce(amount_long, 0)) AS BIGINT) AS user_total

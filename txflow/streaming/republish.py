@@ -90,10 +90,12 @@ def start_republish(
                 "value",
                 F.current_timestamp().alias("timestamp"),
                 F.lit(1).alias("timestampType"),
+                F.lit("copy").alias("kind"),
             )
-            out.write.format(sink_format).options(**(sink_options or {})).mode("append").save(
-                f"{sink_folder}/republished/epoch={epoch:012d}"
-            )
+            # A partitioned write makes no file for a batch without rows. The loop reads this folder, so
+            # an empty file would start the next batch, and so on for ever.
+            writer = out.write.format(sink_format).options(**(sink_options or {})).partitionBy("kind")
+            writer.mode("append").save(f"{sink_folder}/republished/epoch={epoch:012d}")
 
         writer = writer.foreachBatch(append)
     return with_trigger(writer, trigger).start()
