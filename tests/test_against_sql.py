@@ -8,6 +8,7 @@ from compare import assert_same, duck
 from txflow.plans import messages as M
 from txflow.plans import records as R
 from txflow.plans import summaries as S
+from txflow.plans import topics as T
 
 CASES = {
     "windowed_tx_summary": (S.windowed_tx_summary, S.WINDOWED_TX_SUMMARY_SQL),
@@ -55,6 +56,12 @@ CASES = {
     "transaction_line_validation": (M.transaction_line_validation, M.TRANSACTION_LINE_VALIDATION_SQL),
     "encode_transactions": (M.encode_transactions_job, M.ENCODE_TRANSACTIONS_SQL),
     "publish_transactions_keyed": (M.publish_transactions_keyed, M.PUBLISH_TRANSACTIONS_KEYED_SQL),
+    "account_statement": (T.account_statement, T.ACCOUNT_STATEMENT_SQL),
+    "compacted_topic_table": (T.compacted_topic_table, T.COMPACTED_TOPIC_TABLE_SQL),
+    "topic_key_profile": (T.topic_key_profile, T.TOPIC_KEY_PROFILE_SQL),
+    "republish_reconciliation": (T.republish_reconciliation, T.REPUBLISH_RECONCILIATION_SQL),
+    "late_copy_audit": (T.late_copy_audit, T.LATE_COPY_AUDIT_SQL),
+    "window_summary_drift": (T.window_summary_drift, T.WINDOW_SUMMARY_DRIFT_SQL),
 }
 # Products are compared to 7 significant digits: the SQL statement multiplies in
 # log space, the query keeps the plain product where it is exact enough.

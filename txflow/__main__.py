@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from txflow.plans import messages, records, streams, summaries
+from txflow.plans import messages, records, streams, summaries, topics
 from txflow.session import build_session
 
-MODULES = (summaries, messages, records, streams)
+MODULES = (summaries, messages, records, streams, topics)
 
 
 def find_jobs() -> dict:

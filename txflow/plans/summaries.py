@@ -13,7 +13,7 @@ from txflow.functions.times import month_start, period_start
 from txflow.operators import audit, countmaps, summaries
 from txflow.operators.parsing import parse_transactions, type_key, with_amount_readings
 from txflow.operators.udaf import run_aggregate
-from txflow.operators.upsert import upsert_summaries
+from txflow.operators.upsert import materialized, unreplaced_rows, upsert_summaries
 from txflow.operators.user_aggregates import BucketMap, LongTotal
 from txflow.plans import job
 from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, distinct_values, messages
@@ -157,11 +157,6 @@ def summary_type_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return countmaps.type_totals(stored_summaries(spark, tables_dir), ["account"])
 
 
-def upserted_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fresh = summaries.windowed_summary(messages(spark, tables_dir))
-    return upsert_summaries(stored_summaries(spark, tables_dir), fresh)
-
-
 def upsert_summary_table(spark: SparkSession, table_dir: str, fresh: DataFrame, initial: DataFrame) -> DataFrame:
     """Merge ``fresh`` summaries into the summary table kept under ``table_dir`` and
     return the table as it now stands.
@@ -193,8 +188,22 @@ def window_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def merged_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily per-account rollup of the stored summaries after the fresh ones replace them."""
-    return countmaps.rollup_summaries(upserted_summaries(spark, tables_dir), DAY_SECONDS)
+    """Daily per-account rollup of the stored summaries after the fresh ones replace them.
+
+    Fresh counts stay flat: they join the counts of the stored rows that they don't
+    replace, and both are nested once, by day. Each fresh window adds one row without
+    counts, which makes it count as a window."""
+    rows = summaries.summary_input(messages(spark, tables_dir))
+    rows = rows.withColumn("window_start", period_start(F.col("event_time"), SUMMARY_WINDOW_SECONDS))
+    fresh = materialized(summaries.bucket_counts_long(rows, "window_start"), "fresh_counts")
+    day = period_start(F.col("window_start"), DAY_SECONDS).alias("day_start")
+    kept = unreplaced_rows(stored_summaries(spark, tables_dir), fresh).withColumn("day_start", day)
+    cells = countmaps.explode_bucket_counts(kept, ["day_start", "account"])
+    counts = fresh.select(day, "account", "tx_type", "bucket", "tx_count", F.col("amount_total").alias("row_total"), F.lit(0).alias("row_windows"))
+    windows = fresh.select("window_start", "account").distinct().select(day, "account", F.lit(0).alias("row_total"), F.lit(1).alias("row_windows"))
+    cells = cells.unionByName(counts).unionByName(windows, allowMissingColumns=True)
+    merged = countmaps.merge_cells(cells, ["day_start", "account"])
+    return merged.select("day_start", "account", "bucket_counts", "total_amount", "windows")
 
 
 @job
