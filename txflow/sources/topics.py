@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from txflow.functions.text import decode_utf8
+from txflow.session import keep_state_on_disk
 
 # Columns of a topic reader, as the Kafka source yields them.
 TOPIC_SCHEMA = StructType(
@@ -74,8 +75,10 @@ def read_message_stream(
 
     ``fmt="kafka"`` reads a broker with ``options`` (see :func:`kafka_options`).
     Any file format reads new files that land under ``folder`` (recursively),
-    with the topic reader's schema; ``file_glob`` picks file names.
+    with the topic reader's schema; ``file_glob`` picks file names. The session keeps
+    the state of its streams on disk from then on (see :func:`keep_state_on_disk`).
     """
+    keep_state_on_disk(spark)
     reader = spark.readStream
     if fmt == "kafka":
         return reader.format("kafka").options(**(options or {})).load().select(*TOPIC_COLUMNS)
