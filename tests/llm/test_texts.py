@@ -98,6 +98,12 @@ def test_boilerplate_lines_by_site(spark):
     assert drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_on_a_few_per_cent_of_a_large_site_are_cut(spark):
+    rows = [(i, "a.example", f"own {i}" + ("\nAll rights reserved" if i % 33 == 0 else "")) for i in range(400)]
+    out = drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r["text"] for r in out.collect()} == {f"own {i}" for i in range(400)}
+
+
 def test_threads_follow_quotes(spark):
     rows = [
         (1, 0, "a", "Where is the key?\nI looked everywhere."),

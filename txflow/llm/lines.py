@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from txflow.llm.common import small_side
 
-# Sites whose lists are broadcast together: a few hundred 8-byte hashes each.
-BROADCAST_SITES = 20_000
+# Share of a site's pages above which a line is boilerplate. A notice that only some of a site's sections
+# carry is on a few per cent of its pages; a sentence of its own is on one.
+RATIO = 0.01
+# Sites whose lists are broadcast together: up to a few thousand 8-byte hashes each.
+BROADCAST_SITES = 4_000
 
 
 def line_key(line: F.Column) -> F.Column:
@@ -27,7 +30,7 @@ def text_lines(text: str) -> F.Column:
     return F.split(F.col(text), "\n", -1)
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = 5) -> DataFrame:
     """``(site, line, pages, total)`` for lines on more than ``ratio`` of a site's pages, and on
     at least ``min_pages``, so that a small site's ordinary lines are not boilerplate."""
     pages = docs.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.col(text).alias("text"))
@@ -38,7 +41,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, min_pages: int = 5, dropped: str | None = None
+    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = 5, dropped: str | None = None
 ) -> DataFrame:
     """``docs`` with its boilerplate lines cut out of ``text``; all other columns and all rows
     stay. ``dropped`` names a column for the number of lines cut.
