@@ -36,9 +36,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat documents of languages below their target share. No language shrinks, so every document stays."""
+    """Repeat documents of languages below their target share. Every document stays, also where texts of mixed
+    language bring a rate slightly below 1."""
     mixed = mix_to_targets(docs, LANGUAGE_TARGETS, language_examples(spark, tables_dir, docs))
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

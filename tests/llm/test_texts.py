@@ -156,6 +156,16 @@ def test_rates_meet_targets(spark):
     assert mix_to_targets(docs.limit(0), {"early": 1.0}, labelled).count() == 0
 
 
+def test_mixing_stage_keeps_documents_with_rates_below_one(spark, monkeypatch):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(i, "river der stone und") for i in range(4)], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "language_examples", lambda *a: None)
+    monkeypatch.setattr(corpus_pipeline, "mix_to_targets", lambda docs, *a: docs.selectExpr("*", "int(doc_id) AS copies"))
+    found = corpus_pipeline.mix_languages(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in found) == [0, 1, 2, 2, 3, 3, 3]
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert best_fit([7, 6, 3, 3], [0, 1, 0, 2], [-1] * 4, 10) == [(0, 0), (1, 0), (1, 6), (0, 7)]
     assert best_fit([5, 5, 5], [-1] * 3, [0, 0, -1], 10) == [(0, 0), (1, 0), (0, 5)]
