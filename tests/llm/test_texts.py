@@ -17,6 +17,7 @@ from txflow.llm.lines import drop_boilerplate_lines
 from txflow.llm.mixing import mix_to_targets
 from txflow.llm.packing import best_fit, pack_documents
 from txflow.llm.quality import score_quality
+from txflow.llm.queries import packing_rows
 from txflow.llm.quotes import reply_threads
 from txflow.llm.toxicity import document_words, restore, score_toxicity
 
@@ -188,6 +189,15 @@ def test_packing_covers_every_token_once(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark):
+    rng = random.Random(15)
+    text = sentence(rng, 200)
+    rows = [(1, text, "a"), (2, text + " More.", "b"), (None, text.upper(), "c"), (4, sentence(rng, 200), "d"), (5, None, "e"), (5, text, "f")]
+    found = packing_rows(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    clusters = {r["source"]: r["cluster"] for r in found}
+    assert len(found) == 6 and len({clusters[s] for s in "abcf"}) == 1 and clusters["d"] != clusters["a"] and clusters["e"] is not None
+
+
 @pytest.fixture(scope="module")
 def tokenizer_json():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:

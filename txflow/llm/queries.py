@@ -47,6 +47,19 @@ def text_cluster(text: str = "text"):
     return F.xxhash64(F.lower(F.trim(F.col(text))))
 
 
+def packing_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``length`` in words, ``source`` and ``cluster``: one for all texts linked by a Jaccard similarity
+    of 0.8 on five-word shingles.
+
+    Texts are grouped by what they say, not by ``doc_id``, so rows that share an id or have none are grouped too.
+    """
+    texts = docs.select(text_cluster().alias("_text"), "text")
+    found = jaccard_components(texts, Similarity(words=5, num=80, den=100), doc_id="_text")
+    moved = found.where("component_id <> doc_id").groupBy(F.col("doc_id").alias("_text")).agg(F.min("component_id").alias("_group"))
+    rows = docs.select("doc_id", word_count().alias("length"), "source", text_cluster().alias("_text"))
+    return rows.join(small_side(moved), "_text", "left").select("doc_id", "length", "source", F.coalesce("_group", "_text").alias("cluster"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document, the limit of its language, and whether it is accepted."""
     scored = score_quality(load(spark, tables_dir, "documents"), trusted_documents(spark, tables_dir))
@@ -100,6 +113,5 @@ def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2,048 words."""
-    docs = load(spark, tables_dir, "documents")
-    return pack_documents(docs.select("doc_id", word_count().alias("length"), "source", text_cluster().alias("cluster")), capacity=2048)
+    """Every document's place in training sequences of 2,048 words; near copies are kept apart."""
+    return pack_documents(packing_rows(load(spark, tables_dir, "documents")), capacity=2048)
