@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from txflow.llm import charmodel, token_files
+from txflow.llm import charmodel, token_files, wordmodel
 from txflow.llm.lines import drop_boilerplate_lines
 from txflow.llm.mixing import mix_to_targets
 from txflow.llm.packing import best_fit, pack_documents
@@ -55,6 +55,27 @@ def test_quality_separates_noise_and_keeps_columns(spark):
     assert score_quality(docs, trusted.limit(0)).where("accepted").count() == len(rows) - 2
 
 
+def test_texts_that_repeat_one_word_are_rejected(spark):
+    rng = random.Random(12)
+    vocabulary = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(3, 8))) for _ in range(400)]
+    rows = [(i, " ".join(rng.choice(vocabulary) for _ in range(60)), "en") for i in range(300)]
+    rows += [(1000 + i, " ".join([rng.choice(vocabulary)] * 60), "en") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = score_quality(docs, spark.createDataFrame([(i,) for i in range(200)], "doc_id long")).where("accepted")
+    ids = {r["doc_id"] for r in found.collect()}
+    assert len([i for i in ids if i < 1000]) >= 295 and not [i for i in ids if i >= 1000]
+
+
+def test_word_model_is_a_distribution(spark):
+    rng = random.Random(13)
+    model = wordmodel.train(spark.createDataFrame([(" ".join(rng.choice("abc") for _ in range(9)),) for _ in range(40)], "text string"))
+    texts = spark.createDataFrame([(0, "a b"), *((i, f"a b {w}") for i, w in enumerate("abc", 1)), (9, "a b a"), (9, "a b a")], "key long, text string")
+    found = {r["key"]: r for r in wordmodel.text_scores(texts, model).collect()}
+    assert found[9]["total"] == pytest.approx(found[1]["total"]) and found[9]["size"] == 3
+    ends = sum(math.exp(found[k]["total"]) for k in range(4))
+    assert 0 < ends < 1
+
+
 def test_disguised_words_are_restored(spark):
     model = charmodel.train(spark.createDataFrame([(" ".join(WORDS),)] * 20, "text string"))
     for disguised, word in [("r1v3r", "river"), ("s.t.o.n.e", "stone"), ("gaaaarden", "garden"), ("m@rk3t", "market"), ("$ilver", "silver"), ("le-tter", "letter")]:

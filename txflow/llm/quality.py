@@ -1,19 +1,19 @@
 """Quality classifier: perplexity under a language model of trusted text.
 
-The model (:mod:`txflow.llm.charmodel`) learns from four fifths of the trusted documents; the rest shows
+The model (:mod:`txflow.llm.wordmodel`) learns from four fifths of the trusted documents; the rest shows
 how perplexing good text is to it. In each language a document passes up to the
-perplexity that all but a small share of those held-out documents stay under.
+perplexity that all but a small share of those held-out documents stay under. A text that says one word or
+pair over and over is easy to predict, so the share of such repeats has a limit of its own.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txflow.llm.charmodel import CharModel, train
 from txflow.llm.common import small_side
-from txflow.session import shared_dir, ship_by_value
+from txflow.llm.wordmodel import text_scores, train
+from txflow.session import shared_dir
 
 # Share of held-out trusted documents that stay under the limit of their language.
 QUANTILE = 0.995
@@ -21,6 +21,8 @@ QUANTILE = 0.995
 MARGIN = 1.05
 # A short text counts as if it had this many more characters of usual perplexity.
 STEADY_CHARS = 100
+# Share of repeated words that any text may have, however few trusted ones have.
+REPEATS = 0.1
 # Languages with fewer held-out trusted documents take the limit of all languages.
 MIN_DOCS = 200
 
@@ -33,33 +35,27 @@ def score_quality(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", t
     perplexity and is not accepted. Without trusted text everything else is. A NULL
     ``lang`` is a language of its own.
     """
-    ship_by_value()
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     known = small_side(trusted.select(F.col(doc_id)).where(F.col(doc_id).isNotNull()).distinct())
-    good = docs.select(doc_id, F.col(text).alias("text"), F.col(lang).alias("lang")).join(known, doc_id, "left_semi")
     held_out = F.pmod(F.xxhash64(doc_id), F.lit(5)) == 0
-    model = train(good.where(~held_out).select("text"))
-    shared = spark.sparkContext.broadcast((model.symbol, model.log_prob))
-
-    @F.pandas_udf("struct<total: double, size: long>")
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        total, size = CharModel(*shared.value).text_scores(texts.tolist())
-        return pd.DataFrame({"total": total, "size": size})
-
-    def steady(m, usual):
-        mean = -(m["total"] + STEADY_CHARS * usual) / (m["size"] + STEADY_CHARS)
-        return F.when(m["size"] > 0, F.exp(mean))
-
-    sample = good.where(held_out).select("lang", measure("text").alias("m")).checkpoint()
-    usual = sample.agg(F.sum("m.total") / F.sum("m.size")).first()[0] or 0.0
-    scored = sample.select("lang", steady(F.col("m"), F.lit(usual)).alias("p"))
+    key = F.xxhash64(doc_id, text)
+    good = docs.select(doc_id, F.col(text).alias("text"), F.col(lang).alias("lang"), key.alias("key")).join(known, doc_id, "left_semi")
+    scores = text_scores(docs.where(F.col(text).isNotNull()).select(key.alias("key"), F.col(text).alias("text")), train(good.where(~held_out).select("text"))).checkpoint()
+    scores = small_side(scores.select(F.col("key").alias("_key"), F.col("total").alias("_total"), F.col("size").alias("_size"), F.col("repeats").alias("_repeats")))
+
+    sample = good.where(held_out).select("lang", "key").join(scores, F.col("key") == F.col("_key")).checkpoint()
+    usual = sample.agg(F.sum("_total") / F.sum("_size")).first()[0] or 0.0
+    mean = -(F.col("_total") + STEADY_CHARS * usual) / (F.col("_size") + STEADY_CHARS)
+    perplexity = F.when(F.col("_size") > 0, F.exp(mean))
+    scored = sample.select("lang", perplexity.alias("p"), "_repeats")
+    most = scored.agg(F.percentile_approx("_repeats", QUANTILE, 10000)).first()[0]
+    fluent = F.lit(True) if most is None else F.col("_repeats") <= max(REPEATS, most * MARGIN)
     high = (F.percentile_approx("p", QUANTILE, 10000) * MARGIN).alias("limit")
     every = scored.agg(high).first()["limit"]
     by_lang = scored.groupBy(F.col("lang").alias("_lang")).agg(high, F.count("*").alias("n")).where(F.col("n") >= MIN_DOCS).drop("n")
     by_lang = by_lang.withColumnRenamed("limit", "_limit")
 
     kept = [c for c in docs.columns if c.lower() not in ("perplexity", "limit", "accepted")]
-    out = docs.select(*kept).join(small_side(by_lang), F.col(lang).eqNullSafe(F.col("_lang")), "left")
-    out = out.withColumn("perplexity", steady(measure(text), F.lit(usual))).withColumn("limit", F.coalesce("_limit", F.lit(every if every is not None else float("inf"))))
-    return out.withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False))).drop("_lang", "_limit")
+    out = docs.select(*kept, key.alias("_key")).join(scores, "_key", "left").join(small_side(by_lang), F.col(lang).eqNullSafe(F.col("_lang")), "left")
+    out = out.withColumn("perplexity", perplexity).withColumn("limit", F.coalesce("_limit", F.lit(every if every is not None else float("inf"))))
+    return out.withColumn("accepted", F.coalesce((F.col("perplexity") <= F.col("limit")) & fluent, F.lit(False))).drop("_lang", "_limit", "_key", "_total", "_size", "_repeats")
