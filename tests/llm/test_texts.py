@@ -76,6 +76,17 @@ def test_word_model_is_a_distribution(spark):
     assert 0 < ends < 1
 
 
+def test_rare_language_has_its_own_limit(spark):
+    rng = random.Random(14)
+    rows = [(i, sentence(rng, 12), "en") for i in range(3000)]
+    rows += [(10_011 + i, " ".join("".join(rng.choice("абвгдежзиклмнопрст") for _ in range(6)) for _ in range(30)), "xx") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    out = score_quality(docs, docs.select("doc_id"))
+    limits = {r["lang"]: r["limit"] for r in out.select("lang", "limit").distinct().collect()}
+    assert limits["xx"] > 1.5 * limits["en"]
+    assert out.where("lang = 'xx' AND accepted").count() >= 9
+
+
 def test_disguised_words_are_restored(spark):
     model = charmodel.train(spark.createDataFrame([(" ".join(WORDS),)] * 20, "text string"))
     for disguised, word in [("r1v3r", "river"), ("s.t.o.n.e", "stone"), ("gaaaarden", "garden"), ("m@rk3t", "market"), ("$ilver", "silver"), ("le-tter", "letter")]:

@@ -23,8 +23,8 @@ MARGIN = 1.05
 STEADY_CHARS = 100
 # Share of repeated words that any text may have, however few trusted ones have.
 REPEATS = 0.1
-# Languages with fewer held-out trusted documents take the limit of all languages.
-MIN_DOCS = 200
+# A language's limit below the common one is raised towards it: half way with so many held-out documents.
+HALF_WAY_DOCS = 200
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
@@ -52,8 +52,9 @@ def score_quality(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", t
     fluent = F.lit(True) if most is None else F.col("_repeats") <= max(REPEATS, most * MARGIN)
     high = (F.percentile_approx("p", QUANTILE, 10000) * MARGIN).alias("limit")
     every = scored.agg(high).first()["limit"]
-    by_lang = scored.groupBy(F.col("lang").alias("_lang")).agg(high, F.count("*").alias("n")).where(F.col("n") >= MIN_DOCS).drop("n")
-    by_lang = by_lang.withColumnRenamed("limit", "_limit")
+    by_lang = scored.groupBy(F.col("lang").alias("_lang")).agg(high, F.count("*").alias("n"))
+    raised = F.greatest(F.lit(every) - F.col("limit"), F.lit(0.0)) * HALF_WAY_DOCS / (F.col("n") + HALF_WAY_DOCS)
+    by_lang = by_lang.select("_lang", (F.col("limit") + raised).alias("_limit"))
 
     kept = [c for c in docs.columns if c.lower() not in ("perplexity", "limit", "accepted")]
     out = docs.select(*kept, key.alias("_key")).join(scores, "_key", "left").join(small_side(by_lang), F.col(lang).eqNullSafe(F.col("_lang")), "left")
