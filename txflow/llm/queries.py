@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txflow.llm.alignment import align_tokenizers
 from txflow.llm.common import load, small_side
 from txflow.llm.jaccard import Similarity, jaccard_components
 from txflow.llm.lines import drop_boilerplate_lines
 from txflow.llm.mixing import mix_to_targets
 from txflow.llm.packing import pack_documents
 from txflow.llm.quality import score_quality
+from txflow.llm.secret_scan import RULES, find_secrets
 from txflow.llm.token_files import new_dataset, read_token_files, write_token_files
 from txflow.llm.toxicity import score_toxicity
 from txflow.llm.vector_dedup import near_vector_components
@@ -115,3 +117,31 @@ def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 words; near copies are kept apart."""
     return pack_documents(packing_rows(load(spark, tables_dir, "documents")), capacity=2048)
+
+
+# The rules that the counts and the digest of a document's secrets cover; the others only add spans.
+COUNTED_SECRETS = ["assign", "access", "hex"]
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each counted kind, a digest of those, and the spans of all kinds."""
+    found = find_secrets(load(spark, tables_dir, "documents"), RULES)
+    spelled = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counted = F.filter("secrets", lambda s: s["kind"].isin(COUNTED_SECRETS))
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_SECRETS],
+        F.sha2(spelled(counted).cast("binary"), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and how usual their links are in the whole table."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        byte_bpe = f.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        piece_model = f.read()
+    found = align_tokenizers(load(spark, tables_dir, "documents"), byte_bpe, piece_model)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
