@@ -127,11 +127,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: how many of each counted kind, a digest of those, and the spans of all kinds."""
     found = find_secrets(load(spark, tables_dir, "documents"), RULES)
     spelled = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counted = F.filter("secrets", lambda s: s["kind"].isin(COUNTED_SECRETS))
+    of_kinds = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_SECRETS],
-        F.sha2(spelled(counted).cast("binary"), 256).alias("base_sha256"),
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_SECRETS],
+        F.sha2(spelled(of_kinds(*COUNTED_SECRETS)).cast("binary"), 256).alias("base_sha256"),
         spelled(F.col("secrets")).alias("spans"),
     )
 
