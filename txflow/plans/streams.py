@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txflow import live
 from txflow.functions.text import decode_utf8
 from txflow.plans import job
 from txflow.plans.messages import PARSE_TRANSACTIONS_SQL, PARSED_MESSAGES_SQL, TRANSACTION_LINE_VALIDATION_SQL
@@ -21,7 +22,7 @@ from txflow.sources.sinks import latest_per_key, read_latest_snapshot
 from txflow.sources.tables import read_table, table_path
 from txflow.sources.topics import TOPIC_SCHEMA, distinct_messages, read_message_stream
 from txflow.streaming import ingest, republish, summaries
-from txflow.streaming.runner import await_all, stop_after_first_batch
+from txflow.streaming.runner import await_all, await_rest, stop_after_first_batch
 from txflow.streaming.sinks import JsonLinesSink
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -166,6 +167,27 @@ def republish_with_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame
     return published_copies(spark, folder)
 
 
+@job
+def live_topic_run(
+    spark: SparkSession, tables_dir: str, source: str = "parquet", options: dict[str, str] | None = None, every: str = "1 second"
+) -> DataFrame:
+    """The summary and the republish loop at work on the same live topics until these rest; returns the final summary,
+    which counts the published copies as well.
+
+    The topics start out with all messages of ``tx_messages``, written to a new folder in the format ``source``. Both queries run on a
+    timed trigger, and each has its own checkpoint."""
+    work = run_dir(spark, "live_topic_run")
+    topics = f"{work}/topics"
+    read_table(spark, tables_dir, "tx_messages").select(*TOPIC_SCHEMA.names).write.format(source).options(**(options or {})).save(topics)
+    queries = live.start(spark, "both", source, work, topics, options, every)
+    try:
+        await_rest(queries)
+    finally:
+        for query in queries:
+            query.stop()
+    return read_latest_snapshot(spark, f"{work}/summary")
+
+
 @job
 def foreach_writer_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row the republish job would publish, handed to a user sink opened per
@@ -216,6 +238,15 @@ WHERE value IS NOT NULL AND starts_with(CAST(value AS VARCHAR), 'updatedo')
 UNION ALL {TAG_AND_REPUBLISH_SQL}
 """
 
+# The summary over the messages and the copies published from them.
+LIVE_TOPIC_RUN_SQL = f"""
+WITH tx_messages AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM main.tx_messages
+  UNION ALL SELECT topic, -1, row_number() OVER (), NULL, value FROM ({TAG_AND_REPUBLISH_SQL.replace("FROM tx_messages", "FROM main.tx_messages")})
+)
+SELECT * FROM ({WINDOWED_TX_SUMMARY_SQL})
+"""
+
 FOREACH_WRITER_DELIVERY_SQL = f"""
 SELECT coalesce(try(decode(value)),
                 regexp_replace(CAST(value AS VARCHAR), '\\\\x[89A-Fa-f][0-9A-Fa-f]', '�', 'g')) AS value

@@ -27,13 +27,13 @@ from txflow.streaming.runner import with_trigger
 CONSOLE_ROWS = 2_147_483_647
 
 
-def eligible_copies(
+def copies_with_places(
     messages: DataFrame, marker: str = TAG_MARKER, prefix: str = TAG_PREFIX, deduplicate: bool = True
 ) -> DataFrame:
-    """Keyless tagged copies of each distinct untagged message, routed to its topic.
+    """:func:`eligible_copies` with the ``partition`` and ``offset`` that each takes on a topic kept as files.
 
-    The test runs on the raw bytes; empty and blank values are eligible. Pass
-    ``deduplicate=False`` when the input already holds each message once.
+    A broker gives a copy its place. Among files, the copy of a message takes its offset on a mirrored partition (-1 for 0,
+    -2 for 1, and so on): no original is there, and a copy published twice is one message delivered twice.
     """
     distinct = messages.select(*MESSAGE_KEY, "value")
     if deduplicate:
@@ -41,11 +41,24 @@ def eligible_copies(
     untagged = distinct.where(F.col("value").isNotNull() & ~has_marker(F.col("value"), marker, binary=True))
     return untagged.select(
         "topic",
+        (F.lit(-1) - F.col("partition")).alias("partition"),
+        "offset",
         F.lit(None).cast("binary").alias("key"),
         F.concat(F.lit(prefix.encode("utf-8")), F.col("value")).alias("value"),
     )
 
 
+def eligible_copies(
+    messages: DataFrame, marker: str = TAG_MARKER, prefix: str = TAG_PREFIX, deduplicate: bool = True
+) -> DataFrame:
+    """Keyless tagged copies of each distinct untagged message, routed to its topic.
+
+    The test runs on the raw bytes; empty and blank values are eligible. Pass
+    ``deduplicate=False`` when the input already holds each message once.
+    """
+    return copies_with_places(messages, marker, prefix, deduplicate).select("topic", "key", "value")
+
+
 def tagged_messages(messages: DataFrame, marker: str = TAG_MARKER) -> DataFrame:
     """Messages whose value bytes begin with the marker (topic, key, value as bytes)."""
     return messages.where(has_marker(F.col("value"), marker, binary=True)).select("topic", "key", "value")
@@ -73,19 +86,17 @@ def start_republish(
     ``<sink_folder>/republished/``, which a recursive reader of the folder picks up
     as new messages of the topics.
     """
-    copies = eligible_copies(messages, deduplicate=deduplicate)
-    writer = copies.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if sink_format == "kafka":
-        writer = writer.format("kafka").options(**(sink_options or {}))
+        copies = eligible_copies(messages, deduplicate=deduplicate)
+        writer = copies.writeStream.outputMode("append").format("kafka").options(**(sink_options or {}))
     else:
+        copies = copies_with_places(messages, deduplicate=deduplicate)
         if sink_folder is None:
             raise ValueError("a file topic needs a folder")
 
         def append(batch: DataFrame, epoch: int) -> None:
             out = batch.select(
-                "topic",
-                F.lit(None).cast("int").alias("partition"),
-                F.lit(None).cast("bigint").alias("offset"),
+                *MESSAGE_KEY,
                 "key",
                 "value",
                 F.current_timestamp().alias("timestamp"),
@@ -97,8 +108,8 @@ def start_republish(
             writer = out.write.format(sink_format).options(**(sink_options or {})).partitionBy("kind")
             writer.mode("append").save(f"{sink_folder}/republished/epoch={epoch:012d}")
 
-        writer = writer.foreachBatch(append)
-    return with_trigger(writer, trigger).start()
+        writer = copies.writeStream.outputMode("append").foreachBatch(append)
+    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
 
 def start_watch(

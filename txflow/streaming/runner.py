@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 
 from pyspark.errors import StreamingQueryException
@@ -39,6 +40,30 @@ def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> No
             pass
 
 
+def await_rest(queries: list[StreamingQuery]) -> None:
+    """Wait until running queries have nothing left to read, then return while they run on; raise the first error of any.
+
+    ``queries`` stand in the order in which they feed each other. A query is at rest once a trigger that begins after the ones
+    before it have come to rest finds nothing new. Topics that never fall silent never rest.
+    """
+    for query in queries:
+        waiting = threading.Thread(target=_drain, args=[query], daemon=True)
+        waiting.start()
+        while waiting.is_alive():
+            await_all(queries, timeout=0)
+            waiting.join(POLL_SECONDS)
+        await_all(queries, timeout=0)
+        if not query.isActive:
+            raise RuntimeError(f"query {query.name or query.id} was stopped before it came to rest")
+
+
+def _drain(query: StreamingQuery) -> None:
+    try:
+        query.processAllAvailable()
+    except StreamingQueryException:  # Raised by the thread that watches all queries.
+        pass
+
+
 def stop_after_first_batch(query: StreamingQuery) -> None:
     """Stop a query once it has committed a batch, whatever input is left."""
     while query.isActive and query.lastProgress is None:
