@@ -9,9 +9,11 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from txflow.operators import aggregates
 from txflow.operators.records import bind_record, flatten_structs
 from txflow.operators.udaf import run_aggregate
+from txflow.operators.upsert import materialized
 from txflow.operators.user_aggregates import SumCount
 from txflow.plans import job
 from txflow.session import run_dir
+from txflow.sources.json_schema import infer_fields, inferred_schema, load_records
 from txflow.sources.payroll import PAYROLL_SCHEMA, scan_json_lines
 from txflow.sources.sinks import read_or_empty, write_split
 from txflow.sources.tables import read_table
@@ -85,6 +87,17 @@ def salary_typed_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_aggregate(bound_payroll(spark, tables_dir), ["name"], ["salary"], SumCount("salary"), "average_salary")
 
 
+@job
+def payroll_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields of the salary files with the types found in each, how many records have them, and the type that holds all.
+
+    The records are then loaded into a table with the merged types, in the same run folder."""
+    work, lines = run_dir(spark, "payroll_schema_inference"), read_table(spark, tables_dir, "payroll_lines")
+    fields = materialized(infer_fields(lines, lambda df: materialized(df, "json_types")), "json_fields")
+    load_records(lines, inferred_schema(fields), f"{work}/records")
+    return fields.select("field", "value_type", "records", "merged_type")
+
+
 def measure_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "measure_pairs")
 

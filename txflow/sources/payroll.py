@@ -39,6 +39,8 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 BLANK_LINE = r"^\s*\z"
 # Only white space may surround the object.
 OBJECT_LINE = r"(?s)^\s*\{.*\}\s*\z"
+# Strict JSON: no single quotes, no NaN or Infinity.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def typed_json_field(value: Column, field: StructField) -> Column:
@@ -71,7 +73,7 @@ def scan_json_lines(
     line = F.col(line_col)
     loose = StructType([StructField(f.name, VariantType()) for f in schema.fields])
     # As the only element of an array, a line with anything before or after its object fails to parse.
-    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(loose), {"allowSingleQuotes": "false"})
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(loose), JSON_OPTIONS)
     parsed = lines.where(~line.rlike(BLANK_LINE)).select(*keep, line, objects.alias("_o"))
     is_object = F.coalesce((F.size("_o") == 1) & F.get("_o", F.lit(0)).isNotNull(), F.lit(False)) & line.rlike(OBJECT_LINE)
     fields = [F.when(is_object, typed_json_field(F.get("_o", F.lit(0))[f.name], f)).alias(f.name) for f in schema.fields]
