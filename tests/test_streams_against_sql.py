@@ -23,7 +23,7 @@ CASES = {
     "console_sink": (T.console_sink, T.CONSOLE_SINK_SQL),
     "windowed_tx_summary_watermarked": (T.windowed_tx_summary_watermarked, T.WINDOWED_TX_SUMMARY_WATERMARKED_SQL),
     "windowed_summary_cells_update": (T.windowed_summary_cells_update, T.WINDOWED_SUMMARY_CELLS_UPDATE_SQL),
-    "windowed_tx_summary_update": (T.windowed_tx_summary_update, S.WINDOWED_TX_SUMMARY_SQL),
+    "republish_loop_exactly_once": (T.republish_loop_exactly_once, T.REPUBLISH_LOOP_EXACTLY_ONCE_SQL),
     "live_topic_run": (T.live_topic_run, T.LIVE_TOPIC_RUN_SQL),
     "custom_aggregate_stream": (T.custom_aggregate_stream, T.CUSTOM_AGGREGATE_STREAM_SQL),
 }

@@ -8,10 +8,14 @@ the topics so each job ends and its output can be read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txflow import live
+from txflow.functions.tags import has_marker
 from txflow.functions.text import decode_utf8
 from txflow.plans import job
 from txflow.plans.messages import PARSE_TRANSACTIONS_SQL, PARSED_MESSAGES_SQL, TRANSACTION_LINE_VALIDATION_SQL
@@ -22,6 +26,9 @@ from txflow.sources.sinks import latest_per_key, read_latest_snapshot
 from txflow.sources.tables import read_table, table_path
 from txflow.sources.topics import TOPIC_SCHEMA, distinct_messages, read_message_stream
 from txflow.streaming import ingest, republish, summaries
+from txflow.streaming.feed import ClosedWindowFeed, start_closed_window_feed
+from txflow.streaming.relay import Relay, Sink, start_relay
+from txflow.streaming.replay import replay
 from txflow.streaming.runner import await_all, await_rest, stop_after_first_batch
 from txflow.streaming.sinks import JsonLinesSink
 
@@ -247,6 +254,11 @@ WITH tx_messages AS (
 SELECT * FROM ({WINDOWED_TX_SUMMARY_SQL})
 """
 
+REPUBLISH_LOOP_EXACTLY_ONCE_SQL = f"""
+SELECT 'republish' AS sink, topic, key, value FROM ({TAG_AND_REPUBLISH_SQL})
+UNION ALL SELECT 'watch', topic, key, value FROM ({TAGGED_MESSAGE_WATCH_SQL})
+"""
+
 FOREACH_WRITER_DELIVERY_SQL = f"""
 SELECT coalesce(try(decode(value)),
                 regexp_replace(CAST(value AS VARCHAR), '\\\\x[89A-Fa-f][0-9A-Fa-f]', '�', 'g')) AS value
@@ -268,13 +280,81 @@ def windowed_summary_cells_update(spark: SparkSession, tables_dir: str) -> DataF
 @job
 def windowed_tx_summary_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The windowed summary for an upserting sink: each trigger sends the rows it changed,
-    whole, and a 10-minute watermark closes old windows. Returns what the sink holds."""
+    whole, and a 10-minute watermark closes old windows. Returns what the sink holds.
+
+    The messages arrive over several triggers, in the order of their broker time."""
     work = run_dir(spark, "windowed_tx_summary_update")
-    q = summaries.start_summary_update_stream(message_stream(spark, tables_dir), work, f"{work}/checkpoint", AVAILABLE_NOW)
-    await_all([q])
+    start = lambda messages: summaries.start_summary_update_stream(messages, work, f"{work}/checkpoint", AVAILABLE_NOW)
+    replay(read_table(spark, tables_dir, "tx_messages"), f"{work}/topic", start)
     return summaries.latest_rows(spark, work)
 
 
+def run_closed_window_feed(spark: SparkSession, tables_dir: str) -> ClosedWindowFeed:
+    work = run_dir(spark, "closed_window_feed")
+    feed = ClosedWindowFeed(spark, f"{work}/feed")
+    start = lambda messages: start_closed_window_feed(messages, feed, f"{work}/checkpoint", AVAILABLE_NOW)
+    replay(read_table(spark, tables_dir, "tx_messages"), f"{work}/topic", start)
+    return feed
+
+
+@job
+def closed_window_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's summary of a 5-minute window, appended once and whole when the window closes, with messages that come later
+    in a table of their own. The messages arrive over several triggers, in the order of their broker time."""
+    return run_closed_window_feed(spark, tables_dir).summaries()
+
+
+class Stopped(Exception):
+    """Ends a stream at a chosen moment."""
+
+
+def once(error: Exception, when: Callable[..., bool] = lambda *args: True) -> Callable[..., None]:
+    """A function that raises ``error`` the first time that ``when`` holds for its arguments."""
+    left = [error]
+
+    def strike(*args) -> None:
+        if left and when(*args):
+            raise left.pop()
+
+    return strike
+
+
+@job
+def republish_loop_exactly_once(spark: SparkSession, tables_dir: str, troubled: bool = True) -> DataFrame:
+    """The republish loop with its watcher, from one read of the topics, run until it rests: what both sinks then hold.
+
+    Unless ``troubled`` is false, the watcher fails at first, and the run stops after copies are written but before that is recorded. It
+    then resumes from its checkpoint; neither loses or repeats a message."""
+    work = run_dir(spark, "republish_loop_exactly_once")
+    copies = f"{work}/topics/republished"
+    spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{copies}/start")  # Streams need a folder to read.
+    trouble = once(OSError("the watcher is away")) if troubled else lambda: None
+    stop = once(Stopped("after writing"), lambda sink, batch: sink == "republish") if troubled else lambda sink, batch: None
+
+    def watched(messages: DataFrame) -> DataFrame:
+        trouble()
+        return messages.where(has_marker(F.col("value"), binary=True))
+
+    sinks = [Sink("watch", watched, f"{work}/watch"), Sink("republish", lambda m: republish.file_copies(m, deduplicate=False), copies)]
+    relay = Relay(spark, work, sinks, written=stop)
+    taken = None
+    while True:
+        messages = message_stream(spark, tables_dir).unionByName(read_message_stream(spark, copies, "*.parquet"))
+        try:
+            await_all([start_relay(messages, relay, f"{work}/checkpoint", AVAILABLE_NOW)])
+        except StreamingQueryException as err:
+            if Stopped.__name__ not in str(err):
+                raise
+            continue
+        relay.settle()
+        last = relay.inbox.last()
+        if last == taken:  # A whole run found nothing new.
+            break
+        taken = last
+    held = [relay.held(s.name).select(F.lit(s.name).alias("sink"), "topic", "key", "value") for s in sinks]
+    return held[0].unionByName(held[1])
+
+
 @job
 def custom_aggregate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two user-supplied aggregates side by side on the stream, per window and account: the

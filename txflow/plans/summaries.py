@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from txflow.config import DAY_SECONDS, HOUR_SECONDS, SUMMARY_WINDOW_SECONDS, TAG_MARKER, UNKNOWN_TYPE
 from txflow.functions.tags import has_marker
 from txflow.functions.text import decode_utf8
 from txflow.functions.times import month_start, period_start
 from txflow.operators import audit, countmaps, summaries
+from txflow.operators.nested import bind_nested
 from txflow.operators.parsing import parse_transactions, type_key, with_amount_readings
 from txflow.operators.udaf import run_aggregate
 from txflow.operators.upsert import materialized, unreplaced_rows, upsert_summaries
@@ -18,7 +20,7 @@ from txflow.operators.user_aggregates import BucketMap, LongTotal
 from txflow.plans import job
 from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, distinct_values, messages
 from txflow.session import run_dir
-from txflow.sources.sinks import latest_snapshot, read_latest_snapshot, write_snapshot
+from txflow.sources.sinks import latest_snapshot, read_latest_snapshot, read_or_empty, write_snapshot, write_split
 from txflow.sources.tables import read_table
 from txflow.sources.topics import distinct_messages
 
@@ -157,6 +159,27 @@ def summary_type_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return countmaps.type_totals(stored_summaries(spark, tables_dir), ["account"])
 
 
+# A stored summary: both columns and every level of the map are required.
+SUMMARY_RECORD = StructType(
+    [
+        StructField("bucket_counts", MapType(StringType(), MapType(StringType(), LongType(), False), False), False),
+        StructField("total_amount", LongType(), False),
+    ]
+)
+
+
+@job
+def summary_record_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored summaries checked against their declared record: one row per fault, with the path to the value that is missing.
+
+    Valid rows are written to a table and the others, each once with all its paths, to a quarantine beside it."""
+    stored = stored_summaries(spark, tables_dir)
+    bound = bind_nested(stored, SUMMARY_RECORD).withColumn("_ok", F.size("faults") == 0)
+    _, quarantine = write_split(bound, "_ok", run_dir(spark, "summary_record_binding"))
+    rows = read_or_empty(spark, quarantine, bound.schema)
+    return rows.select("window_start", "account", F.explode("faults").alias("path"))
+
+
 def upsert_summary_table(spark: SparkSession, table_dir: str, fresh: DataFrame, initial: DataFrame) -> DataFrame:
     """Merge ``fresh`` summaries into the summary table kept under ``table_dir`` and
     return the table as it now stands.
@@ -388,3 +411,14 @@ FROM accounts a LEFT JOIN maps m ON a.account IS NOT DISTINCT FROM m.account
 CUSTOM_AGGREGATE_BUCKET_MAP_SQL = f"""
 SELECT window_start, account, bucket_counts AS user_counts FROM ({WINDOWED_TX_SUMMARY_SQL})
 """
+
+# Every required value that is NULL, with the path to it.
+SUMMARY_RECORD_BINDING_SQL = """
+SELECT window_start, account, ['total_amount'] AS path FROM window_summaries WHERE total_amount IS NULL
+UNION ALL SELECT window_start, account, ['bucket_counts'] FROM window_summaries WHERE bucket_counts IS NULL
+UNION ALL SELECT window_start, account, ['bucket_counts', t.key] FROM (
+  SELECT window_start, account, unnest(map_entries(bucket_counts)) AS t FROM window_summaries) WHERE t.value IS NULL
+UNION ALL SELECT window_start, account, ['bucket_counts', k, b.key] FROM (
+  SELECT window_start, account, t.key AS k, unnest(map_entries(t.value)) AS b FROM (
+    SELECT window_start, account, unnest(map_entries(bucket_counts)) AS t FROM window_summaries)) WHERE b.value IS NULL
+"""

@@ -58,6 +58,12 @@ def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet")
         raise
 
 
+def read_through(batch: DataFrame) -> None:
+    """Read a batch of a stream to its end without keeping anything. The state of a stream is saved only where its batches are
+    read whole, also those that a sink has taken before."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 SNAPSHOT_LOG = "_snapshots"
 SNAPSHOT_SCHEMA = "number bigint, run string, path string, source string, batch bigint"
 
@@ -76,6 +82,7 @@ def write_snapshot(df: DataFrame, folder: str, source: str | None = None, batch:
     if log is not None and source is not None:
         done = log.where((F.col("source") == source) & (F.col("batch") == batch)).select("path").first()
         if done is not None:
+            read_through(df)
             return done["path"]
     latest = latest_snapshot(spark, folder)
     number, run = 0 if latest is None else latest + 1, uuid.uuid4().hex

@@ -10,20 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from txflow.config import SUMMARY_WINDOW_SECONDS, WATERMARK_DELAY_SECONDS
 from txflow.functions.times import period_start
 from txflow.operators.parsing import parse_transactions, type_key, with_amount_readings
 from txflow.operators.summaries import bucket_counts_long, nest_bucket_counts
-from txflow.sources.sinks import read_or_empty
-from txflow.sources.topics import TOPIC_COLUMNS
+from txflow.sources.sinks import read_or_empty, read_through
+from txflow.sources.topics import TOPIC_COLUMNS, TOPIC_SCHEMA
 from txflow.streaming.ledger import Ledger
 from txflow.streaming.runner import with_trigger
 from txflow.streaming.seen import first_deliveries
 
-CELLS = StructType.fromDDL("window_start timestamp, account string, tx_type string, bucket string, tx_count bigint, amount_total bigint")
-SUMMARY = StructType.fromDDL("window_start timestamp, account string, bucket_counts map<string,map<string,bigint>>, total_amount bigint")
+CELLS = "window_start timestamp, account string, tx_type string, bucket string, tx_count bigint, amount_total bigint"
+SUMMARY = "window_start timestamp, account string, bucket_counts map<string,map<string,bigint>>, total_amount bigint"
 KEYS = ["window_start", "account"]
 
 
@@ -37,6 +36,7 @@ class ClosedWindowFeed:
     def take(self, batch: DataFrame, epoch: int) -> None:
         """Take one batch of messages, each of them for the first time. A batch taken before changes nothing."""
         if self.ledger.has(epoch):
+            read_through(batch)
             return
         before, path = self.ledger.last(), self.ledger.new_path(f"{self.folder}/batches", epoch)
         parsed = parse_transactions(batch, keep=TOPIC_COLUMNS)
@@ -54,7 +54,7 @@ class ClosedWindowFeed:
         cells = cells.groupBy(*KEYS, "tx_type", "bucket").agg(F.sum("tx_count").alias("tx_count"), F.sum("amount_total").alias("amount_total"))
         cells.withColumn("closed", closed_by(latest) if latest is not None else F.lit(False)).write.partitionBy("closed").parquet(f"{path}/cells")
         closed = read_or_empty(batch.sparkSession, f"{path}/cells/closed=true", CELLS)
-        nest_bucket_counts(closed, KEYS).select(*SUMMARY.names).write.parquet(f"{path}/feed")
+        nest_bucket_counts(closed, KEYS).select(*KEYS, "bucket_counts", "total_amount").write.parquet(f"{path}/feed")
         self.ledger.enter(epoch, path, latest)
         rows.unpersist()
 
@@ -62,9 +62,9 @@ class ClosedWindowFeed:
         """The summaries of all closed windows."""
         return self.ledger.read(SUMMARY, "/feed")
 
-    def late_messages(self, schema: StructType) -> DataFrame:
+    def late_messages(self) -> DataFrame:
         """The messages that came after their window was closed."""
-        return self.ledger.read(schema, "/late")
+        return self.ledger.read(TOPIC_SCHEMA, "/late")
 
 
 def start_closed_window_feed(messages: DataFrame, feed: ClosedWindowFeed, checkpoint: str, trigger: dict | None = None, deduplicate: bool = True) -> StreamingQuery:

@@ -59,6 +59,12 @@ def eligible_copies(
     return copies_with_places(messages, marker, prefix, deduplicate).select("topic", "key", "value")
 
 
+def file_copies(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """The copies of :func:`copies_with_places` in the columns of a topic, as they are appended to files."""
+    copies = copies_with_places(messages, deduplicate=deduplicate)
+    return copies.select(*MESSAGE_KEY, "key", "value", F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"))
+
+
 def tagged_messages(messages: DataFrame, marker: str = TAG_MARKER) -> DataFrame:
     """Messages whose value bytes begin with the marker (topic, key, value as bytes)."""
     return messages.where(has_marker(F.col("value"), marker, binary=True)).select("topic", "key", "value")
@@ -90,19 +96,12 @@ def start_republish(
         copies = eligible_copies(messages, deduplicate=deduplicate)
         writer = copies.writeStream.outputMode("append").format("kafka").options(**(sink_options or {}))
     else:
-        copies = copies_with_places(messages, deduplicate=deduplicate)
+        copies = file_copies(messages, deduplicate)
         if sink_folder is None:
             raise ValueError("a file topic needs a folder")
 
         def append(batch: DataFrame, epoch: int) -> None:
-            out = batch.select(
-                *MESSAGE_KEY,
-                "key",
-                "value",
-                F.current_timestamp().alias("timestamp"),
-                F.lit(1).alias("timestampType"),
-                F.lit("copy").alias("kind"),
-            )
+            out = batch.withColumn("kind", F.lit("copy"))
             # A partitioned write makes no file for a batch without rows. The loop reads this folder, so
             # an empty file would start the next batch, and so on for ever.
             writer = out.write.format(sink_format).options(**(sink_options or {})).partitionBy("kind")
