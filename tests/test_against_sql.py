@@ -27,6 +27,7 @@ CASES = {
     "window_summary_rollup_daily": (S.window_summary_rollup_daily, S.WINDOW_SUMMARY_ROLLUP_DAILY_SQL),
     "window_summary_rollup_monthly": (S.window_summary_rollup_monthly, S.WINDOW_SUMMARY_ROLLUP_MONTHLY_SQL),
     "summary_type_frequencies": (S.summary_type_frequencies, S.SUMMARY_TYPE_FREQUENCIES_SQL),
+    "summary_record_binding": (S.summary_record_binding, S.SUMMARY_RECORD_BINDING_SQL),
     "window_summary_upsert": (S.window_summary_upsert, S.WINDOW_SUMMARY_UPSERT_SQL),
     "merged_daily_rollup": (S.merged_daily_rollup, S.MERGED_DAILY_ROLLUP_SQL),
     "parse_transactions": (M.parse_transactions_job, M.PARSE_TRANSACTIONS_SQL),

@@ -159,7 +159,25 @@ def test_upsert_table_rerun_leaves_content(spark, sf0001, tmp_path):
     once = rows(first)
     second = S.upsert_summary_table(spark, table, fresh, stored)
     assert rows(second) == once
-    assert latest_snapshot(spark, table) == 1
+    assert latest_snapshot(spark, f"{table}/manifest") == 1
+
+
+def test_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
+    from txflow.sources.daytable import DayTable
+
+    schema = "window_start timestamp, account string, bucket_counts map<string,map<string,bigint>>, total_amount bigint"
+    row = lambda day, account, total: (dt.datetime(2026, 3, day, 23, 55, tzinfo=dt.timezone.utc), account, None, total)
+    table = DayTable(spark, str(tmp_path), spark.createDataFrame([row(1, "A", 1), row(1, "A", 1), row(2, "A", 2), row(3, "B", 3)], schema))
+    table.merge(spark.createDataFrame([row(3, "B", 30)], schema))
+    before = table.manifest()
+    files = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    table.merge(spark.createDataFrame([row(2, "A", 20), row(4, None, 4)], schema))
+    after = table.manifest()
+    assert {d for d in after if after[d] != before.get(d)} == {max(after) - 2, max(after)}
+    assert all(f.stat().st_mtime_ns == t for f, t in files.items())
+    assert sorted(r.total_amount for r in table.read().collect()) == [1, 1, 4, 20, 30]
+    table.merge(spark.createDataFrame([], schema))
+    assert table.manifest() == after and table.read().count() == 5
 
 
 def test_hot_account_summary_equals_brute_force(spark):

@@ -20,7 +20,8 @@ from txflow.operators.user_aggregates import BucketMap, LongTotal
 from txflow.plans import job
 from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, distinct_values, messages
 from txflow.session import run_dir
-from txflow.sources.sinks import latest_snapshot, read_latest_snapshot, read_or_empty, write_snapshot, write_split
+from txflow.sources.daytable import DayTable
+from txflow.sources.sinks import read_latest_snapshot, read_or_empty, write_snapshot, write_split
 from txflow.sources.tables import read_table
 from txflow.sources.topics import distinct_messages
 
@@ -181,19 +182,14 @@ def summary_record_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_summary_table(spark: SparkSession, table_dir: str, fresh: DataFrame, initial: DataFrame) -> DataFrame:
-    """Merge ``fresh`` summaries into the summary table kept under ``table_dir`` and
-    return the table as it now stands.
-
-    The table is a series of snapshot folders; its newest snapshot is the table
-    (``initial`` stands in while the folder holds none). The merged table is written
-    as the next snapshot, which takes the place of the one it was merged from;
-    nothing is deleted. Merging the same fresh rows again leaves its content as it
-    is.
+    """Merge ``fresh`` summaries into the summary table kept by day under ``table_dir``, and return the table as it now stands.
+
+    ``initial`` stands in while the folder holds no table. Only the days of the fresh rows are read and written again. Merging the
+    same fresh rows again leaves the table's content as it is.
     """
-    current = initial if latest_snapshot(spark, table_dir) is None else read_latest_snapshot(spark, table_dir)
-    merged = upsert_summaries(current.select(*initial.columns), fresh)
-    write_snapshot(merged, table_dir)
-    return read_latest_snapshot(spark, table_dir)
+    table = DayTable(spark, table_dir, initial)
+    table.merge(fresh)
+    return table.read()
 
 
 @job
@@ -201,8 +197,8 @@ def window_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge fresh 5-minute summaries of the topics into the stored summaries,
     replacing stored rows of the same window and account.
 
-    The summary table lives in a run folder that starts out as the stored table;
-    the merged table is written there as its next snapshot and read back.
+    The summary table lives in a run folder that starts out as the stored table. It is
+    kept by day, and read back once merged.
     """
     table_dir = f"{run_dir(spark, 'window_summary_upsert')}/summary_table"
     fresh = summaries.windowed_summary(messages(spark, tables_dir))
