@@ -131,10 +131,10 @@ def train(texts: DataFrame) -> CharModel:
         discount = F.when(F.col("n") == 1, cut[1]).when(F.col("n") == 2, cut[2]).otherwise(cut[3])
         own = level.withColumn("context", F.floor(F.col("gram") / SYMBOLS)).withColumn("cut", discount)
         context = own.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("freed"))
-        joined = own.join(context, "context").select("gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p")).toPandas()
+        joined = own.join(context, "context").select(F.col("gram").cast("int"), ((F.col("n") - F.col("cut")) / F.col("total")).cast("float").alias("p")).toArrow()
         spare = np.ones(SYMBOLS ** (k - 1))
-        rows = context.select("context", (F.col("freed") / F.col("total")).alias("spare")).toPandas()
-        spare[rows["context"].to_numpy(np.int64)] = rows["spare"]
+        rows = context.select("context", (F.col("freed") / F.col("total")).alias("spare")).toArrow()
+        spare[rows["context"].to_numpy()] = rows["spare"].to_numpy()
         table = np.repeat(spare, SYMBOLS) * (np.tile(table, SYMBOLS) if k > 1 else table[0])
-        table[joined["gram"].to_numpy(np.int64)] += joined["p"]
+        table[joined["gram"].to_numpy()] += joined["p"].to_numpy()
     return CharModel(symbol, np.log(table).astype(np.float32))

@@ -165,9 +165,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         used = np.flatnonzero(seen.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(seen[0, used], pa.int64()), pa.array(seen[1, used], pa.int64())], names=["slot", "other", "toxic"])
 
-    counts = marked.mapInArrow(count, "slot long, other long, toxic long").groupBy("slot").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toPandas()
+    counts = marked.mapInArrow(count, "slot long, other long, toxic long").groupBy("slot").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow()
     seen = np.zeros((2, SLOTS + 1), dtype=np.int64)
-    seen[:, counts["slot"].to_numpy(np.int64)] = counts[["other", "toxic"]].to_numpy(np.int64).T
+    seen[:, counts["slot"].to_numpy()] = counts["other"].to_numpy(), counts["toxic"].to_numpy()
     if not seen[0, SLOTS] or not seen[1, SLOTS]:
         return rows.select("doc_id", F.lit(0.0).alias("score"))
     rate = seen[1, SLOTS] / seen[:, SLOTS].sum()

@@ -125,13 +125,28 @@ def repeated_share(words: np.ndarray, both: np.ndarray) -> float:
     return again / (len(words) + 20)
 
 
+def most_frequent(corrections: DataFrame, most: int = FREQUENT) -> pa.Table:
+    """``entry`` and ``weight`` of the most frequent entries, at most so many, in order of ``entry``.
+
+    The cut-off comes from a small histogram of how often entries were read, so nothing else leaves the executors."""
+    step = F.floor(F.log2("n") * 16).cast("int")
+    least, total = None, 0
+    for r in corrections.groupBy(step.alias("step")).count().sort(F.desc("step")).collect():
+        total += r["count"]
+        if total > most:
+            break
+        least = r["step"]
+    chosen = corrections.where(F.lit(False) if least is None else step >= least)
+    return chosen.select("entry", "weight").toArrow().sort_by("entry")
+
+
 def text_scores(texts: DataFrame, model: WordModel) -> DataFrame:
     """``(key, total, size, repeats)`` for each ``key`` (a long) of ``texts`` (key, text): log probability, number of
     characters that are not white space, and :func:`repeated_share`. Rows with the same key must have the same text."""
-    top = model.corrections.orderBy(F.desc("n"), "entry").limit(FREQUENT).select("entry", "weight").toPandas().sort_values("entry")
+    top = most_frequent(model.corrections)
     # The last entry keeps every search inside the table.
-    entries = np.append(top["entry"].to_numpy(np.int64), np.iinfo(np.int64).max)
-    shared = texts.sparkSession.sparkContext.broadcast((model.letters.symbol, model.letters.log_prob, entries, np.append(top["weight"].to_numpy(float), 0.0)))
+    entries = np.append(top["entry"].to_numpy(), np.iinfo(np.int64).max)
+    shared = texts.sparkSession.sparkContext.broadcast((model.letters.symbol, model.letters.log_prob, entries, np.append(top["weight"].to_numpy().astype(float), 0.0)))
     new_word, names = model.new_word, ["key", "entry", "value", "size", "repeats"]
 
     def read(batches):
