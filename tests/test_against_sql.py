@@ -58,6 +58,7 @@ CASES = {
     "encode_transactions": (M.encode_transactions_job, M.ENCODE_TRANSACTIONS_SQL),
     "publish_transactions_keyed": (M.publish_transactions_keyed, M.PUBLISH_TRANSACTIONS_KEYED_SQL),
     "account_statement": (T.account_statement, T.ACCOUNT_STATEMENT_SQL),
+    "transaction_velocity": (T.transaction_velocity, T.TRANSACTION_VELOCITY_SQL),
     "compacted_topic_table": (T.compacted_topic_table, T.COMPACTED_TOPIC_TABLE_SQL),
     "topic_key_profile": (T.topic_key_profile, T.TOPIC_KEY_PROFILE_SQL),
     "republish_reconciliation": (T.republish_reconciliation, T.REPUBLISH_RECONCILIATION_SQL),

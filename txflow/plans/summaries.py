@@ -14,6 +14,7 @@ from txflow.functions.times import month_start, period_start
 from txflow.operators import audit, countmaps, summaries
 from txflow.operators.nested import bind_nested
 from txflow.operators.parsing import parse_transactions, type_key, with_amount_readings
+from txflow.operators.typelabels import clean_types
 from txflow.operators.udaf import run_aggregate
 from txflow.operators.upsert import materialized, unreplaced_rows, upsert_summaries
 from txflow.operators.user_aggregates import BucketMap, LongTotal
@@ -181,6 +182,17 @@ def summary_record_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("window_start", "account", F.explode("faults").alias("path"))
 
 
+@job
+def summary_type_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored summaries with one label for transaction types that differ only in case or outer white space.
+
+    The cleaned table is written as a snapshot that takes the stored table's place."""
+    stored = materialized(stored_summaries(spark, tables_dir).withColumn("_row", F.monotonically_increasing_id()), "numbered_summaries")
+    table_dir = f"{run_dir(spark, 'summary_type_cleanup')}/summary_table"
+    write_snapshot(clean_types(stored, "_row"), table_dir)
+    return read_latest_snapshot(spark, table_dir)
+
+
 def upsert_summary_table(spark: SparkSession, table_dir: str, fresh: DataFrame, initial: DataFrame) -> DataFrame:
     """Merge ``fresh`` summaries into the summary table kept by day under ``table_dir``, and return the table as it now stands.
 

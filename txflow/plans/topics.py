@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txflow.config import HOUR_SECONDS, TAG_MARKER, TAG_PREFIX
+from txflow.config import HOUR_SECONDS, SUMMARY_WINDOW_SECONDS, TAG_MARKER, TAG_PREFIX
 from txflow.functions.amounts import amount_long
 from txflow.functions.tags import has_marker
 from txflow.functions.times import period_start
 from txflow.operators import summaries
 from txflow.operators.parsing import parse_transactions
+from txflow.operators.upsert import materialized
 from txflow.plans import job
 from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, messages
 from txflow.plans.summaries import WINDOWED_TX_SUMMARY_SQL, stored_summaries
@@ -57,6 +58,30 @@ def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def recent_activity(transactions: DataFrame, seconds: int) -> DataFrame:
+    """Per account and second with transactions: number and amount total of those in the last so many seconds, this one included.
+
+    Time is cut into blocks of that length. Each second also stands in the next block, as its past, so a block holds all that
+    its own seconds look back on, and a busy account is spread over its blocks."""
+    each = transactions.groupBy("account", "event_time").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    second = F.unix_seconds("event_time")
+    each = each.withColumn("second", second).withColumn("own", F.floor(second / seconds))
+    each = each.withColumn("block", F.explode(F.array("own", F.col("own") + 1)))
+    last = Window.partitionBy("account", "block").orderBy("second").rangeBetween(1 - seconds, 0)
+    counted = each.withColumns({"recent_count": F.sum("n").over(last), "recent_total": F.sum("total").over(last)})
+    return counted.where("own = block").select("account", "event_time", "recent_count", "recent_total")
+
+
+@job
+def transaction_velocity(spark: SparkSession, tables_dir: str, seconds: int = SUMMARY_WINDOW_SECONDS) -> DataFrame:
+    """Per transaction of the account statements, how many transactions its account made in the five minutes up to it, and their total:
+    for limits and fraud checks. All transactions of the same second count."""
+    statement = materialized(account_statement(spark, tables_dir).select("account", "position", "event_time", "amount"), "account_statement")
+    recent = recent_activity(statement, seconds).withColumnsRenamed({"account": "_account", "event_time": "_time"})
+    found = statement.join(recent, F.col("account").eqNullSafe(F.col("_account")) & (F.col("event_time") == F.col("_time")))
+    return found.select("account", "position", "event_time", "amount", "recent_count", "recent_total")
+
+
 @job
 def compacted_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest message per topic, partition and key. A key whose newest message has no
@@ -172,6 +197,11 @@ SELECT account, row_number() OVER w AS position, topic, seqid, event_time, tx_ty
        CAST(sum(amount) OVER w AS BIGINT) AS running_total
 FROM once WINDOW w AS (PARTITION BY account ORDER BY event_time, topic, value ROWS UNBOUNDED PRECEDING)"""
 
+TRANSACTION_VELOCITY_SQL = f"""
+SELECT account, position, event_time, amount, count(*) OVER w AS recent_count, CAST(sum(amount) OVER w AS BIGINT) AS recent_total
+FROM ({ACCOUNT_STATEMENT_SQL})
+WINDOW w AS (PARTITION BY account ORDER BY event_time RANGE BETWEEN INTERVAL 299 SECONDS PRECEDING AND CURRENT ROW)"""
+
 COMPACTED_TOPIC_TABLE_SQL = """
 WITH newest AS (
   SELECT DISTINCT topic, "partition", "key", "offset", value, "timestamp" FROM tx_messages WHERE "key" IS NOT NULL
