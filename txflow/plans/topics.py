@@ -16,8 +16,13 @@ from txflow.operators.upsert import materialized
 from txflow.plans import job
 from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, messages
 from txflow.plans.summaries import WINDOWED_TX_SUMMARY_SQL, stored_summaries
+from txflow.session import run_dir
+from txflow.sources.sinks import read_or_empty
 from txflow.sources.topics import distinct_messages
 
+# Partitions of a topic that is rebuilt for replay.
+REPLAY_PARTITIONS = 12
+
 
 @job
 def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,6 +87,30 @@ def transaction_velocity(spark: SparkSession, tables_dir: str, seconds: int = SU
     return found.select("account", "position", "event_time", "amount", "recent_count", "recent_total")
 
 
+@job
+def transaction_replay_topic(spark: SparkSession, tables_dir: str, partitions: int = REPLAY_PARTITIONS) -> DataFrame:
+    """The transaction topics rebuilt for replay: each account's messages in one partition, in the order of their event time, so that
+    consumers meet no late message. Returns where every message went.
+
+    Offsets are first counted within each hour of a partition and then moved up by those of its earlier hours, so no task
+    orders a whole partition. The new topic is a folder with one sub-folder per partition."""
+    rows = parse_transactions(distinct_messages(messages(spark, tables_dir).select(*KEY, "value", "timestamp")), keep=[*KEY, "value", "timestamp"])
+    rows = rows.where(F.col("event_time").isNotNull()).withColumn("hour", period_start(F.col("event_time"), HOUR_SECONDS))
+    rows = rows.withColumn("new_partition", F.pmod(F.xxhash64("account"), F.lit(partitions)).cast("int"))
+    order = Window.partitionBy("new_partition", "hour").orderBy("event_time", "timestamp", *KEY)
+    rows = rows.withColumn("place", F.row_number().over(order) - 1)
+
+    earlier = Window.partitionBy("new_partition").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("new_partition", "hour").agg(F.count(F.lit(1)).alias("n"))
+    hours = hours.select("new_partition", "hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = rows.join(hours, ["new_partition", "hour"]).select(
+        *KEY, F.col("account").cast("binary").alias("key"), "value", "new_partition", (F.col("place") + F.col("before")).alias("new_offset"), "timestamp"
+    )
+    topic = f"{run_dir(spark, 'transaction_replay_topic')}/topic"
+    placed.sortWithinPartitions("new_partition", "new_offset").write.partitionBy("new_partition").parquet(topic)
+    return read_or_empty(spark, topic, placed.schema).select(*KEY, "key", "value", "new_partition", "new_offset")
+
+
 @job
 def compacted_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest message per topic, partition and key. A key whose newest message has no
