@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from txflow.llm.charmodel import ORDER, CharModel
 from txflow.llm.charmodel import train as train_letters
-from txflow.llm.common import mix64, stored
+from txflow.llm.common import BROADCAST_ROWS, mix64, stored
 from txflow.session import ship_by_value
 
 WORD = r"\w+|[^\w\s]+"
@@ -111,8 +111,10 @@ def train(texts: DataFrame) -> WordModel:
     known = known.select("word", "spelling", "read", alone.alias("alone")).join(after, "word")
     known = stored(known, "known_words")
     single = known.select(F.col("word").alias("entry"), (F.col("alone") - float(np.log(share)) - F.col("spelling") + F.col("spare")).alias("weight"), F.col("read").alias("n"))
-    joined = both.select("entry", "before", "word", "n", "cut").join(known.select("word", "alone"), "word")
-    joined = joined.join(known.select(F.col("word").alias("before"), "total", "spare"), "before")
+    # There are far fewer words than pairs. While they are few enough to broadcast, the pairs need no shuffle here.
+    hint = F.broadcast if known.count() <= BROADCAST_ROWS else lambda df: df
+    joined = both.select("entry", "before", "word", "n", "cut").join(hint(known.select("word", "alone")), "word")
+    joined = joined.join(hint(known.select(F.col("word").alias("before"), "total", "spare")), "before")
     backed = F.col("spare") + F.col("alone")
     double = joined.select("entry", (F.log((F.col("n") - F.col("cut")) / F.col("total") + F.exp(backed)) - backed).alias("weight"), "n")
     return WordModel(letters, float(np.log(share)), stored(single.unionByName(double).withColumn("weight", F.col("weight").cast("float")), "corrections"))
