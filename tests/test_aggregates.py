@@ -104,10 +104,10 @@ def test_user_bucket_map_equals_builtin(spark, sf001):
     assert user == built
 
 
-def test_user_aggregate_ignores_partitioning_and_flushes(spark, monkeypatch):
+def test_user_aggregate_ignores_partitioning_and_blocks(spark, monkeypatch):
     import txflow.operators.udaf as udaf
 
-    monkeypatch.setattr(udaf, "MAX_GROUPS_PER_TASK", 3)
+    monkeypatch.setattr(udaf, "BLOCK_ROWS", 30)
     # Made-up rows: 50 keys including a NULL key, spread over several partitions.
     rows = [(None if i % 10 == 0 else f"k{i % 7}", i, "t" if i % 3 else None, float(i * 20)) for i in range(500)]
     df = spark.createDataFrame(rows, "k string, v long, t string, a double")
