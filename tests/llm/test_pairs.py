@@ -55,6 +55,17 @@ def test_drop_near_copies_keeps_one_of_each_group(spark):
     assert drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_rows_not_ids(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(50)) for c in "wv")
+    rows = [(7, text), (2, text), (7, other), (2, text), (3, other + " end"), (5, ""), (5, ""), (8, None)]
+    docs = spark.createDataFrame([(i, t, 1, 1) for i, t in rows], "doc_id long, text string, _row int, row int")
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept.collect()) == [(2, text), (3, other + " end"), (5, ""), (5, ""), (8, "")]
+    kept = drop_near_copies(docs.where("doc_id <> 3"))
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept.collect()) == [(2, text), (5, ""), (5, ""), (7, other), (8, "")]
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(0, i) for i in range(1, 60)] + [(5, 5), (7, 0)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

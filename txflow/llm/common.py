@@ -32,7 +32,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it is counted to hold at most ``rows`` rows of
     a few plain columns; otherwise unchanged, and Spark shuffles both sides."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    return F.broadcast(df) if df.count() <= rows else df
+
+
+def free_prefix(df: DataFrame) -> str:
+    """Underscores with which no column of ``df`` begins, for helper columns beside those of a caller."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -33,12 +33,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txflow.llm.common import connected_components, mix64, small_side, stored
+from txflow.llm.common import connected_components, free_prefix, mix64, small_side, stored
 from txflow.llm.shingles import shingle_sets
 from txflow.session import shared_dir, ship_by_value
 
-# Slots of the shared shingle counts (1 MB) and of the filter on compared sets (2 MB).
-COUNT_SLOTS = 1 << 18
+# The table of shared shingle counts has a slot for so many bytes of text, but at least 262,144 and
+# at most 16 million (16 MB). Past that, rare shingles are told apart less well, and more chance pairs have to be compared.
+SLOT_BYTES = 256
+MIN_SLOTS = 1 << 18
+MAX_SLOTS = 1 << 24
+# Bits of the filter on compared sets (2 MB).
 FILTER_BITS = 1 << 24
 CHUNK = 1 << 14
 # Counters of a set's profile: how many of its shingles hash to each.
@@ -58,29 +62,36 @@ class Similarity:
         return n - (self.num * n + self.den - 1) // self.den + 1 if n else 0
 
 
-def shingle_counts(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """In how many documents shingles of each slot occur. Each task adds up its own
-    table and sends it in chunks; the result has a fixed size."""
+def count_slots(docs: DataFrame, text: str) -> int:
+    """Slots of the table of shingle counts, a power of two that grows with the text."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return min(MAX_SLOTS, max(MIN_SLOTS, 1 << (size // SLOT_BYTES).bit_length()))
+
+
+def shingle_levels(docs: DataFrame, text: str, words: int) -> np.ndarray:
+    """Rarity level of each slot, from the number of documents in which its shingles occur. Each task adds up its own
+    table and sends it in chunks of one byte a slot, so it counts a slot up to 255 times."""
+    slots = count_slots(docs, text)
 
     def count(batches):
-        total = np.zeros(COUNT_SLOTS, dtype=np.int64)
+        total = np.zeros(slots, dtype=np.int32)
         for batch in batches:
             for _, grams in shingle_sets(batch.column(0), words):
-                np.add.at(total, (grams % np.uint64(COUNT_SLOTS)).astype(np.int64), 1)
-        chunks = total.reshape(-1, CHUNK)
+                np.add.at(total, (grams % np.uint64(slots)).astype(np.int64), 1)
+        chunks = np.minimum(total, 255).astype(np.uint8).reshape(-1, CHUNK)
         used = np.flatnonzero(chunks.any(axis=1))
-        yield pa.RecordBatch.from_pydict({"chunk": pa.array(used, pa.int32()), "counts": pa.array([chunks[i].astype("<u4").tobytes() for i in used], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"chunk": pa.array(used, pa.int32()), "counts": pa.array([chunks[i].tobytes() for i in used], pa.binary())})
 
     def add(pdf: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(CHUNK, dtype=np.int64)
         for raw in pdf["counts"]:
-            total += np.frombuffer(raw, dtype="<u4")
-        return pd.DataFrame({"chunk": pdf["chunk"].iloc[:1], "counts": [total.tobytes()]})
+            total += np.frombuffer(raw, dtype=np.uint8)
+        return pd.DataFrame({"chunk": pdf["chunk"].iloc[:1], "levels": [order_levels(total).astype(np.uint8).tobytes()]})
 
     parts = docs.select(text).mapInArrow(count, "chunk int, counts binary")
-    total = np.zeros((COUNT_SLOTS // CHUNK, CHUNK), dtype=np.int64)
-    for row in parts.groupBy("chunk").applyInPandas(add, "chunk int, counts binary").collect():
-        total[row["chunk"]] = np.frombuffer(row["counts"], dtype=np.int64)
+    total = np.zeros((slots // CHUNK, CHUNK), dtype=np.uint8)
+    for row in parts.groupBy("chunk").applyInPandas(add, "chunk int, levels binary").toLocalIterator():
+        total[row["chunk"]] = np.frombuffer(row["levels"], dtype=np.uint8)
     return total.reshape(-1)
 
 
@@ -117,7 +128,7 @@ def document_sets(docs: DataFrame, doc_id: str, text: str, sim: Similarity, leve
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(node)
-                keys = (level[(grams % np.uint64(COUNT_SLOTS)).astype(np.int64)] << np.uint64(56)) | (grams >> np.uint64(8))
+                keys = (level[(grams % np.uint64(len(level))).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
                 profiles.append(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=PROFILE))
                 p = sim.window(n)
                 pivots.append(np.sort(np.partition(keys, p - 1)[:p]).astype(np.int64))
@@ -133,9 +144,11 @@ def document_sets(docs: DataFrame, doc_id: str, text: str, sim: Similarity, leve
 
 
 def region_members(sets: DataFrame, sim: Similarity) -> DataFrame:
-    """Every region with two or more different sets: one row for each set but the centre,
-    with the centre beside it. Regions are read as a sorted stream, so none is held. Most regions hold a
-    ``single`` pair that met by chance; such a pair is dropped here if its places rule out a link.
+    """Every region with two or more different sets: one row for each set but the centre, with the centre and the
+    next smaller set (``beside``). Regions are read as a sorted stream, so none is held.
+
+    The sets of a pivot are sorted by size, and a region ends where the next set is too large for a link with any before
+    it. Most regions hold a ``single`` pair that met by chance; such a pair is dropped here if its places rule out a link.
 
     ``place`` packs a set's size and the pivot's position among its own.
     """
@@ -143,34 +156,38 @@ def region_members(sets: DataFrame, sim: Similarity) -> DataFrame:
     rows = rows.select("pivot", "node", (F.shiftleft("n", 32) + F.col("pos")).alias("place"))
 
     def stream(batches):
-        last = None  # Pivot, node, centre and the centre's place at the end of the last batch.
-        held = np.zeros((0, 5), dtype=np.int64)  # The last region's only row so far; more may follow.
+        # The last row so far: pivot, node, place, its region, the region's centre and the centre's place.
+        last = ()
+        held = np.zeros((0, 6), dtype=np.int64)  # The last region's only row so far; more may follow.
+        given = None  # The last region of which rows were given out.
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            pivot, node, place = (batch.column(i).to_numpy() for i in range(3))
+            pivot, node, place = (np.concatenate([np.array(last[i : i + 1], dtype=np.int64), batch.column(i).to_numpy()]) for i in range(3))
+            size = place >> 32
             first = np.ones(len(pivot), dtype=bool)
-            first[1:] = pivot[1:] != pivot[:-1]
-            again = np.zeros(len(pivot), dtype=bool)
-            again[1:] = ~first[1:] & (node[1:] == node[:-1])
-            if last is not None and pivot[0] == last[0]:
-                first[0] = False
-                again[0] = node[0] == last[1]
-            at = np.maximum.accumulate(np.where(first, np.arange(len(pivot)), -1))
+            first[1:] = (pivot[1:] != pivot[:-1]) | (size[:-1] * sim.den < size[1:] * sim.num)
+            beside = np.roll(node, 1)
+            again = ~first & (node == beside)
+            at = np.maximum.accumulate(np.where(first, np.arange(len(pivot)), 0))
+            region = mix64((pivot ^ size << 40).view(np.uint64)).view(np.int64)[at]
             centre, centre_place = node[at], place[at]
-            if at[0] < 0:
-                centre[at < 0], centre_place[at < 0] = last[2], last[3]
-            more = last is not None and last[4] == pivot[0]  # The first region has had rows before.
+            if last:
+                old = at == 0
+                region[old], centre[old], centre_place[old] = last[3:]
             keep = ~again & (node != centre)
-            rows = np.concatenate([held, np.column_stack([pivot, node, place, centre, centre_place])[keep]])
-            last = (pivot[-1], node[-1], centre[-1], centre_place[-1], rows[-1, 0] if len(rows) else last and last[4])
+            keep[0] &= not last  # It came with the last batch.
+            rows = np.concatenate([held, np.column_stack([region, node, place, centre, centre_place, beside])[keep]])
             single = np.ones(len(rows), dtype=bool)
             single[1:] &= rows[1:, 0] != rows[:-1, 0]
             single[:-1] &= rows[1:, 0] != rows[:-1, 0]
-            if more and not len(held) and len(rows) and rows[0, 0] == pivot[0]:
+            if len(rows) and rows[0, 0] == given:
                 single[0] = False
+            last = (pivot[-1], node[-1], place[-1], region[-1], centre[-1], centre_place[-1])
             wait = len(rows) > 0 and single[-1]
             held = rows[-1:] if wait else rows[:0]
+            if len(rows) > wait:
+                given = rows[-1 - wait, 0]
             yield packed(rows[:-1] if wait else rows, single[:-1] if wait else single)
         yield packed(held, np.ones(len(held), dtype=bool))
 
@@ -178,10 +195,10 @@ def region_members(sets: DataFrame, sim: Similarity) -> DataFrame:
         n, pos = rows[:, [2, 4]] >> 32, rows[:, [2, 4]] & 0xFFFFFFFF
         fits = (n - pos).min(axis=1) * (sim.num + sim.den) >= n.sum(axis=1) * sim.num
         keep = ~single | fits
-        return pa.RecordBatch.from_arrays([*[pa.array(rows[keep, i]) for i in range(5)], pa.array(single[keep])], names=["pivot", "node", "place", "centre", "centre_place", "single"])
+        return pa.RecordBatch.from_arrays([*[pa.array(rows[keep, i]) for i in range(6)], pa.array(single[keep])], names=["pivot", "node", "place", "centre", "centre_place", "beside", "single"])
 
-    wanted = "pivot long, node long, place long, centre long, centre_place long, single boolean"
-    return rows.repartition("pivot").sortWithinPartitions("pivot", "node").mapInArrow(stream, wanted)
+    wanted = "pivot long, node long, place long, centre long, centre_place long, beside long, single boolean"
+    return rows.repartition("pivot").sortWithinPartitions("pivot", "place", "node").mapInArrow(stream, wanted)
 
 
 def central(members: DataFrame) -> DataFrame:
@@ -197,6 +214,14 @@ def central(members: DataFrame) -> DataFrame:
     return placed.where("node <> centre")
 
 
+def neighbours(members: DataFrame) -> DataFrame:
+    """For each set the two that lie beside it in most regions, two at least: pairs ``node``, ``centre``. They connect
+    most copies that are too far from the centre of their group, before all others of the region are tried."""
+    beside = members.where("node <> beside").groupBy("node", "beside").agg(F.count("*").alias("shared")).where("shared > 1")
+    ranked = beside.groupBy("node").agg(F.max(F.struct("shared", "beside")).alias("x"), F.max(F.struct("shared", -F.col("beside"))).alias("y"))
+    return ranked.select("node", F.explode(F.array("x.beside", -F.col("y.col2"))).alias("centre")).distinct()
+
+
 def may_link(a: str, b: str, sim: Similarity) -> F.Column:
     """Whether two sets that share a pivot at the given places can reach the threshold
     when it is the first that they share: what follows it bounds the intersection."""
@@ -273,7 +298,7 @@ def jaccard_components(docs: DataFrame, sim: Similarity = Similarity(), doc_id:
     ship_by_value()
     spark = docs.sparkSession
     shared_dir(spark)
-    levels = spark.sparkContext.broadcast(order_levels(shingle_counts(docs, text, sim.words)))
+    levels = spark.sparkContext.broadcast(shingle_levels(docs, text, sim.words))
     sets = stored(document_sets(docs, doc_id, text, sim, levels), "shingle_sets")
     nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("low"), F.max_by("profile", F.size("profile")).alias("profile"))
     nodes = stored(nodes, "shingle_set_nodes")
@@ -282,6 +307,7 @@ def jaccard_components(docs: DataFrame, sim: Similarity = Similarity(), doc_id:
 
     near = lambda df: df.where(F.col("inter") * (sim.num + sim.den) >= F.col("total") * sim.num)
     star = members.where(may_link("place", "centre_place", sim)).select("node", "centre").unionByName(regions.where("single").select("node", "centre"))
+    star = star.unionByName(neighbours(regions.where("NOT single")))
     star = star.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
     star = compare(docs, doc_id, text, alike(star, nodes, sim), sim).checkpoint()
     first = connected_components(near(star).select("a", "b"))
@@ -314,7 +340,18 @@ def jaccard_components(docs: DataFrame, sim: Similarity = Similarity(), doc_id:
 
 def drop_near_copies(docs: DataFrame, sim: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest
-    ``doc_id``. Documents without words, and rows with a NULL ``doc_id``, all stay."""
-    found = jaccard_components(docs, sim, doc_id, text)
-    gone = found.where("component_id <> doc_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(small_side(gone), doc_id, "left_anti")
+    ``doc_id``. Documents without words, and rows with a NULL ``doc_id``, all stay.
+
+    Rows are told apart by id and text: a row that repeats both goes, and one that shares only its id with a near copy stays.
+    """
+    row = f"{free_prefix(docs)}row"
+    key = F.xxhash64(doc_id, text).alias(row)
+    found = jaccard_components(docs.select(key, F.col(text).alias("text")), sim, row, "text").where("n_shingles > 0")
+    ids = docs.where(F.col(doc_id).isNotNull()).groupBy(key).agg(F.min(doc_id).alias("id"), F.count("*").alias("rows"))
+    found = stored(found.select(F.col("doc_id").alias(row), "component_id").distinct().join(ids, row), "near_copy_rows")
+    first = found.groupBy("component_id").agg(F.min(F.struct("id", row)).alias("first"))
+    gone = found.join(first, "component_id").where(F.col(row) != F.col(f"first.{row}")).select(row)
+    kept = docs.withColumn(row, key).join(small_side(gone), row, "left_anti")
+    repeated = small_side(found.where("rows > 1").select(row))
+    once = kept.join(repeated, row, "left_anti")
+    return once.unionByName(kept.join(repeated, row, "left_semi").dropDuplicates([row])).select(docs.columns)
