@@ -121,6 +121,7 @@ def test_boilerplate_lines_by_site(spark):
     rows += [(100 + i, "b.example", f"Read more\nbody {i}" if i < 4 else f"body {i}", "x") for i in range(200)]
     rows += [(900, None, "read more\nbody", "x"), (901, "a.example", None, "x"), (902, "a.example", "", "x"), (903, "a.example", "READ MORE", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, line string")
+    docs = docs.withColumns({c: docs["line"] for c in ("_site", "_lines", "__lines", "_rule_lines")})  # Names used inside.
     out = drop_boilerplate_lines(docs, dropped="cut")
     assert out.columns == [*docs.columns, "cut"]
     found = {r["doc_id"]: (r["text"], r["cut"]) for r in out.collect()}

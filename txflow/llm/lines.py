@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txflow.llm.common import small_side
+from txflow.llm.common import free_prefix, small_side
 
 # Share of a site's pages above which a line is boilerplate. A notice that only some of a site's sections
 # carry is on a few per cent of its pages; a sentence of its own is on one.
@@ -50,12 +50,13 @@ def drop_boilerplate_lines(
     nothing but boilerplate keeps an empty text. Blank lines stay.
     """
     rules = boilerplate_lines(docs, site, text, ratio, min_pages)
-    rules = rules.groupBy(F.col("site").alias("_rule_site")).agg(F.collect_set("line").alias("_rule_lines"))
-    joined = docs.join(small_side(rules, BROADCAST_SITES), F.col(site) == F.col("_rule_site"), "left")
-    listed = lambda x: F.coalesce(F.array_contains("_rule_lines", line_key(x)), F.lit(False))
+    rule_site, rule_lines = (free_prefix(docs) + c for c in ("site", "lines"))
+    rules = rules.groupBy(F.col("site").alias(rule_site)).agg(F.collect_set("line").alias(rule_lines))
+    joined = docs.join(small_side(rules, BROADCAST_SITES), F.col(site) == F.col(rule_site), "left")
+    listed = lambda x: F.coalesce(F.array_contains(rule_lines, line_key(x)), F.lit(False))
     kept = F.filter(text_lines(text), lambda x: ~listed(x))
-    cleaned = F.when(F.col("_rule_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    cleaned = F.when(F.col(rule_lines).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     columns = [cleaned.alias(c) if c == text else docs[c] for c in docs.columns if c != dropped]
     if dropped:
-        columns.append(F.when(F.col("_rule_lines").isNull() | F.col(text).isNull(), 0).otherwise(F.size(text_lines(text)) - F.size(kept)).alias(dropped))
+        columns.append(F.when(F.col(rule_lines).isNull() | F.col(text).isNull(), 0).otherwise(F.size(text_lines(text)) - F.size(kept)).alias(dropped))
     return joined.select(*columns)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txflow.llm.common import text_slices
+from txflow.llm.common import free_prefix, text_slices
 from txflow.session import shared_dir, ship_by_value
 
 SLOTS = 1 << 15
@@ -130,9 +130,10 @@ def mix_to_targets(
     shared_dir(docs.sparkSession)
     domains = list(targets)
     table = docs.sparkSession.sparkContext.broadcast(learn_domains(labelled, domains))
-    own = docs.select(*[c for c in docs.columns if c.lower() not in ("tokens", "membership", "rate", "copies", "_m")]).withColumn("_m", membership(text, table))
-    members = own.select("_m.*").checkpoint()
+    m = free_prefix(docs) + "m"
+    own = docs.select(*[c for c in docs.columns if c.lower() not in ("tokens", "membership", "rate", "copies")]).withColumn(m, membership(text, table))
+    members = own.select(f"{m}.*").checkpoint()
     steps = fit_steps(members, [targets[d] for d in domains], total)
-    out = own.withColumn("tokens", F.col("_m.tokens")).withColumn("membership", F.col("_m.p")).drop("_m").withColumn("rate", rate_column("membership", steps))
+    out = own.withColumn("tokens", F.col(f"{m}.tokens")).withColumn("membership", F.col(f"{m}.p")).drop(m).withColumn("rate", rate_column("membership", steps))
     chance = F.pmod(F.xxhash64(doc_id, text), F.lit(1_000_003)) / 1_000_003
     return out.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txflow.llm.common import small_side
+from txflow.llm.common import free_prefix, small_side
 from txflow.llm.wordmodel import text_scores, train
 from txflow.session import shared_dir
 
@@ -36,27 +36,28 @@ def score_quality(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", t
     ``lang`` is a language of its own.
     """
     shared_dir(docs.sparkSession)
+    own = free_prefix(docs)  # Of helper columns.
     known = small_side(trusted.select(F.col(doc_id)).where(F.col(doc_id).isNotNull()).distinct())
     held_out = F.pmod(F.xxhash64(doc_id), F.lit(5)) == 0
     key = F.xxhash64(doc_id, text)
     good = docs.select(doc_id, F.col(text).alias("text"), F.col(lang).alias("lang"), key.alias("key")).join(known, doc_id, "left_semi")
     scores = text_scores(docs.where(F.col(text).isNotNull()).select(key.alias("key"), F.col(text).alias("text")), train(good.where(~held_out).select("text"))).checkpoint()
-    scores = small_side(scores.select(F.col("key").alias("_key"), F.col("total").alias("_total"), F.col("size").alias("_size"), F.col("repeats").alias("_repeats")))
-
-    sample = good.where(held_out).select("lang", "key").join(scores, F.col("key") == F.col("_key")).checkpoint()
-    usual = sample.agg(F.sum("_total") / F.sum("_size")).first()[0] or 0.0
-    mean = -(F.col("_total") + STEADY_CHARS * usual) / (F.col("_size") + STEADY_CHARS)
-    perplexity = F.when(F.col("_size") > 0, F.exp(mean))
-    scored = sample.select("lang", perplexity.alias("p"), "_repeats")
-    most = scored.agg(F.percentile_approx("_repeats", QUANTILE, 10000)).first()[0]
-    fluent = F.lit(True) if most is None else F.col("_repeats") <= max(REPEATS, most * MARGIN)
+    scores = small_side(scores.select(F.col("key").alias(own + "key"), F.col("total").alias(own + "total"), F.col("size").alias(own + "size"), F.col("repeats").alias(own + "repeats")))
+
+    sample = good.where(held_out).select("lang", "key").join(scores, F.col("key") == F.col(own + "key")).checkpoint()
+    usual = sample.agg(F.sum(own + "total") / F.sum(own + "size")).first()[0] or 0.0
+    mean = -(F.col(own + "total") + STEADY_CHARS * usual) / (F.col(own + "size") + STEADY_CHARS)
+    perplexity = F.when(F.col(own + "size") > 0, F.exp(mean))
+    scored = sample.select("lang", perplexity.alias("p"), own + "repeats")
+    most = scored.agg(F.percentile_approx(own + "repeats", QUANTILE, 10000)).first()[0]
+    fluent = F.lit(True) if most is None else F.col(own + "repeats") <= max(REPEATS, most * MARGIN)
     high = (F.percentile_approx("p", QUANTILE, 10000) * MARGIN).alias("limit")
     every = scored.agg(high).first()["limit"]
-    by_lang = scored.groupBy(F.col("lang").alias("_lang")).agg(high, F.count("*").alias("n"))
+    by_lang = scored.groupBy(F.col("lang").alias(own + "lang")).agg(high, F.count("*").alias("n"))
     raised = F.greatest(F.lit(every) - F.col("limit"), F.lit(0.0)) * HALF_WAY_DOCS / (F.col("n") + HALF_WAY_DOCS)
-    by_lang = by_lang.select("_lang", (F.col("limit") + raised).alias("_limit"))
+    by_lang = by_lang.select(own + "lang", (F.col("limit") + raised).alias(own + "limit"))
 
     kept = [c for c in docs.columns if c.lower() not in ("perplexity", "limit", "accepted")]
-    out = docs.select(*kept, key.alias("_key")).join(scores, "_key", "left").join(small_side(by_lang), F.col(lang).eqNullSafe(F.col("_lang")), "left")
-    out = out.withColumn("perplexity", perplexity).withColumn("limit", F.coalesce("_limit", F.lit(every if every is not None else float("inf"))))
-    return out.withColumn("accepted", F.coalesce((F.col("perplexity") <= F.col("limit")) & fluent, F.lit(False))).drop("_lang", "_limit", "_key", "_total", "_size", "_repeats")
+    out = docs.select(*kept, key.alias(own + "key")).join(scores, own + "key", "left").join(small_side(by_lang), F.col(lang).eqNullSafe(F.col(own + "lang")), "left")
+    out = out.withColumn("perplexity", perplexity).withColumn("limit", F.coalesce(own + "limit", F.lit(every if every is not None else float("inf"))))
+    return out.withColumn("accepted", F.coalesce((F.col("perplexity") <= F.col("limit")) & fluent, F.lit(False))).drop(own + "lang", own + "limit", own + "key", own + "total", own + "size", own + "repeats")
