@@ -5,14 +5,14 @@ other and from any third text, so whole documents are useless as pivots: every
 document would lie on every boundary. Single shingles serve as pivots instead.
 
 1. Shingles are put in one global order, rare ones first. The order comes from a
-   table of shared counts of fixed size, which every task holds; a collision in it
-   costs time, never a link.
+   table of shared counts, which every task holds and which grows with the text; a collision
+   in it costs time, never a link.
 2. A document lies in the region of a pivot when it contains it. Two documents within
    distance ``1 - s`` miss at most a share ``1 - s`` of each other's shingles, so it is
    enough to place each in the regions of that share of its first shingles, and one
    more: its boundary window. Equal shingle sets enter as one.
-3. In each region every document is compared with one centre. Most near copies meet
-   there, and a group of any size costs one comparison each.
+3. In each region every document is compared with one centre, and with up to two that lie beside
+   it in several regions. Most near copies meet there, and a group of any size costs a few comparisons each.
 4. Each region is then joined again for the documents that are not connected to
    its centre, against all that are not yet connected to them. Pairs whose distances to the
    centre differ by more than ``1 - s`` fall to the triangle inequality.
@@ -77,7 +77,7 @@ def shingle_levels(docs: DataFrame, text: str, words: int) -> np.ndarray:
         total = np.zeros(slots, dtype=np.int32)
         for batch in batches:
             for _, grams in shingle_sets(batch.column(0), words):
-                np.add.at(total, (grams % np.uint64(slots)).astype(np.int64), 1)
+                np.add.at(total, (grams % np.uint64(slots)).astype(np.int64), np.int32(1))  # Of the same type: far faster.
         chunks = np.minimum(total, 255).astype(np.uint8).reshape(-1, CHUNK)
         used = np.flatnonzero(chunks.any(axis=1))
         yield pa.RecordBatch.from_pydict({"chunk": pa.array(used, pa.int32()), "counts": pa.array([chunks[i].tobytes() for i in used], pa.binary())})
