@@ -162,3 +162,22 @@ def test_user_aggregates_and_record_maps_are_exact(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     same = map_records(df.select("a"), lambda r: {"b": r["a"]}, "b bigint")
     assert {r["b"] for r in same.collect()} == {9007199254740993, None, 9223372036854775807}
+
+
+def test_stream_keeps_many_groups_in_one_entry(spark, tmp_path):
+    from txflow.operators.udaf import run_aggregate_stream
+    from txflow.session import keep_state_on_disk
+
+    keep_state_on_disk(spark)
+    # Made-up rows: 300 groups over two keys with a NULL in each, in two files that arrive one by one.
+    rows = "SELECT nullif(id % 20, 7) AS k, nullif(concat('\"a ', id % 15), '\"a 3') AS name, id AS v FROM range({}, {})"
+    for start in (0, 2000):
+        spark.sql(rows.format(start, start + 2000)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("k bigint, name string, v bigint").option("maxFilesPerTrigger", "1").parquet(f"{tmp_path}/in")
+    totals = run_aggregate_stream(stream, ["k", "name"], ["v"], LongTotal("v"), "total", near=F.col("k") % 2, parts=4)
+    query = totals.writeStream.outputMode("update").option("checkpointLocation", f"{tmp_path}/c").queryName("entries").format("memory").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3 * 4
+    found = {(r.k, r.name): r.total for r in spark.table("entries").groupBy("k", "name").agg(F.max("total").alias("total")).collect()}
+    want = spark.sql(rows.format(0, 4000)).groupBy("k", "name").agg(F.sum("v").alias("total")).collect()
+    assert found == {(r.k, r.name): r.total for r in want}
