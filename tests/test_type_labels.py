@@ -45,6 +45,17 @@ def test_odd_maps(spark):
     assert found[0] == {"fuel": {"Low": 3, "Large": None}} and found[6] == {"B": {"Low": 1}}
 
 
+def test_cells_are_not_dealt_out_by_type(spark):
+    """Three types would leave the whole table to three tasks."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1000).selectExpr("id AS _row", "map(concat('t', id % 3), map('Low', id)) AS bucket_counts")
+        plan = clean_types(rows, "_row")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [same" in plan and "SortMergeJoin [same" not in plan
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_stored_summaries(spark, data_root, folder):
     tables = os.path.join(data_root, folder)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txflow.operators.summaries import collect_entries, nested_map
+from txflow.operators.upsert import BROADCAST_LIMIT, KEY_ROW_OVERHEAD, materialized
 
 SPACES = " \t\r\n"
 
@@ -22,6 +23,15 @@ def type_labels(cells: DataFrame) -> DataFrame:
     return sums.groupBy(F.lower("spelling").alias("same")).agg(best.getField("spelling").alias("label"))
 
 
+def sent_along(labels: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """``labels`` to join with, broadcast while they surely take fewer bytes than ``limit``.
+
+    There are few types as a rule. A join that shuffles by type would then bring the cells of the whole table to a few tasks."""
+    labels = materialized(labels, "type_labels")
+    size = labels.agg(F.sum(F.octet_length("same") + F.octet_length("label") + KEY_ROW_OVERHEAD)).first()[0]
+    return F.broadcast(labels) if (size or 0) <= limit else labels
+
+
 def clean_types(rows: DataFrame, row_id: str) -> DataFrame:
     """``rows`` with each type key of ``bucket_counts`` replaced by its label, counts of equal labels added bucket by bucket.
 
@@ -30,7 +40,7 @@ def clean_types(rows: DataFrame, row_id: str) -> DataFrame:
     types = rows.select(row_id, F.explode("bucket_counts").alias("tx_type", "inner"))
     cells = types.select(row_id, "tx_type", F.col("inner").isNotNull().alias("given"), F.explode_outer("inner").alias("bucket", "tx_count"))
     cells = cells.withColumn("same", F.lower(stripped(F.col("tx_type"))))
-    summed = cells.join(type_labels(cells), "same").groupBy(row_id, "label", "bucket").agg(F.sum("tx_count").alias("tx_count"), F.max("given").alias("given"))
+    summed = cells.join(sent_along(type_labels(cells)), "same").groupBy(row_id, "label", "bucket").agg(F.sum("tx_count").alias("tx_count"), F.max("given").alias("given"))
     by_type = summed.groupBy(row_id, "label").agg(
         F.max("given").alias("given"), collect_entries(F.col("bucket"), F.col("tx_count"), F.col("bucket").isNotNull()).alias("counts")
     )
