@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rows import message_rows
+from rows import message_rows, messages_df
 from txflow.plans import messages as M
+from txflow.plans import streams as plans
 from txflow.plans import summaries as S
 from txflow.sources.sinks import read_latest_snapshot
 from txflow.sources.topics import TOPIC_SCHEMA, read_message_stream
@@ -276,3 +277,9 @@ def test_console_prints_every_row_it_returns(spark, sf0001, capsys):
     rows = plans.console_sink(spark, sf0001)
     printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
     assert sorted(printed) == sorted(rows.toJSON().collect()) and printed
+
+
+def test_exported_files_do_not_grow_with_the_table(spark, tmp_path):
+    rows = messages_df(spark, [f"m{i}" for i in range(4000)]).repartition(6)
+    assert plans.export_in_parts(rows, f"{tmp_path}/t", parts=4) == 6
+    assert sorted(r.value for r in spark.read.parquet(f"{tmp_path}/t").collect()) == sorted(r.value for r in rows.collect())
