@@ -283,3 +283,13 @@ def test_exported_files_do_not_grow_with_the_table(spark, tmp_path):
     rows = messages_df(spark, [f"m{i}" for i in range(4000)]).repartition(6)
     assert plans.export_in_parts(rows, f"{tmp_path}/t", parts=4) == 6
     assert sorted(r.value for r in spark.read.parquet(f"{tmp_path}/t").collect()) == sorted(r.value for r in rows.collect())
+
+
+def test_closed_windows_written_in_part_are_left_out(spark, tmp_path):
+    """What a run wrote before it stopped, without recording the batch, doesn't count."""
+    folder = late_files(spark)
+    await_all([summaries.start_watermarked_summary(stream(spark, folder), f"{tmp_path}/s", f"{tmp_path}/c", ONCE)])
+    once = summaries.read_watermarked_summary(spark, f"{tmp_path}/s")
+    assert [r.total_amount for r in once.collect()] == [200]
+    once.write.parquet(f"{tmp_path}/s/batch=000000000009/run=stopped")
+    assert [r.total_amount for r in summaries.read_watermarked_summary(spark, f"{tmp_path}/s").collect()] == [200]
