@@ -39,6 +39,15 @@ def test_messages_of_open_windows_count(spark, tmp_path):
     assert found(latest_rows(spark, f"{work}/out")) == {"12:00": 3, "12:10": 3}
 
 
+def test_update_keeps_no_state_per_message(spark, sf0001, tmp_path):
+    messages = spark.read.parquet(f"{sf0001}/tx_messages.parquet")
+    messages.repartition(2).write.parquet(str(tmp_path / "in"))
+    query = start_summary_update_stream(read_message_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "checkpoint"), NOW)
+    await_all([query])
+    assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) < messages.count() / 20
+    assert keyed(latest_rows(spark, str(tmp_path / "out"))) == keyed(windowed_tx_summary(spark, sf0001))
+
+
 def test_feed_gives_each_window_once(spark, tmp_path):
     """The 12:00 window closes with the message of 12:15; what comes for it later is kept apart."""
     feed = ClosedWindowFeed(spark, str(tmp_path / "feed"))
