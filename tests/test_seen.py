@@ -5,7 +5,8 @@ import os
 
 from txflow.sources.topics import MESSAGE_KEY, TOPIC_SCHEMA, read_message_stream
 from txflow.streaming.runner import await_all
-from txflow.streaming.seen import first_deliveries
+from txflow.streaming.seen import SeenOffsets, first_deliveries
+from txflow.streaming.summaries import start_summary_stream
 
 NOW = {"availableNow": True}
 
@@ -35,3 +36,22 @@ def test_messages_without_offset_pass(spark, tmp_path):
     await_all([query.trigger(**NOW).start(os.path.join(tmp_path, "out"), "parquet")])
     found = spark.read.schema(TOPIC_SCHEMA).parquet(str(tmp_path / "out"))
     assert found.count() == 4 and found.exceptAll(table).count() == 0
+
+
+def test_batches_pass_every_offset_once(spark, tmp_path):
+    """Offsets around the ends of blocks and bytes, on a mirrored partition too; a repeated batch gives the same messages again."""
+    seen = SeenOffsets(spark, str(tmp_path))
+    messages = lambda offsets: spark.createDataFrame([("t", p, o, None, b"a", None, 1) for o in offsets for p in (0, -1)], TOPIC_SCHEMA)
+    new = lambda offsets, epoch: sorted(r.offset for r in seen.new(messages(offsets), epoch).where("partition = -1").collect())
+    assert new([0, 1, 8, 8, 32768], 0) == [0, 1, 8, 32768]
+    assert new([7, 8, 9, 32767, 32768, 32769], 1) == [7, 9, 32767, 32769]
+    assert new([7, 8, 9, 32767, 32768, 32769], 1) == [7, 9, 32767, 32769]
+    assert new([0, 7, 32769, 2**40], 2) == [2**40]
+    assert seen.new(spark.createDataFrame([("t", 0, None, None, b"a", None, 1)] * 2, TOPIC_SCHEMA), 3).count() == 2
+
+
+def test_running_summary_keeps_no_state_per_message(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/tx_messages.parquet").write.parquet(str(tmp_path / "in"))
+    query = start_summary_stream(read_message_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "checkpoint"), NOW)
+    await_all([query])
+    assert query.lastProgress["numInputRows"] > 0 and not query.lastProgress["stateOperators"]

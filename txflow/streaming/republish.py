@@ -22,6 +22,7 @@ from txflow.functions.text import decode_utf8
 from txflow.session import ship_by_value
 from txflow.sources.topics import MESSAGE_KEY, decode_messages, distinct_messages
 from txflow.streaming.runner import with_trigger
+from txflow.streaming.seen import first_deliveries
 
 # Rows in a console micro-batch print; large enough to show every row.
 CONSOLE_ROWS = 2_147_483_647
@@ -35,10 +36,9 @@ def copies_with_places(
     A broker gives a copy its place. Among files, the copy of a message takes its offset on a mirrored partition (-1 for 0,
     -2 for 1, and so on): no original is there, and a copy published twice is one message delivered twice.
     """
-    distinct = messages.select(*MESSAGE_KEY, "value")
+    untagged = messages.select(*MESSAGE_KEY, "value").where(F.col("value").isNotNull() & ~has_marker(F.col("value"), marker, binary=True))
     if deduplicate:
-        distinct = distinct_messages(distinct)
-    untagged = distinct.where(F.col("value").isNotNull() & ~has_marker(F.col("value"), marker, binary=True))
+        untagged = first_deliveries(untagged) if untagged.isStreaming else distinct_messages(untagged)
     return untagged.select(
         "topic",
         (F.lit(-1) - F.col("partition")).alias("partition"),
