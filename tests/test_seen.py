@@ -5,6 +5,7 @@ import os
 
 from txflow.sources.topics import MESSAGE_KEY, TOPIC_SCHEMA, read_message_stream
 from txflow.streaming.runner import await_all
+from txflow.streaming.relay import Relay, Sink
 from txflow.streaming.seen import SeenOffsets, first_deliveries
 from txflow.streaming.summaries import start_summary_stream
 
@@ -55,3 +56,11 @@ def test_running_summary_keeps_no_state_per_message(spark, sf0001, tmp_path):
     query = start_summary_stream(read_message_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "checkpoint"), NOW)
     await_all([query])
     assert query.lastProgress["numInputRows"] > 0 and not query.lastProgress["stateOperators"]
+
+
+def test_relay_reads_a_repeated_batch_only_once(spark, tmp_path):
+    relay = Relay(spark, str(tmp_path), [Sink("all", lambda m: m, str(tmp_path / "all"))])
+    batch = spark.createDataFrame([("t", 0, 1, None, b"a", None, 1)], TOPIC_SCHEMA)
+    relay.take(batch, 0)
+    relay.take(batch.selectExpr("*", "raise_error('read again') AS unread"), 0)
+    assert relay.held("all").count() == 1

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txflow.sources.sinks import read_through
 from txflow.sources.topics import TOPIC_SCHEMA
 from txflow.streaming.ledger import Ledger
 from txflow.streaming.runner import with_trigger
-from txflow.streaming.seen import first_deliveries
+from txflow.streaming.seen import SeenOffsets
 
 log = logging.getLogger(__name__)
 
+# Every message is written to the inbox and again for each sink that takes it.
+COMPRESSION = "zstd"
+
 
 class Sink(NamedTuple):
     """Appends ``rows`` of each batch to ``folder``, in the columns of a topic."""
@@ -34,22 +36,21 @@ class Sink(NamedTuple):
 class Relay:
     """Hands batches of messages to ``sinks``; the inbox and the ledgers lie in ``work``.
 
-    ``written`` is called with the sink's name and the batch when rows are written but not yet in the ledger. What it raises
+    ``deduplicate=False`` suits messages of a broker, whose offsets never repeat. ``written`` is called with the sink's name and the batch when rows are written but not yet in the ledger. What it raises
     stops the relay."""
 
-    def __init__(self, spark: SparkSession, work: str, sinks: list[Sink], written: Callable[[str, int], None] = lambda sink, batch: None):
+    def __init__(self, spark: SparkSession, work: str, sinks: list[Sink], written: Callable[[str, int], None] = lambda sink, batch: None, deduplicate: bool = True):
         self.spark, self.work, self.sinks, self.written = spark, work, sinks, written
+        self.seen, self.deduplicate = SeenOffsets(spark, f"{work}/seen"), deduplicate
         self.inbox = Ledger(spark, f"{work}/ledger/inbox")
         self.ledgers = {s.name: Ledger(spark, f"{work}/ledger/{s.name}") for s in sinks}
         self.failing: dict[str, Exception] = {}
 
     def take(self, batch: DataFrame, epoch: int) -> None:
         """Take a batch, unless it was taken before, and hand on what the sinks lack."""
-        if self.inbox.has(epoch):
-            read_through(batch)
-        else:
+        if not self.inbox.has(epoch):
             path = self.inbox.new_path(f"{self.work}/inbox", epoch)
-            batch.write.parquet(path)
+            (self.seen.new(batch, epoch) if self.deduplicate else batch).write.parquet(path, compression=COMPRESSION)
             self.inbox.enter(epoch, path)
         self.catch_up()
 
@@ -65,7 +66,7 @@ class Relay:
                 try:
                     rows = sink.rows(self.spark.read.schema(TOPIC_SCHEMA).parquet(entry.path))
                     # A partitioned write makes no file for a batch without rows; one would wake a stream that reads the folder.
-                    rows.select(*TOPIC_SCHEMA.names, F.lit(sink.name).alias("sink")).write.partitionBy("sink").parquet(path)
+                    rows.select(*TOPIC_SCHEMA.names, F.lit(sink.name).alias("sink")).write.partitionBy("sink").parquet(path, compression=COMPRESSION)
                 except Exception as err:
                     log.warning("%s fails at batch %s and will catch up later: %s", sink.name, entry.batch, err)
                     self.failing[sink.name] = err
@@ -84,7 +85,6 @@ class Relay:
         return self.ledgers[sink].read(TOPIC_SCHEMA)
 
 
-def start_relay(messages: DataFrame, relay: Relay, checkpoint: str, trigger: dict | None = None, deduplicate: bool = True) -> StreamingQuery:
-    """Feed a stream of messages to ``relay``. ``deduplicate=False`` suits a broker source, whose offsets never repeat."""
-    rows = first_deliveries(messages) if deduplicate else messages
-    return with_trigger(rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(relay.take), trigger).start()
+def start_relay(messages: DataFrame, relay: Relay, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Feed a stream of messages to ``relay``."""
+    return with_trigger(messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(relay.take), trigger).start()
