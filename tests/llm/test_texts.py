@@ -261,6 +261,17 @@ def test_token_files_round_trip(spark, tokenizer_json):
     assert {r["doc_id"] for r in some} == {4, 17}
 
 
+def test_pieces_are_encoded_once_and_give_the_ids_of_whole_texts(tokenizer_json):
+    from tokenizers import Tokenizer
+
+    tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
+    texts = ["a  b   c \n d", "x<|endoftext|> y <|endoftext|>", "it's 'sz    b", " \t a", "  ", "\u3000 z é🙂 🙂", "zero \0 byte\0 x", "ends ", None, ""]
+    whole = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes() for t in texts]
+    assert token_files.encoder(tokenizer, 2, known)(texts) == whole
+    # Another task of the same worker encodes nothing again.
+    assert token_files.encoder(tokenizer, 2, dict.fromkeys(known, b""))(texts) == [b"\x02\0\0\0"] * len(texts)
+
+
 def test_empty_token_files(spark, tokenizer_json):
     folder = token_files.new_dataset(spark)
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), folder, tokenizer_json)
