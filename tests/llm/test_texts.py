@@ -6,13 +6,16 @@ All texts, chat turns and disguised words in here are made up for the tests.
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from txflow.llm import charmodel, token_files, wordmodel
+from txflow.llm.common import stored
 from txflow.llm.lines import drop_boilerplate_lines
 from txflow.llm.mixing import mix_to_targets
 from txflow.llm.packing import best_fit, pack_documents
@@ -231,6 +234,28 @@ def test_near_copies_are_packed_apart(spark):
     assert len(found) == 6 and len({clusters[s] for s in "abcf"}) == 1 and clusters["d"] != clusters["a"] and clusters["e"] is not None
 
 
+def test_storing_a_table_frees_what_was_shuffled_for_it(spark):
+    files = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()) if f.getName().startswith("shuffle_")}
+    before = files()
+    found = stored(spark.range(1000).groupBy((F.col("id") % 300).alias("k")).count(), "counts")
+    for _ in range(50):  # Files are deleted in the background.
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before and found.count() == 300
+
+
+def test_word_model_is_the_same_with_and_without_broadcast(spark, monkeypatch):
+    rng = random.Random(21)
+    texts = spark.createDataFrame([(i, sentence(rng, 30)) for i in range(60)], "key long, text string")
+    scores = []
+    for most in (wordmodel.BROADCAST_WORDS, 0):
+        monkeypatch.setattr(wordmodel, "BROADCAST_WORDS", most)
+        found = wordmodel.text_scores(texts, wordmodel.train(texts.select("text"))).collect()
+        scores.append({r["key"]: r["total"] for r in found})
+    assert len(scores[0]) == 60 and scores[0] == pytest.approx(scores[1])
+
+
 @pytest.fixture(scope="module")
 def tokenizer_json():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
