transaction_velocity: shuffle the messages once, by account and hour

Symptom: transaction_velocity wrote 909 MB of shuffle data for 86 MB of messages and parsed every message twice.
Evidence: the statement removed retries, ordered rows and joined hourly sums in shuffles of their own, because a join on an account that can be NULL takes other keys; recent activity then took five more.
Fix: messages are shuffled once by account and hour, retries are dropped in the order that the positions need anyway, and both sides of the join read that shuffle. Recent activity takes one shuffle and no join.
Effect: at 1 GB of input CPU 1806 -> 988 s, shuffle 10.04 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.01 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 503 -> 319 MB; at 6 GB of input CPU 9305 -> 4661 s, shuffle 61.26 -> 19.48 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 6.06 GB, longest task 51 -> 29 s, peak JVM execution memory of a task 940 -> 403 MB; with hot keys, at 1 GB of input CPU 1807 -> 1191 s, shuffle 10.04 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.01 GB, longest task 45 -> 38 s, peak JVM execution memory of a task 503 -> 319 MB.

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from txflow.config import HOUR_SECONDS, SUMMARY_WINDOW_SECONDS, TAG_MARKER, TAG_PREFIX
 from txflow.functions.amounts import amount_long
 from txflow.functions.tags import has_marker
+from txflow.functions.text import field
 from txflow.functions.times import period_start
 from txflow.operators import summaries
-from txflow.operators.parsing import parse_transactions
+from txflow.operators.parsing import message_fields, parse_transactions
 from txflow.operators.upsert import materialized
 from txflow.plans import job
 from txflow.plans.messages import KEY, PARSED_MESSAGES_SQL, messages
@@ -31,50 +32,63 @@ def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     Equal values on one topic are retries of one transaction; tagged copies are left
     out. Positions and totals are first taken within each hour of an account, then
     moved up by those of its earlier hours, so that a busy account is spread over many tasks.
+
+    Both sides of that step read one shuffle of the messages by account and hour. What only the result needs of a line is taken from it
+    afterwards, so that the shuffle stays small and the same for both.
     """
     values = messages(spark, tables_dir).select("topic", "value")
-    values = values.where(~has_marker(F.col("value"), TAG_MARKER, binary=True)).distinct()
-    rows = parse_transactions(values).where(F.col("event_time").isNotNull())
-    amount = F.coalesce(amount_long(F.col("amount")), F.lit(0)).cast("bigint")
-    rows = rows.withColumn("amount", amount).withColumn("hour", period_start(F.col("event_time"), HOUR_SECONDS))
-
-    order = Window.partitionBy("account", "hour").orderBy("event_time", "topic", "value")
+    parsed = parse_transactions(values.where(~has_marker(F.col("value"), TAG_MARKER, binary=True)))
+    # A join on an account that can be NULL would shuffle both sides again; one on these columns does not.
+    owner = {"name": F.coalesce("account", F.lit("")), "nameless": F.isnull("account")}
+    rows = parsed.withColumns({"hour": period_start(F.col("event_time"), HOUR_SECONDS), **owner}).select("topic", "value", "event_time", "hour", *owner)
+    rows = rows.where(F.col("hour").isNotNull())  # The join asks for this too; stated here, it holds for both sides.
+
+    order = Window.partitionBy("hour", *owner).orderBy("event_time", "topic", "value")
+    # Retries are neighbours in this order and share a rank; the first of them stays.
+    rows = rows.withColumn("retry", F.row_number().over(order) > F.rank().over(order)).where("NOT retry")
+    fields = message_fields(F.col("value"))
+    rows = rows.withColumn("amount", F.coalesce(amount_long(field(fields, 3)), F.lit(0)).cast("bigint"))
     inside = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumns({"position": F.row_number().over(order), "running_total": F.sum("amount").over(inside)})
-
-    earlier = Window.partitionBy("account").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = rows.groupBy("account", "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
-    hours = hours.select(
-        F.col("account").alias("_account"),
-        F.col("hour").alias("_hour"),
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_before"),
-        F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("total_before"),
+    rows = rows.withColumns({"position": F.row_number().over(order), "running_total": F.sum("amount").over(inside), "last": F.lead("hour").over(order).isNull()})
+
+    earlier = Window.partitionBy(*owner).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.where("last").select(
+        "hour",
+        *owner,
+        F.coalesce(F.sum("position").over(earlier), F.lit(0)).alias("rows_before"),
+        F.coalesce(F.sum("running_total").over(earlier), F.lit(0)).alias("total_before"),
     )
-    placed = rows.join(hours, F.col("account").eqNullSafe(F.col("_account")) & (F.col("hour") == F.col("_hour")))
-    return placed.select(
-        "account",
+    return rows.join(hours, ["hour", *owner]).select(
+        F.when(~F.col("nameless"), F.col("name")).alias("account"),
         (F.col("position") + F.col("rows_before")).alias("position"),
         "topic",
-        "seqid",
+        field(fields, 0).alias("seqid"),
         "event_time",
-        "tx_type",
+        field(fields, 4).alias("tx_type"),
         "amount",
         (F.col("running_total") + F.col("total_before")).alias("running_total"),
     )
 
 
 def recent_activity(transactions: DataFrame, seconds: int) -> DataFrame:
-    """Per account and second with transactions: number and amount total of those in the last so many seconds, this one included.
+    """The transactions with the number and amount total of those that their account made in the last so many seconds, all of
+    the same time included.
 
-    Time is cut into blocks of that length. Each second also stands in the next block, as its past, so a block holds all that
-    its own seconds look back on, and a busy account is spread over its blocks."""
-    each = transactions.groupBy("account", "event_time").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    Time is cut into hours. What a later hour looks back on also stands there, as its past, so a busy account is spread over its
+    hours. Counts and totals are those up to a time less those up to the start of its span, so no span is added up row by row."""
     second = F.unix_seconds("event_time")
-    each = each.withColumn("second", second).withColumn("own", F.floor(second / seconds))
-    each = each.withColumn("block", F.explode(F.array("own", F.col("own") + 1)))
-    last = Window.partitionBy("account", "block").orderBy("second").rangeBetween(1 - seconds, 0)
-    counted = each.withColumns({"recent_count": F.sum("n").over(last), "recent_total": F.sum("total").over(last)})
-    return counted.where("own = block").select("account", "event_time", "recent_count", "recent_total")
+    own = F.floor(second / HOUR_SECONDS)
+    placed = transactions.withColumn("block", F.explode(F.sequence(own, F.floor((second + seconds) / HOUR_SECONDS))))
+    rows = "OVER (PARTITION BY account, block ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    until, before = f"{rows} CURRENT ROW)", f"{rows} INTERVAL {seconds} SECONDS PRECEDING)"
+    # Totals of an hour can exceed 64 bits where those of the span don't.
+    total = "sum(cast(amount AS decimal(20, 0)))"
+    counted = placed.selectExpr(
+        "*",
+        f"count(*) {until} - count(*) {before} AS recent_count",
+        f"cast({total} {until} - coalesce({total} {before}, 0) AS bigint) AS recent_total",
+    )
+    return counted.where(F.col("block") == own).drop("block")
 
 
 @job
@@ -82,9 +96,7 @@ def transaction_velocity(spark: SparkSession, tables_dir: str, seconds: int = SU
     """Per transaction of the account statements, how many transactions its account made in the five minutes up to it, and their total:
     for limits and fraud checks. All transactions of the same second count."""
     statement = materialized(account_statement(spark, tables_dir).select("account", "position", "event_time", "amount"), "account_statement")
-    recent = recent_activity(statement, seconds).withColumnsRenamed({"account": "_account", "event_time": "_time"})
-    found = statement.join(recent, F.col("account").eqNullSafe(F.col("_account")) & (F.col("event_time") == F.col("_time")))
-    return found.select("account", "position", "event_time", "amount", "recent_count", "recent_total")
+    return recent_activity(statement, seconds)
 
 
 @job
